@@ -63,8 +63,12 @@ def may_hide_markup(xml: Column) -> Column:
 
 
 def text_of(path: str) -> str:
-    """XPath for the text of the first element matched by ``path``."""
-    return f"string(({path})[1])"
+    """XPath for the text of the first element (in document order) matched by ``path``.
+
+    ``string()`` of a node-set is the string value of its first node, so no positional
+    group is needed; the JDK's secure processing caps groups per expression.
+    """
+    return f"string({path})"
 
 
 def count_of(path: str) -> str:
