@@ -77,8 +77,9 @@ def author_affiliations(authors: Column) -> Column:
     return _resetting_walk(authors, lambda au: F.when(F.length(au["affiliation"]) > 2, au["affiliation"]))
 
 
-def to_flat(typed: DataFrame) -> DataFrame:
-    """The typed article table rendered as the nineteen-column flat text table."""
+def to_flat(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed article table rendered as the nineteen-column flat text table, plus
+    the ``keep`` columns unchanged."""
     c = F.col
     return typed.select(
         or_na(c("article_id")).alias("article_ids"),
@@ -100,4 +101,5 @@ def to_flat(typed: DataFrame) -> DataFrame:
         or_na(c("full_text")).alias("full_text"),
         or_na(c("publisher")).alias("publishers"),
         or_na(c("sponsor")).alias("sponsors"),
-    ).select(*FLAT_COLUMNS)
+        *keep,
+    ).select(*FLAT_COLUMNS, *keep)

@@ -115,7 +115,8 @@ def last_match_annotations(df: DataFrame, terms: Sequence[str], order_col: str,
     return annotated.groupBy(id_col).agg(F.max_by("annotation", order_col).alias("annotation"))
 
 
-def annotate_by_id(df: DataFrame, terms: Sequence[str], order_col: str, id_col: str = "article_ids") -> DataFrame:
+def annotate_by_id(df: DataFrame, terms: Sequence[str], order_col: str, id_col: str = "article_ids",
+                   keep_order: bool = False) -> DataFrame:
     """Rows of ``select_by_ids``, each with the annotations of the last matching row
     bearing its id (by ``order_col``), including rows that do not match themselves.
 
@@ -123,7 +124,7 @@ def annotate_by_id(df: DataFrame, terms: Sequence[str], order_col: str, id_col:
     enough to broadcast; adaptive execution splits ids held by very many rows.
     """
     last = last_match_annotations(df, terms, order_col, id_col)
-    out_cols = [c for c in df.columns if c != order_col]
+    out_cols = [c for c in df.columns if keep_order or c != order_col]
     return df.join(last, id_col, "inner").select(
         *out_cols, *[F.col("annotation")[c].alias(c) for c in ANNOTATION_COLUMNS]
     )

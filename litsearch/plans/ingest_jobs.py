@@ -307,3 +307,92 @@ def search_typed(articles_df: DataFrame, terms: list[str]) -> DataFrame:
 def search_typed_articles(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
     """Keyword search of both archives' typed articles, with score and matched terms."""
     return search_typed(articles(spark, data_dir), term_list(term_files(spark, data_dir), terms))
+
+
+# ---------------------------------------------------------------- incremental ingest
+
+def _new_article_table(spark: SparkSession, job: str) -> "MaintainedTable":
+    from litsearch.config import run_dir
+    from litsearch.operators.upsert import MaintainedTable
+
+    return MaintainedTable(run_dir(spark, job))
+
+
+def _received_cutoffs(deliveries: DataFrame, parts: int) -> list:
+    """``parts - 1`` received_at values splitting the deliveries into arrival ranges."""
+    if parts <= 1:
+        return []
+    probs = [i / parts for i in range(1, parts)]
+    row = deliveries.agg(F.percentile_approx(F.col("received_at").cast("double"), probs).alias("q")).first()
+    return sorted(set(row.q or []))
+
+
+def _in_range(lo, hi):
+    t = F.col("received_at").cast("double")
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (t > F.lit(lo))
+    if hi is not None:
+        cond = cond & (t <= F.lit(hi))
+    return cond
+
+
+def ingest_upsert_deliveries(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Apply the deliveries in arrival order, in ``batches`` consecutive arrival ranges,
+    to an article table kept by file; return the final table."""
+    from litsearch.operators.upsert import apply_deliveries, read_maintained
+
+    vf = volume_files(spark, data_dir)
+    table = _new_article_table(spark, "upsert")
+    bounds = [None, *_received_cutoffs(vf, batches), None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        apply_deliveries(vf.where(_in_range(lo, hi)), [(table, lambda a: a)], table)
+    return read_maintained(spark, table, TYPED_COLUMNS)
+
+
+def ingest_resume(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    """An interrupted ingest resumed: a first run applies deliveries received up to
+    ``cutoff`` (default: the median arrival), a second applies only those not yet
+    applied, and a repeat of the second changes nothing."""
+    from litsearch.operators.upsert import apply_deliveries, read_maintained
+
+    vf = volume_files(spark, data_dir)
+    table = _new_article_table(spark, "resume")
+    if cutoff is None:
+        first_part = vf.where(_in_range(None, (_received_cutoffs(vf, 2) or [None])[0]))
+    else:
+        first_part = vf.where(F.col("received_at") <= F.to_timestamp(F.lit(cutoff)))
+    apply_deliveries(first_part, [(table, lambda a: a)], table)
+    apply_deliveries(vf, [(table, lambda a: a)], table)
+    apply_deliveries(vf, [(table, lambda a: a)], table)
+    return read_maintained(spark, table, TYPED_COLUMNS)
+
+
+def ingest_stream_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """volume_files read as a stream and applied batch by batch; the final article table."""
+    from litsearch.config import run_dir
+    from litsearch.operators.upsert import read_maintained
+    from litsearch.plans.tables import table_path
+    from litsearch.streaming.deliveries import start_ingest
+
+    table = _new_article_table(spark, "stream")
+    q = start_ingest(spark, table_path(data_dir, "volume_files"), table, run_dir(spark, "stream-checkpoint"),
+                     files_per_batch=files_per_batch)
+    q.awaitTermination()
+    return read_maintained(spark, table, TYPED_COLUMNS)
+
+
+def standing_search_stream(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
+    """A standing keyword search kept by file as deliveries stream in; final matches."""
+    from litsearch.config import run_dir
+    from litsearch.operators.upsert import read_maintained
+    from litsearch.plans.tables import table_path
+    from litsearch.streaming.deliveries import start_ingest
+
+    words = term_list(term_files(spark, data_dir), terms)
+    table = _new_article_table(spark, "standing")
+    matches = _new_article_table(spark, "standing-matches")
+    q = start_ingest(spark, table_path(data_dir, "volume_files"), table, run_dir(spark, "standing-checkpoint"),
+                     matches=(matches, lambda a: search_typed(a, words)))
+    q.awaitTermination()
+    return read_maintained(spark, matches, [*KEY, "article_id", "score", "included_keywords"])

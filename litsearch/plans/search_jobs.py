@@ -18,7 +18,7 @@ from litsearch.plans.sql_parts import (
     ARTS_CTE, EMPTY_FIELDS, FLAT, FLAT_A, TERMS_CTE, YEAR, annotations_cte, conference_cond, hits_cte, journal_cond,
 )
 from litsearch.plans.tables import legacy, term_files
-from litsearch.schema import FLAT_COLUMNS
+from litsearch.schema import ANNOTATION_COLUMNS, FLAT_COLUMNS
 from litsearch.sources.terms import read_terms as split_terms
 from litsearch.sources.terms import term_list
 
@@ -267,3 +267,84 @@ def scan_articles(spark: SparkSession, data_dir: str, table_name: str = "legacy_
 
 
 SCAN_ARTICLES_SQL = "SELECT article_ids, title, full_text, abstracts, keywords FROM legacy_articles"
+
+
+# ---------------------------------------------------------------- saved matches and reports
+
+def annotated_matches(spark: SparkSession, data_dir: str, terms: str = TOPICS, keep_order: bool = False) -> DataFrame:
+    """Rows of annotate_by_id with typed annotations (optionally with stored_order)."""
+    return srch.annotate_by_id(legacy(spark, data_dir, ordered=True), _terms(spark, data_dir, terms), "stored_order",
+                               keep_order=keep_order)
+
+
+def write_matches(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
+    """Store the annotated matches as a new snapshot of the matches table; read it back."""
+    from litsearch.plans.ingest_jobs import article_table_dir
+    from litsearch.sinks.tables import read_snapshot, write_snapshot
+
+    matches = annotated_matches(spark, data_dir, terms)
+    path = article_table_dir(spark, "matches")
+    write_snapshot(matches, path)
+    return read_snapshot(spark, path).select(*matches.columns)
+
+
+def _export_rows(
+    spark: SparkSession,
+    data_dir: str,
+    keywords: str | None,
+    years: tuple[int | None, int | None] | None,
+    conferences: str | None,
+    journals: str | None,
+    save_matches: bool,
+) -> DataFrame:
+    if conferences is not None and journals is not None:
+        raise srch.ConflictingVenueLists("give a conference list or a journal list, not both")
+    cond = srch.venue_year_condition(
+        years,
+        _terms(spark, data_dir, conferences) if conferences else None,
+        _terms(spark, data_dir, journals) if journals else None,
+    )
+    if not keywords:
+        rows = legacy(spark, data_dir, ordered=True).where(cond)
+        return rows.select(*FLAT_COLUMNS, "stored_order",
+                           *[F.lit(None).cast("string").alias(c) for c in ANNOTATION_COLUMNS])
+    if save_matches:
+        write_matches(spark, data_dir, keywords)
+    rows = annotated_matches(spark, data_dir, keywords, keep_order=True).where(cond)
+    return rows.select(*FLAT_COLUMNS, "stored_order", *srch.text_annotations())
+
+
+def keyword_search_export(
+    spark: SparkSession,
+    data_dir: str,
+    keywords: str | None = TOPICS,
+    years: tuple[int | None, int | None] | None = YEARS,
+    conferences: str | None = CONFERENCES,
+    journals: str | None = None,
+) -> DataFrame:
+    """The older tool's keyword search end to end: rows selected by matched id and
+    annotated (the matches are saved before filtering), filtered by year and venue,
+    with text annotations. ``export_report`` writes these rows as a CSV report."""
+    rows = _export_rows(spark, data_dir, keywords, years, conferences, journals, save_matches=True)
+    return rows.drop("stored_order")
+
+
+def export_report(
+    spark: SparkSession,
+    data_dir: str,
+    keywords: str | None = TOPICS,
+    years: tuple[int | None, int | None] | None = YEARS,
+    conferences: str | None = CONFERENCES,
+    journals: str | None = None,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Write keyword_search_export's rows as CSV shards numbered in stored order, and
+    return the rows read back from the files."""
+    from litsearch.config import run_dir
+    from litsearch.sinks.reports import number_rows, read_csv_report, write_csv_report
+
+    rows = _export_rows(spark, data_dir, keywords, years, conferences, journals, save_matches=False)
+    numbered = number_rows(rows, ["stored_order"]).drop("stored_order")
+    path = report_dir or run_dir(spark, "reports")
+    write_csv_report(numbered, path)
+    return read_csv_report(spark, path, numbered.columns)
