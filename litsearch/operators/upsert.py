@@ -56,11 +56,18 @@ def file_bucket(source_file, buckets: int):
     return F.pmod(F.xxhash64(source_file), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str, committed: bool = True) -> bool:
+    """Whether ``path`` exists; with ``committed``, also its ``_SUCCESS`` marker.
+
+    A dynamic partition overwrite commits partition folders without a top-level
+    marker, so the bucketed data folder is checked for existence only.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(p):
+        return False
+    return not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
 def read_ledger(spark: SparkSession, table: MaintainedTable) -> DataFrame | None:
@@ -74,7 +81,7 @@ def read_maintained(spark: SparkSession, table: MaintainedTable, columns: list[s
 
     Rows with a NULL source_file are bucket placeholders (see ``_replace_files``).
     """
-    if not _exists(spark, table.data):
+    if not _exists(spark, table.data, committed=False):
         return None
     return spark.read.parquet(table.data).where(F.col("source_file").isNotNull()).select(*columns)
 
@@ -137,7 +144,7 @@ def _replace_files(table: MaintainedTable, new_rows: DataFrame, paths: DataFrame
     columns = new_rows.columns
     touched_paths = paths.withColumn(BUCKET, file_bucket(F.col("source_file"), table.buckets))
     fresh = new_rows.withColumn(BUCKET, file_bucket(F.col("source_file"), table.buckets))
-    current = read_maintained(spark, table, columns + [BUCKET]) if _exists(spark, table.data) else None
+    current = read_maintained(spark, table, columns + [BUCKET])
     if current is not None:
         buckets = touched_paths.select(BUCKET).distinct()
         kept = current.join(buckets, BUCKET, "left_semi").join(touched_paths.select("source_file"), "source_file",

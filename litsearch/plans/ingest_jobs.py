@@ -18,7 +18,7 @@ from litsearch.functions.text import strip_markup as strip_markup_col
 from litsearch.functions.xml import repaired_text
 from litsearch.operators import ingest as ing
 from litsearch.operators.keywords import TermHits, typed_fields
-from litsearch.plans.tables import table, term_files
+from litsearch.plans.tables import table, table_path, term_files
 from litsearch.schema import TYPED_COLUMNS
 from litsearch.sinks.tables import read_snapshot, write_snapshot
 from litsearch.sources import deliveries as dl
@@ -29,7 +29,7 @@ KEY = ["source_file", "article_pos"]
 
 
 def volume_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "volume_files")
+    return dl.read_volume_files(spark, table_path(data_dir, "volume_files"))
 
 
 def _archive(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

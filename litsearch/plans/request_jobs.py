@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from litsearch.functions import flat
 from litsearch.operators import ingest as ing
 from litsearch.operators import requests as rq
-from litsearch.plans.tables import legacy, table, term_files
-from litsearch.sources.deliveries import PROCEEDINGS_ROOT, flat_archive, nested_archive, repair
+from litsearch.plans.tables import legacy, table, table_path, term_files
+from litsearch.sources.deliveries import PROCEEDINGS_ROOT, flat_archive, nested_archive, read_volume_files, repair
 
 LEGACY_SOURCE = "legacy"
 
@@ -32,7 +32,7 @@ def source_table(spark: SparkSession, data_dir: str, source: str, carry: bool) -
     """
     if source == LEGACY_SOURCE:
         return legacy(spark, data_dir, ordered=True)
-    deliveries = table(spark, data_dir, "volume_files")
+    deliveries = read_volume_files(spark, table_path(data_dir, "volume_files"))
     if source.rstrip("/") == PROCEEDINGS_ROOT:
         kind, files = ing.PROCEEDINGS, nested_archive(deliveries, source)
     else:

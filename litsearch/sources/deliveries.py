@@ -20,9 +20,22 @@ PERIODICALS_ROOT = "/landing/periodicals"
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?"
 
 
+DELIVERY_TIMES = ("modified_at", "received_at")
+
+
+def normalise_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Give the delivery times the session's timestamp type.
+
+    Delivery tables may store wall-clock UTC times without a zone (``timestamp_ntz``);
+    jobs compare, order and report them as ``timestamp``.
+    """
+    present = [c for c in DELIVERY_TIMES if c in deliveries.columns]
+    return deliveries.withColumns({c: F.col(c).cast("timestamp") for c in present}) if present else deliveries
+
+
 def read_volume_files(spark: SparkSession, path: str) -> DataFrame:
     """The delivery table: delivery_id, path, modified_at, received_at, length, content."""
-    return spark.read.parquet(path)
+    return normalise_deliveries(spark.read.parquet(path))
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -19,18 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from litsearch.operators.upsert import MaintainedTable, apply_deliveries
+from litsearch.sources.deliveries import normalise_deliveries
 
-DELIVERY_SCHEMA = (
-    "delivery_id bigint, path string, modified_at timestamp, received_at timestamp, length bigint, content binary"
-)
+
+def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
+    """A file stream watches a folder: a single file is its folder, filtered by name."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return path.getParent().toString(), path.getName()
+    return source, None
 
 
 def delivery_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The delivery table at ``source`` (a folder or a file pattern) read as a stream."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
+    """The delivery table at ``source`` (a landing folder of Parquet files, or one file)
+    read as a stream; new files in the folder become new micro-batches."""
+    folder, name = _stream_location(spark, source)
+    # The schema comes from the Parquet footers of what is there now.
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return normalise_deliveries(reader.parquet(folder))
 
 
 def start_ingest(
