@@ -25,6 +25,7 @@ from litsearch.functions.rows import keep_rows
 from litsearch.functions.text import leading_int, strict_int, strip
 from litsearch.schema import TYPED_COLUMNS
 from litsearch.sources.deliveries import flat_archive, nested_archive, repair
+from litsearch.sources.splits import spread_small_input
 
 PROCEEDINGS = "proceedings"
 PERIODICALS = "periodicals"
@@ -79,14 +80,18 @@ _CCC_EXPRS = [X.count_of(_YEAR_HOLDER), X.text_of(_YEAR_HOLDER)]
 # ---------------------------------------------------------------- archives
 
 def archive(deliveries: DataFrame, kind: str) -> DataFrame:
-    """Latest delivery of each file of one layout, repaired: (path, content text)."""
+    """Latest delivery of each file of one layout, repaired: (path, content text).
+
+    A small delivery table is spread over all task slots first (see
+    ``sources.splits``), because parsing dominates the cost of ingest.
+    """
     if kind == PROCEEDINGS:
         files = nested_archive(deliveries)
     elif kind == PERIODICALS:
         files = flat_archive(deliveries)
     else:
         raise ValueError(f"unknown archive kind {kind!r}")
-    return repair(files)
+    return repair(spread_small_input(files, "path"))
 
 
 # ---------------------------------------------------------------- headers

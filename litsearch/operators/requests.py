@@ -186,12 +186,14 @@ def _by_id_result(table: DataFrame, r: Request) -> DataFrame:
 def run_requests(
     requests: DataFrame,
     term_files: DataFrame,
-    source_table: Callable[[str, bool], DataFrame],
+    source_table: Callable[[str, bool, bool], DataFrame],
 ) -> DataFrame:
     """Per request: status, row_count and score_sum.
 
-    ``source_table(source, carry_forward)`` gives the flat table a request searches,
-    with a ``stored_order`` column for id-based selection.
+    ``source_table(source, carry_forward, reused)`` gives the flat table a request
+    searches, with a ``stored_order`` column for id-based selection; ``reused`` says
+    that several plans will read it, so a costly source (an ingest) should be
+    materialised once rather than recomputed by each.
     """
     status = request_status(requests, term_files)
     runnable = load_requests(status, term_files)
@@ -205,8 +207,10 @@ def run_requests(
     for r in runnable:
         groups.setdefault((r.source, r.carry_forward), []).append(r)
     for (source, carry), reqs in sorted(groups.items()):
-        table = source_table(source, carry)
         plain = [r for r in reqs if not r.by_id]
+        # The plain requests share one scan; each id-based one reads the table twice.
+        readers = (1 if plain else 0) + 2 * sum(1 for r in reqs if r.by_id)
+        table = source_table(source, carry, readers > 1)
         if plain:
             parts.append(_plain_results(table.drop("stored_order"), plain))
         for r in reqs:

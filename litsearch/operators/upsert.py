@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from litsearch.config import ensure_checkpoint_dir
 from litsearch.operators import ingest as ing
+from litsearch.sources.splits import spread_small_input
 from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, in_flat_layout, in_nested_layout, latest_deliveries, repair,
 )
@@ -104,8 +105,8 @@ def typed_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
     path = F.col("path")
     proceedings = deliveries.where(in_nested_layout(path, PROCEEDINGS_ROOT)).select("path", "content")
     periodicals = deliveries.where(in_flat_layout(path, PERIODICALS_ROOT)).select("path", "content")
-    return ing.ingest(repair(proceedings), ing.PROCEEDINGS, carry).unionByName(
-        ing.ingest(repair(periodicals), ing.PERIODICALS, carry)
+    return ing.ingest(repair(spread_small_input(proceedings, "path")), ing.PROCEEDINGS, carry).unionByName(
+        ing.ingest(repair(spread_small_input(periodicals, "path")), ing.PERIODICALS, carry)
     )
 
 

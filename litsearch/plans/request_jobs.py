@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litsearch.config import ensure_checkpoint_dir
 from litsearch.functions import flat
 from litsearch.operators import ingest as ing
 from litsearch.operators import requests as rq
 from litsearch.plans.tables import legacy, table, table_path, term_files
+from litsearch.sources.splits import spread_small_input
 from litsearch.sources.deliveries import PROCEEDINGS_ROOT, flat_archive, nested_archive, read_volume_files, repair
 
 LEGACY_SOURCE = "legacy"
@@ -23,7 +25,7 @@ def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.request_problems(search_requests(spark, data_dir), term_files(spark, data_dir))
 
 
-def source_table(spark: SparkSession, data_dir: str, source: str, carry: bool) -> DataFrame:
+def source_table(spark: SparkSession, data_dir: str, source: str, carry: bool, reused: bool = False) -> DataFrame:
     """The flat table a request searches, with ``stored_order`` for id-based selection.
 
     'legacy' is the stored flat table; any other source is a landing folder, ingested
@@ -37,9 +39,14 @@ def source_table(spark: SparkSession, data_dir: str, source: str, carry: bool) -
         kind, files = ing.PROCEEDINGS, nested_archive(deliveries, source)
     else:
         kind, files = ing.PERIODICALS, flat_archive(deliveries, source)
-    typed = ing.ingest(repair(files), kind, carry=carry)
+    typed = ing.ingest(repair(spread_small_input(files, "path")), kind, carry=carry)
     ordered = typed.withColumn("stored_order", F.struct("source_file", "article_pos"))
-    return flat.to_flat(ordered, keep=("stored_order",))
+    rendered = flat.to_flat(ordered, keep=("stored_order",))
+    if not reused:
+        return rendered
+    # Several plans read this ingest: write it once to the checkpoint folder.
+    ensure_checkpoint_dir(spark)
+    return rendered.checkpoint()
 
 
 def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +54,5 @@ def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.run_requests(
         search_requests(spark, data_dir),
         term_files(spark, data_dir),
-        lambda source, carry: source_table(spark, data_dir, source, carry),
+        lambda source, carry, reused: source_table(spark, data_dir, source, carry, reused),
     )

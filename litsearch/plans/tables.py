@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from litsearch.schema import FLAT_COLUMNS
 from litsearch.sources.articles import with_stored_order
+from litsearch.sources.splits import spread_small_input
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,11 +18,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def legacy(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
-    """The flat legacy article table; with ``ordered``, plus its ``stored_order`` column."""
+    """The flat legacy article table; with ``ordered``, plus its ``stored_order`` column.
+
+    A small table is spread over all task slots (``sources.splits``): keyword matching
+    costs far more per row than reading.
+    """
     df = table(spark, data_dir, "legacy_articles")
     if ordered:
-        return with_stored_order(df).select(*FLAT_COLUMNS, "stored_order")
-    return df.select(*FLAT_COLUMNS)
+        df = with_stored_order(df).select(*FLAT_COLUMNS, "stored_order")
+    else:
+        df = df.select(*FLAT_COLUMNS)
+    return spread_small_input(df, "article_ids", "title", "urls")
 
 
 def term_files(spark: SparkSession, data_dir: str) -> DataFrame:
