@@ -8,8 +8,9 @@ of the article tables, not around requests:
 - plain requests over the same source are answered together in one scan: one hit
   matrix over the union of their terms, one condition and score per request, and one
   global aggregation with a count and a score sum per request;
-- id-based requests (``by_id``) need a join of matched ids with the table, which
-  depends on the keyword list, so each runs as its own job.
+- id-based requests (``by_id``) over the same source are answered together too: one
+  hit matrix, one aggregation by id with the last matching row's score per request,
+  one join of the matched ids back to the rows, and one global aggregation.
 """
 
 from __future__ import annotations
@@ -118,8 +119,8 @@ def load_requests(status: DataFrame, term_files: DataFrame, max_requests: int =
     return out
 
 
-def _plain_results(table: DataFrame, reqs: Sequence[Request]) -> DataFrame:
-    """Row count and score sum of several plain requests over one table, in one scan."""
+def _vocabulary(reqs: Sequence[Request]) -> tuple[list[str], dict[str, int]]:
+    """The distinct terms of several requests, in first-seen order, and their index."""
     vocabulary: list[str] = []
     index: dict[str, int] = {}
     for r in reqs:
@@ -127,25 +128,22 @@ def _plain_results(table: DataFrame, reqs: Sequence[Request]) -> DataFrame:
             if t not in index:
                 index[t] = len(vocabulary)
                 vocabulary.append(t)
-    hits = TermHits(table, vocabulary, flat_fields(table))
-    aggs = []
-    for r in reqs:
-        cond = srch.venue_year_condition(r.years, r.conferences, r.journals)
-        if r.keywords is None:
-            score = F.lit(None).cast("double")
-        else:
-            ids = sorted({index[t] for t in r.keywords})
-            field_hit = {
-                label: _or([hits.hit(i, label) for i in ids]) for label in FIELD_LABELS
-            }
-            cond = cond & _or(list(field_hit.values()))
-            score = sum(
-                (F.when(field_hit[label], F.lit(FIELD_WEIGHTS[label])).otherwise(F.lit(0.0)) for label in FIELD_LABELS),
-                F.lit(0.0),
-            )
-        aggs.append(F.count(F.when(cond, F.lit(1))).alias(f"n{r.request_id}"))
-        aggs.append(F.sum(F.when(cond, score)).alias(f"s{r.request_id}"))
-    totals = hits.frame.agg(*aggs)
+    return vocabulary, index
+
+
+def _match_and_score(hits: TermHits, index: dict[str, int], r: Request) -> tuple[Column, Column]:
+    """Whether request ``r``'s terms hit a row, and the row's score for them."""
+    ids = sorted({index[t] for t in r.keywords or ()})
+    field_hit = {label: _or([hits.hit(i, label) for i in ids]) for label in FIELD_LABELS}
+    score = sum(
+        (F.when(field_hit[label], F.lit(FIELD_WEIGHTS[label])).otherwise(F.lit(0.0)) for label in FIELD_LABELS),
+        F.lit(0.0),
+    )
+    return _or(list(field_hit.values())), score
+
+
+def _result_rows(totals: DataFrame, reqs: Sequence[Request]) -> DataFrame:
+    """One result row per request from a one-row frame of ``n<id>`` and ``s<id>``."""
     rows = [
         F.struct(
             F.lit(r.request_id).cast("bigint").alias("request_id"),
@@ -158,6 +156,55 @@ def _plain_results(table: DataFrame, reqs: Sequence[Request]) -> DataFrame:
     return totals.select(F.inline(F.array(*rows)))
 
 
+def _plain_results(table: DataFrame, reqs: Sequence[Request]) -> DataFrame:
+    """Row count and score sum of several plain requests over one table, in one scan."""
+    vocabulary, index = _vocabulary(reqs)
+    hits = TermHits(table, vocabulary, flat_fields(table))
+    aggs = []
+    for r in reqs:
+        cond = srch.venue_year_condition(r.years, r.conferences, r.journals)
+        if r.keywords is None:
+            score = F.lit(None).cast("double")
+        else:
+            matched, score = _match_and_score(hits, index, r)
+            cond = cond & matched
+        aggs.append(F.count(F.when(cond, F.lit(1))).alias(f"n{r.request_id}"))
+        aggs.append(F.sum(F.when(cond, score)).alias(f"s{r.request_id}"))
+    return _result_rows(hits.frame.agg(*aggs), reqs)
+
+
+def _by_id_results(table: DataFrame, reqs: Sequence[Request], order_col: str = "stored_order",
+                   id_col: str = "article_ids") -> DataFrame:
+    """Row count and score sum of several id-based requests over one table.
+
+    A request selects every row whose id some matching row bears, scores it with the
+    last matching row of that id (by ``order_col``), then applies its venue and year
+    criteria. All requests share one pass: one hit matrix over the union of their
+    terms; one aggregation by id giving, per request, the score of the id's last
+    matching row (aggregated partially in each task, so a heavily repeated id is
+    reduced before the shuffle); one join of those ids back to the rows; and one
+    global aggregation with a count and a score sum per request.
+    """
+    vocabulary, index = _vocabulary(reqs)
+    narrow = table.select(id_col, order_col, "title", "full_text", "abstracts", "keywords")
+    hits = TermHits(narrow, vocabulary, flat_fields(narrow))
+    lasts = []
+    for r in reqs:
+        matched, score = _match_and_score(hits, index, r)
+        last = F.max(F.when(matched, F.struct(F.col(order_col).alias("o"), score.alias("s"))))
+        lasts.append(last["s"].alias(f"last{r.request_id}"))
+    any_match = _or([F.col(f"last{r.request_id}").isNotNull() for r in reqs])
+    per_id = hits.frame.groupBy(id_col).agg(*lasts).where(any_match)
+    rows = table.drop(order_col).join(per_id, id_col, "inner")
+    aggs = []
+    for r in reqs:
+        last = F.col(f"last{r.request_id}")
+        cond = last.isNotNull() & srch.venue_year_condition(r.years, r.conferences, r.journals)
+        aggs.append(F.count(F.when(cond, F.lit(1))).alias(f"n{r.request_id}"))
+        aggs.append(F.sum(F.when(cond, last)).alias(f"s{r.request_id}"))
+    return _result_rows(rows.agg(*aggs), reqs)
+
+
 def _or(conds: list[Column]) -> Column:
     if not conds:
         return F.lit(False)
@@ -167,22 +214,6 @@ def _or(conds: list[Column]) -> Column:
     return out
 
 
-def _by_id_result(table: DataFrame, r: Request) -> DataFrame:
-    """Row count and score sum of one id-based request."""
-    if r.keywords is None:
-        rows = table.where(srch.venue_year_condition(r.years, r.conferences, r.journals))
-        return rows.agg(
-            F.lit(r.request_id).cast("bigint").alias("request_id"), F.lit(OK).alias("status"),
-            F.count(F.lit(1)).cast("bigint").alias("row_count"), F.lit(None).cast("double").alias("score_sum"),
-        )
-    annotated = srch.annotate_by_id(table, list(r.keywords), "stored_order")
-    rows = annotated.where(srch.venue_year_condition(r.years, r.conferences, r.journals))
-    return rows.agg(
-        F.lit(r.request_id).cast("bigint").alias("request_id"), F.lit(OK).alias("status"),
-        F.count(F.lit(1)).cast("bigint").alias("row_count"), F.sum("score").cast("double").alias("score_sum"),
-    )
-
-
 def run_requests(
     requests: DataFrame,
     term_files: DataFrame,
@@ -207,15 +238,16 @@ def run_requests(
     for r in runnable:
         groups.setdefault((r.source, r.carry_forward), []).append(r)
     for (source, carry), reqs in sorted(groups.items()):
-        plain = [r for r in reqs if not r.by_id]
-        # The plain requests share one scan; each id-based one reads the table twice.
-        readers = (1 if plain else 0) + 2 * sum(1 for r in reqs if r.by_id)
+        # Without keywords, selecting by id changes nothing: such requests are plain.
+        by_id = [r for r in reqs if r.by_id and r.keywords is not None]
+        plain = [r for r in reqs if r not in by_id]
+        # The plain requests share one scan; the id-based ones read the table twice.
+        readers = (1 if plain else 0) + (2 if by_id else 0)
         table = source_table(source, carry, readers > 1)
         if plain:
             parts.append(_plain_results(table.drop("stored_order"), plain))
-        for r in reqs:
-            if r.by_id:
-                parts.append(_by_id_result(table, r))
+        if by_id:
+            parts.append(_by_id_results(table, by_id))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
