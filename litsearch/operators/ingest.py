@@ -385,10 +385,14 @@ def ingest(files: DataFrame, kind: str, carry: bool = False) -> DataFrame:
     articles = article_fields(parsed_records(checked_records(recs)))
     if carry:
         articles = carry_forward(articles)
+    return _typed_columns(articles).select(*TYPED_COLUMNS)
+
+
+def _typed_columns(articles: DataFrame, keys: tuple[str, ...] = ("source_file", "article_pos")) -> DataFrame:
+    """Article fields with the header columns spread out, in table order."""
     h = F.col("__header")
     return articles.select(
-        "source_file",
-        "article_pos",
+        *keys,
         "article_id",
         "title",
         "doi",
@@ -407,7 +411,7 @@ def ingest(files: DataFrame, kind: str, carry: bool = False) -> DataFrame:
         "full_text",
         h["publisher"].alias("publisher"),
         h["sponsor"].alias("sponsor"),
-    ).select(*TYPED_COLUMNS)
+    )
 
 
 def ingest_deliveries(deliveries: DataFrame, carry: bool = False) -> DataFrame:
@@ -419,3 +423,86 @@ def ingest_deliveries(deliveries: DataFrame, carry: bool = False) -> DataFrame:
 
 def rejects_of_deliveries(deliveries: DataFrame) -> DataFrame:
     return rejects(archive(deliveries, PROCEEDINGS)).unionByName(rejects(archive(deliveries, PERIODICALS)))
+
+
+# ---------------------------------------------------------------- salvage of broken records
+
+# Where a record starts: a broken record that lost its end tag runs on into the next.
+_RECORD_START = r"(?=<article_rec[\s/>])"
+_SCALAR_TAGS = ["article_id", "title", "subtitle", "url", "doi_number", "page_from", "page_to", "pages", "abstract"]
+_AUTHOR_TAGS = ["first_name", "last_name", "person_id", "affiliation"]
+
+
+def _lenient_element(slice_: Column, tag: str) -> Column:
+    """A well-formed ``tag`` element for one slice: the slice itself when it parses,
+    else the element rebuilt around the slice's text with any markup in it dropped,
+    as a recovering parser reads it. '' for an empty slice (no element)."""
+    inner = F.regexp_extract(slice_, rf"(?s)^<{tag}(?:\s[^>]*?)?>(.*)</{tag}\s*>$", 1)
+    text = F.regexp_replace(F.regexp_replace(inner, r"<[^>]*>?", ""), "<", "&lt;")
+    rebuilt = F.concat(F.lit(f"<{tag}>"), text, F.lit(f"</{tag}>"))
+    return F.when(slice_ == "", F.lit("")).when(X.is_well_formed(slice_), slice_).otherwise(rebuilt)
+
+
+def _joined_elements(text: Column, tag: str, rebuild) -> Column:
+    return F.array_join(F.transform(X.element_slices(text, tag), rebuild), "")
+
+
+def salvaged_record(piece: Column) -> Column:
+    """A well-formed article record holding what can be read from a broken one.
+
+    Every field element the ingest reads is taken on its own: the first of each
+    scalar field, every ``article_type``, ``kw`` and ``au`` (each author's name parts,
+    id and affiliation again one by one) and the first ``ft_body``. A broken element
+    keeps its text; one that cannot be found at all is lost.
+    """
+    scalars = [_lenient_element(X.first_element(piece, t), t) for t in _SCALAR_TAGS]
+    types = F.array_join(
+        F.filter(X.element_slices(piece, "article_type"), lambda s: X.is_well_formed(s)), ""
+    )
+    kws = _joined_elements(piece, "kw", lambda s: _lenient_element(s, "kw"))
+    authors = _joined_elements(
+        piece, "au",
+        lambda s: F.concat(F.lit("<au>"), *[_lenient_element(X.first_element(s, t), t) for t in _AUTHOR_TAGS],
+                           F.lit("</au>")),
+    )
+    body = F.when(
+        F.instr(piece, "<fulltext") > 0,
+        F.concat(F.lit("<fulltext>"), _lenient_element(X.first_element(piece, "ft_body"), "ft_body"),
+                 F.lit("</fulltext>")),
+    ).otherwise(F.lit(""))
+    return F.concat(
+        F.lit("<article_rec>"), *scalars, types,
+        F.lit("<keywords>"), kws, F.lit("</keywords>"),
+        F.lit("<authors>"), authors, F.lit("</authors>"),
+        body, F.lit("</article_rec>"),
+    )
+
+
+def recover_broken(files: DataFrame, kind: str) -> DataFrame:
+    """Articles salvaged from the records that are not well-formed after repair.
+
+    A broken slice is cut where another record starts inside it (a record that lost
+    its end tag swallows the next), and each piece is rebuilt by ``salvaged_record``
+    and read by the usual field rules with the file's header. Key: (source_file,
+    article_pos of the broken slice, piece_pos within it, 0 for the broken record).
+    Only broken slices are touched, so the cost is proportional to them.
+    """
+    headed = with_header(files.select("path", "content"), kind)
+    checked = checked_records(records(headed, keep=("__header",)))
+    broken = keep_rows(checked.select("source_file", "article_pos", "__header", "record", "valid"), ~F.col("valid"))
+    pieces = broken.select(
+        "source_file", "article_pos", "__header",
+        F.posexplode(F.split(F.col("record"), _RECORD_START, -1)).alias("piece_pos", "piece"),
+    ).where(F.col("piece") != "")
+    rebuilt = pieces.select(
+        "source_file", "article_pos", F.col("piece_pos").cast("int").alias("piece_pos"), "__header",
+        salvaged_record(F.col("piece")).alias("record"),
+    )
+    articles = article_fields(parsed_records(checked_records(rebuilt)))
+    return _typed_columns(articles, keys=("source_file", "article_pos", "piece_pos"))
+
+
+def recovered_of_deliveries(deliveries: DataFrame) -> DataFrame:
+    return recover_broken(archive(deliveries, PROCEEDINGS), PROCEEDINGS).unionByName(
+        recover_broken(archive(deliveries, PERIODICALS), PERIODICALS)
+    )

@@ -167,6 +167,13 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.rejects_of_deliveries(volume_files(spark, data_dir))
 
 
+def ingest_recover_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields salvaged from the malformed records of both archives, one row per record
+    found in a broken slice: source_file, article_pos, piece_pos, then the typed
+    article columns."""
+    return ing.recovered_of_deliveries(volume_files(spark, data_dir))
+
+
 def ingest_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proceedings articles with pages and full text inherited from earlier records."""
     return ing.ingest(_archive(spark, data_dir, ing.PROCEEDINGS), ing.PROCEEDINGS, carry=True)

@@ -233,3 +233,24 @@ def test_short_body_is_kept_whole(spark):
     xml = PROCEEDINGS_XML.replace("<title>Pens</title>", "<title>A twenty char title!</title>").replace(
         "<ft_body>Pens Ink. A misconception.</ft_body>", "<ft_body>short</ft_body>")
     assert by_id(ingest_one(spark, xml), "article_id")["103"]["full_text"] == "short"
+
+
+def test_broken_record_is_salvaged(spark):
+    # Record 102 loses its end tag, so its slice runs on through record 103.
+    broken = PROCEEDINGS_XML.replace("</authors>\n    </article_rec>\n  </section>", "</authors>\n  </section>")
+    files = repair(files_of(spark, "/landing/proceedings/v1/v1.xml", broken))
+    assert sorted(r.article_id for r in ing.ingest(files, ing.PROCEEDINGS).collect()) == ["101"]
+    rows = {(r.article_pos, r.piece_pos): r for r in ing.recover_broken(files, ing.PROCEEDINGS).collect()}
+    assert sorted(rows) == [(1, 0), (1, 1)]
+    menus, pens = rows[(1, 0)], rows[(1, 1)]
+    assert (menus.article_id, menus.title, menus.url) == ("102", "Menus", "https://example.org/102")
+    assert [a.person_id for a in menus.authors] == ["P1", None, "P3"]
+    assert menus.venue == "Proceedings of the 2019 Conference on Human Factors"
+    assert (pens.article_id, pens.page_start, pens.full_text) == ("103", "xi", ". A misconception.")
+
+
+def test_salvage_keeps_text_of_a_broken_field(spark):
+    broken = PROCEEDINGS_XML.replace("<title>Menus</title>", "<title>Me<i>nus</title>")
+    files = repair(files_of(spark, "/landing/proceedings/v1/v1.xml", broken))
+    rows = ing.recover_broken(files, ing.PROCEEDINGS).collect()
+    assert [(r.article_id, r.title) for r in rows] == [("102", "Menus")]
