@@ -17,15 +17,28 @@ from litsearch.functions.text import leading_int
 
 
 def _any(conds: list[Column]) -> Column:
-    out = F.lit(False)
-    for c in conds:
+    out = conds[0] if conds else F.lit(False)
+    for c in conds[1:]:
         out = out | c
     return out
 
 
+def _pushable(test: Column, exact: Column) -> Column:
+    """``test AND exact``, never NULL.
+
+    ``test`` is a plain disjunction of string predicates that every match passes; as a
+    conjunct of its own it reaches the Parquet scan as a pushed filter, so row groups
+    whose statistics rule out every name are skipped. A NULL ``test`` (NULL column)
+    meets a FALSE ``exact``, so the result is FALSE, not NULL.
+    """
+    return test & F.coalesce(exact, F.lit(False))
+
+
 def conference_match(acronym: Column, names: Sequence[str]) -> Column:
     """The acronym starts with a listed name, the next character is a space or an
     apostrophe, and the part after the name has 1 to 4 characters."""
+    if not names:
+        return F.lit(False)
     conds = []
     for n in names:
         k = len(n)
@@ -34,13 +47,15 @@ def conference_match(acronym: Column, names: Sequence[str]) -> Column:
             & acronym.substr(k + 1, 1).isin(" ", "'")
             & (F.length(acronym) <= k + 4)
         )
-    return F.coalesce(_any(conds), F.lit(False))
+    return _pushable(_any([acronym.startswith(F.lit(n)) for n in names]), _any(conds))
 
 
 def journal_match(venue: Column, names: Sequence[str]) -> Column:
     """The venue contains a listed name and has more characters than it."""
+    if not names:
+        return F.lit(False)
     conds = [venue.contains(F.lit(n)) & (F.length(venue) > len(n)) for n in names]
-    return F.coalesce(_any(conds), F.lit(False))
+    return _pushable(_any([venue.contains(F.lit(n)) for n in names]), _any(conds))
 
 
 def year_in_range(year: Column, start: int | None, end: int | None) -> Column:
