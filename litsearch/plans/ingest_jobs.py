@@ -272,16 +272,19 @@ def reconcile_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     each side holds the id exactly once.
 
     Each side is first reduced to one row per id (partial aggregation in each task),
-    so the full outer join moves one row per id and side.
+    so the full outer join moves one row per id and side. The long text columns are
+    compared by SHA-256 digest, so no article text is shuffled.
     """
     from litsearch.plans.tables import legacy
     from litsearch.schema import FLAT_COLUMNS
 
     others = [c for c in FLAT_COLUMNS if c != "article_ids"]
+    long_text = {"title", "abstracts", "full_text", "keywords", "authors", "author_instituions", "author_ids"}
 
     def per_id(df: DataFrame, n: str, row: str) -> DataFrame:
+        values = [F.sha2(F.col(c), 256).alias(c) if c in long_text else F.col(c) for c in others]
         return df.groupBy("article_ids").agg(
-            F.count(F.lit(1)).alias(n), F.any_value(F.struct(*others)).alias(row)
+            F.count(F.lit(1)).alias(n), F.any_value(F.struct(*values)).alias(row)
         )
 
     left = per_id(to_flat(spark, data_dir), "archive_rows", "a")

@@ -240,11 +240,14 @@ FROM arts a JOIN last l ON a.article_ids = l.article_ids"""
 def duplicate_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids held by two or more rows, with how many rows and distinct row contents.
 
-    Rows are first grouped by their full content (NULL equals NULL) and then by id;
-    both aggregations reduce within each task before shuffling.
+    Rows are first grouped by id and a SHA-256 digest of their other columns (NULL
+    and '' kept apart), then by id; both aggregations reduce within each task before
+    shuffling, and no article text is shuffled, only the 32-byte digest.
     """
     df = legacy(spark, data_dir)
-    per_content = df.groupBy(*FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    others = [c for c in FLAT_COLUMNS if c != "article_ids"]
+    digest = F.sha2(F.to_json(F.struct(*others)), 256)
+    per_content = df.groupBy("article_ids", digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_content.groupBy("article_ids")
         .agg(F.sum("copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
