@@ -6,29 +6,23 @@ keyword matching cost far more CPU per byte than reading, so such an input is sp
 over all slots by a hash of its key columns (deterministic, so a retried task reads
 the same rows).
 
-The spread is bounded: it applies only when the whole input is smaller than one wave
-of full-size splits (``spark.sql.files.maxPartitionBytes`` per slot). A large table
-already gives every slot full splits and is left alone, with no shuffle.
+The spread is bounded: it applies only when the whole input is under
+``litsearch.spread.bytesPerSlot`` (default 16 MB) per task slot, so the shuffle it adds
+moves at most that much per slot. A large input already gives every slot full splits
+and is left as the scan splits it, with no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
+BYTES_PER_SLOT_CONF = "litsearch.spread.bytesPerSlot"
+DEFAULT_BYTES_PER_SLOT = 16 * 1024 * 1024
 
 
-def _split_bytes(df: DataFrame) -> int:
-    text = df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes", None)
-    if not text:
-        return DEFAULT_SPLIT_BYTES
-    digits = text.strip().lower().rstrip("b")
-    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}.get(digits[-1:], 1)
-    number = digits[:-1] if digits[-1:] in "kmgt" else digits
-    try:
-        return int(float(number) * scale)
-    except ValueError:
-        return DEFAULT_SPLIT_BYTES
+def _bytes_per_slot(df: DataFrame) -> int:
+    text = df.sparkSession.conf.get(BYTES_PER_SLOT_CONF, None)
+    return int(text) if text else DEFAULT_BYTES_PER_SLOT
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -37,9 +31,9 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` hash-partitioned by ``keys`` over all slots when it is under one wave of
-    full splits; otherwise ``df`` unchanged."""
+    """``df`` hash-partitioned by ``keys`` over all slots when it is small enough for
+    that to be cheap (see the module notes); otherwise ``df`` unchanged."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if slots <= 1 or estimated_bytes(df) >= slots * _split_bytes(df):
+    if slots <= 1 or estimated_bytes(df) >= slots * _bytes_per_slot(df):
         return df
     return df.repartition(slots, *keys)

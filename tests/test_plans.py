@@ -52,3 +52,16 @@ def test_ingest_exchanges_hash_only_narrow_keys(spark, small_dir):
     for line in plan.split("\n"):
         if "Exchange" in line and "hashpartitioning" in line:
             assert "content" not in line and "full_text" not in line
+
+
+def test_small_input_is_spread_and_large_input_is_not(spark, small_dir):
+    from litsearch.sources.splits import BYTES_PER_SLOT_CONF, spread_small_input
+
+    df = spark.read.parquet(f"{small_dir}/legacy_articles.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    assert spread_small_input(df, "article_ids").rdd.getNumPartitions() == slots
+    spark.conf.set(BYTES_PER_SLOT_CONF, "1")
+    try:
+        assert spread_small_input(df, "article_ids") is df
+    finally:
+        spark.conf.unset(BYTES_PER_SLOT_CONF)
