@@ -235,6 +235,73 @@ SELECT {FLAT_A}, l.v.score AS score, l.v.included_keywords AS included_keywords,
 FROM arts a JOIN last l ON a.article_ids = l.article_ids"""
 
 
+SCREENING_STAGES = ["all records", "keyword match", "in year range", "at listed venue"]
+
+
+def search_screening_counts(
+    spark: SparkSession,
+    data_dir: str,
+    keywords: str = TOPICS,
+    years: tuple[int | None, int | None] = YEARS,
+    conferences: str | None = CONFERENCES,
+    journals: str | None = None,
+) -> DataFrame:
+    """How a literature search narrows the flat table, stage by stage.
+
+    One row per stage, in order: all records; those a keyword hits; of those, the ones
+    in the year range; of those, the ones at a listed venue. Each stage gives its row
+    count and its count of distinct article ids, the figures a review reports for its
+    screening. One scan: rows are reduced to one row per id with per-stage counts and
+    flags (combined within each task first, so an id held by many rows costs little),
+    then summed.
+    """
+    if conferences is not None and journals is not None:
+        raise srch.ConflictingVenueLists("give a conference list or a journal list, not both")
+    df = legacy(spark, data_dir)
+    hits = kw.TermHits(df, _terms(spark, data_dir, keywords), kw.flat_fields(df))
+    venue = srch.venue_year_condition(
+        None,
+        _terms(spark, data_dir, conferences) if conferences else None,
+        _terms(spark, data_dir, journals) if journals else None,
+    )
+    matched = hits.any_hit()
+    in_years = matched & srch.venue_year_condition(years)
+    stages = [F.lit(True), matched, in_years, in_years & venue]
+    per_id = hits.frame.groupBy("article_ids").agg(
+        *[F.count(F.when(c, F.lit(1))).alias(f"rows{i}") for i, c in enumerate(stages)],
+        *[F.max(F.when(c, F.lit(1)).otherwise(F.lit(0))).alias(f"ids{i}") for i, c in enumerate(stages)],
+    )
+    totals = per_id.agg(
+        *[F.sum(f"rows{i}").cast("bigint").alias(f"rows{i}") for i in range(len(stages))],
+        *[F.sum(f"ids{i}").cast("bigint").alias(f"ids{i}") for i in range(len(stages))],
+    )
+    rows = [
+        F.struct(
+            F.lit(i).cast("int").alias("stage_pos"), F.lit(name).alias("stage"),
+            F.coalesce(F.col(f"rows{i}"), F.lit(0).cast("bigint")).alias("rows"),
+            F.coalesce(F.col(f"ids{i}"), F.lit(0).cast("bigint")).alias("distinct_ids"),
+        )
+        for i, name in enumerate(SCREENING_STAGES)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
+SEARCH_SCREENING_COUNTS_SQL = f"""WITH {TERMS_CTE}, {ARTS_CTE}, {hits_cte(TOPICS)},
+m AS (SELECT rid FROM hits GROUP BY rid HAVING bool_or(h_title OR h_full_text OR h_abstract OR h_keywords)),
+f AS (
+  SELECT a.article_ids, a.rid IN (SELECT rid FROM m) AS s1,
+    a.rid IN (SELECT rid FROM m) AND {YEAR} BETWEEN {YEARS[0]} AND {YEARS[1]} AS s2,
+    a.rid IN (SELECT rid FROM m) AND {YEAR} BETWEEN {YEARS[0]} AND {YEARS[1]}
+      AND coalesce({conference_cond(CONFERENCES)}, false) AS s3
+  FROM arts a
+)
+SELECT 0::INTEGER AS stage_pos, 'all records' AS stage, count(*)::BIGINT AS rows,
+  count(DISTINCT article_ids)::BIGINT AS distinct_ids FROM f
+UNION ALL SELECT 1, 'keyword match', count(*) FILTER (WHERE s1), count(DISTINCT article_ids) FILTER (WHERE s1) FROM f
+UNION ALL SELECT 2, 'in year range', count(*) FILTER (WHERE s2), count(DISTINCT article_ids) FILTER (WHERE s2) FROM f
+UNION ALL SELECT 3, 'at listed venue', count(*) FILTER (WHERE s3), count(DISTINCT article_ids) FILTER (WHERE s3) FROM f"""
+
+
 # ---------------------------------------------------------------- table checks
 
 def duplicate_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:

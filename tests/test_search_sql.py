@@ -31,6 +31,7 @@ JOBS = {
     "search": (sj.search, sj.SEARCH_SQL),
     "flagship_search": (sj.flagship_search, sj.FLAGSHIP_SEARCH_SQL),
     "match_counts_by_venue_year": (sj.match_counts_by_venue_year, sj.MATCH_COUNTS_BY_VENUE_YEAR_SQL),
+    "search_screening_counts": (sj.search_screening_counts, sj.SEARCH_SCREENING_COUNTS_SQL),
     "select_by_ids": (sj.select_by_ids, sj.SELECT_BY_IDS_SQL),
     "annotate_by_id": (sj.annotate_by_id, sj.ANNOTATE_BY_ID_SQL),
     "duplicate_article_ids": (sj.duplicate_article_ids, sj.DUPLICATE_ARTICLE_IDS_SQL),
