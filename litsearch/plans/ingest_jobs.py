@@ -77,6 +77,21 @@ def scan_nested(spark: SparkSession, data_dir: str, folder: str = dl.PROCEEDINGS
     return dl.nested_archive(volume_files(spark, data_dir), folder)
 
 
+_LATEST_SQL = """latest AS (
+  SELECT path, content FROM (
+    SELECT path, content,
+      row_number() OVER (PARTITION BY path ORDER BY received_at DESC, delivery_id DESC) AS rn
+    FROM volume_files)
+  WHERE rn = 1
+)"""
+SCAN_FLAT_SQL = f"""WITH {_LATEST_SQL}
+SELECT path, content FROM latest WHERE regexp_matches(path, '^/landing/periodicals/[^/._][^/]*$')"""
+SCAN_NESTED_SQL = f"""WITH {_LATEST_SQL}
+SELECT path, content FROM latest
+WHERE starts_with(path, '/landing/proceedings/') AND len(string_split(path, '/')) = 5
+  AND string_split(path, '/')[5] = string_split(path, '/')[4] || '.xml'"""
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing path: deliveries, distinct contents, first and last arrival, current delivery.
 
@@ -94,6 +109,12 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DELIVERY_AUDIT_SQL = """SELECT path, count(*)::BIGINT AS deliveries, count(DISTINCT content)::BIGINT AS distinct_contents,
+  min(received_at) AS first_received, max(received_at) AS last_received,
+  arg_max(delivery_id, struct_pack(r := received_at, d := delivery_id)) AS current_delivery_id
+FROM volume_files GROUP BY path"""
+
+
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article record of both archives, with an error for malformed ones."""
     return ing.extract_records(_archive(spark, data_dir, ing.PROCEEDINGS)).unionByName(

@@ -25,6 +25,27 @@ def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.request_problems(search_requests(spark, data_dir), term_files(spark, data_dir))
 
 
+VALIDATE_SEARCH_REQUESTS_SQL = """WITH missing AS (
+  SELECT DISTINCT request_id FROM (
+    SELECT request_id, unnest([keyword_list, conference_list, journal_list]) AS p FROM search_requests)
+  WHERE p IS NOT NULL AND p NOT IN (SELECT path FROM term_files)
+)
+SELECT r.request_id, list_filter([
+    CASE WHEN m.request_id IS NOT NULL THEN 'missing_list' END,
+    CASE WHEN r.conference_list IS NOT NULL AND r.journal_list IS NOT NULL THEN 'conflicting_venue_lists' END,
+    CASE WHEN r.year_from > r.year_to THEN 'reversed_years' END,
+    CASE WHEN EXISTS (
+      SELECT 1 FROM search_requests e
+      WHERE e.requested_at < r.requested_at AND e.source IS NOT DISTINCT FROM r.source
+        AND e.keyword_list IS NOT DISTINCT FROM r.keyword_list
+        AND e.conference_list IS NOT DISTINCT FROM r.conference_list
+        AND e.journal_list IS NOT DISTINCT FROM r.journal_list
+        AND e.year_from IS NOT DISTINCT FROM r.year_from AND e.year_to IS NOT DISTINCT FROM r.year_to
+        AND e.by_id IS NOT DISTINCT FROM r.by_id AND e.carry_forward IS NOT DISTINCT FROM r.carry_forward
+    ) THEN 'repeat' END], lambda x: x IS NOT NULL) AS problems
+FROM search_requests r LEFT JOIN missing m ON m.request_id = r.request_id"""
+
+
 def source_table(spark: SparkSession, data_dir: str, source: str, carry: bool, reused: bool = False) -> DataFrame:
     """The flat table a request searches, with ``stored_order`` for id-based selection.
 

@@ -1,4 +1,4 @@
-"""Each search job against its SQL twin, run by DuckDB over the same Parquet tables.
+"""Each job that has a SQL twin against it, run by DuckDB over the same Parquet tables.
 
 Rows are compared as multisets: arrays become tuples and doubles are rounded, so the
 order of rows and tiny float differences do not matter.
@@ -14,6 +14,8 @@ import os
 import duckdb
 import pytest
 
+from litsearch.plans import ingest_jobs as ij
+from litsearch.plans import request_jobs as rj
 from litsearch.plans import search_jobs as sj
 
 JOBS = {
@@ -36,10 +38,16 @@ JOBS = {
     "annotate_by_id": (sj.annotate_by_id, sj.ANNOTATE_BY_ID_SQL),
     "duplicate_article_ids": (sj.duplicate_article_ids, sj.DUPLICATE_ARTICLE_IDS_SQL),
     "scan_articles": (sj.scan_articles, sj.SCAN_ARTICLES_SQL),
+    "scan_flat": (ij.scan_flat, ij.SCAN_FLAT_SQL),
+    "scan_nested": (ij.scan_nested, ij.SCAN_NESTED_SQL),
+    "delivery_audit": (ij.delivery_audit, ij.DELIVERY_AUDIT_SQL),
+    "validate_search_requests": (rj.validate_search_requests, rj.VALIDATE_SEARCH_REQUESTS_SQL),
 }
 
 
 def _norm(v):
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
