@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litsearch.operators import search as srch
+from litsearch.operators.joins import join_keys, materialise
 from litsearch.operators.keywords import TermHits, flat_fields
 from litsearch.schema import FIELD_LABELS, FIELD_WEIGHTS
 from litsearch.sources.terms import read_terms
@@ -183,7 +184,8 @@ def _by_id_results(table: DataFrame, reqs: Sequence[Request], order_col: str = "
     terms; one aggregation by id giving, per request, the score of the id's last
     matching row (aggregated partially in each task, so a heavily repeated id is
     reduced before the shuffle); one join of those ids back to the rows; and one
-    global aggregation with a count and a score sum per request.
+    global aggregation with a count and a score sum per request. The per-id scores are
+    written once and broadcast to the rows when within the row bound.
     """
     vocabulary, index = _vocabulary(reqs)
     narrow = table.select(id_col, order_col, "title", "full_text", "abstracts", "keywords")
@@ -194,8 +196,8 @@ def _by_id_results(table: DataFrame, reqs: Sequence[Request], order_col: str = "
         last = F.max(F.when(matched, F.struct(F.col(order_col).alias("o"), score.alias("s"))))
         lasts.append(last["s"].alias(f"last{r.request_id}"))
     any_match = _or([F.col(f"last{r.request_id}").isNotNull() for r in reqs])
-    per_id = hits.frame.groupBy(id_col).agg(*lasts).where(any_match)
-    rows = table.drop(order_col).join(per_id, id_col, "inner")
+    per_id = materialise(hits.frame.groupBy(id_col).agg(*lasts).where(any_match))
+    rows = join_keys(table.drop(order_col), per_id, id_col, "inner")
     aggs = []
     for r in reqs:
         last = F.col(f"last{r.request_id}")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from litsearch.config import ensure_checkpoint_dir
 from litsearch.operators import ingest as ing
+from litsearch.operators.joins import join_keys
 from litsearch.sources.splits import spread_small_input
 from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, in_flat_layout, in_nested_layout, latest_deliveries, repair,
@@ -88,16 +89,21 @@ def read_maintained(spark: SparkSession, table: MaintainedTable, columns: list[s
 
 
 def pending_deliveries(deliveries: DataFrame, table: MaintainedTable) -> DataFrame:
-    """Deliveries newer than every applied delivery of their path, latest per path."""
+    """Deliveries newer than every applied delivery of their path, latest per path.
+
+    The ledger is compared on narrow key columns; the file bytes of the pending
+    deliveries are then kept by a semi-join on delivery_id, broadcast when the pending
+    ids are within the row bound.
+    """
     spark = deliveries.sparkSession
     latest = latest_deliveries(deliveries)
     ledger = read_ledger(spark, table)
     if ledger is None:
         return latest
     applied = ledger.groupBy("path").agg(F.max(F.struct("received_at", "delivery_id")).alias("__applied"))
-    joined = latest.join(applied, "path", "left")
+    keys = latest.select("path", "delivery_id", "received_at").join(applied, "path", "left")
     newer = F.col("__applied").isNull() | (F.struct("received_at", "delivery_id") > F.col("__applied"))
-    return joined.where(newer).drop("__applied")
+    return join_keys(latest, keys.where(newer).select("delivery_id"), "delivery_id", "left_semi")
 
 
 def typed_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
@@ -147,9 +153,10 @@ def _replace_files(table: MaintainedTable, new_rows: DataFrame, paths: DataFrame
     fresh = new_rows.withColumn(BUCKET, file_bucket(F.col("source_file"), table.buckets))
     current = read_maintained(spark, table, columns + [BUCKET])
     if current is not None:
-        buckets = touched_paths.select(BUCKET).distinct()
-        kept = current.join(buckets, BUCKET, "left_semi").join(touched_paths.select("source_file"), "source_file",
-                                                              "left_anti")
+        # At most ``table.buckets`` bucket numbers: a proven bound, so always broadcast.
+        buckets = F.broadcast(touched_paths.select(BUCKET).distinct())
+        kept = join_keys(current.join(buckets, BUCKET, "left_semi"), touched_paths.select("source_file"),
+                         "source_file", "left_anti")
         merged = kept.select(*columns, BUCKET).unionByName(fresh.select(*columns, BUCKET))
     else:
         merged = fresh.select(*columns, BUCKET)

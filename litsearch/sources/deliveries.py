@@ -41,14 +41,25 @@ def read_volume_files(spark: SparkSession, path: str) -> DataFrame:
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Keep, per path, the delivery with the greatest received_at, then delivery_id.
 
-    The winners are found on the narrow key columns and the wide rows are kept with a
-    semi-join, so file bytes move only if the winner list is too large to broadcast,
-    a choice adaptive execution makes from its measured size.
+    Only the narrow key columns are grouped: a path delivered more than once yields
+    its superseded delivery ids, and those are removed from the deliveries with an
+    anti-join on delivery_id. Redeliveries are few, so the superseded ids are
+    broadcast when within the row bound (``operators.joins``) and file bytes never
+    move; beyond it both sides are shuffled.
     """
-    winners = deliveries.groupBy("path").agg(
-        F.max(F.struct("received_at", "delivery_id"))["delivery_id"].alias("delivery_id")
+    from litsearch.operators.joins import join_keys
+
+    keys = deliveries.select("path", "delivery_id", "received_at")
+    latest = keys.groupBy("path").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.max(F.struct("received_at", "delivery_id"))["delivery_id"].alias("__latest"),
+    ).where(F.col("__n") > 1)
+    superseded = (
+        keys.join(latest, "path")
+        .where(F.col("delivery_id") != F.col("__latest"))
+        .select("delivery_id")
     )
-    return deliveries.join(winners, ["path", "delivery_id"], "left_semi")
+    return join_keys(deliveries, superseded, "delivery_id", "left_anti")
 
 
 def _root(root: str) -> str:

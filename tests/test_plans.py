@@ -65,3 +65,28 @@ def test_small_input_is_spread_and_large_input_is_not(spark, small_dir):
         assert spread_small_input(df, "article_ids") is df
     finally:
         spark.conf.unset(BYTES_PER_SLOT_CONF)
+
+
+def test_key_set_is_broadcast_only_within_the_bound(spark, small_dir):
+    from litsearch.operators.joins import MAX_BROADCAST_ROWS_CONF, join_keys
+
+    big = spark.read.parquet(f"{small_dir}/legacy_articles.parquet")
+    keys = big.select("article_ids").where("length(title) > 20").distinct()
+    assert keys.count() > 0
+    assert "BroadcastHashJoin" in plan_text(join_keys(big, keys, "article_ids", "left_semi"))
+    spark.conf.set(MAX_BROADCAST_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(join_keys(big, keys, "article_ids", "left_semi"))
+        assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
+    finally:
+        spark.conf.unset(MAX_BROADCAST_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_latest_delivery_moves_no_file_bytes(spark, small_dir):
+    text = plan_text(ij.scan_nested(spark, small_dir))
+    assert "BroadcastHashJoin" in text
+    for line in text.split("\n"):
+        if "Exchange" in line:
+            assert "content" not in line
