@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litsearch.schema import FLAT_COLUMNS
 from litsearch.sources.articles import with_stored_order
@@ -23,12 +24,15 @@ def legacy(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFra
     A small table is spread over all task slots (``sources.splits``): keyword matching
     costs far more per row than reading.
     """
-    df = table(spark, data_dir, "legacy_articles")
+    raw = table(spark, data_dir, "legacy_articles")
+    extra = ["stored_order"] if ordered else []
     if ordered:
-        df = with_stored_order(df).select(*FLAT_COLUMNS, "stored_order")
-    else:
-        df = df.select(*FLAT_COLUMNS)
-    return spread_small_input(df, "article_ids", "title", "urls")
+        raw = with_stored_order(raw)
+    # Spread by the row's position in its file, unique per row, so rows stored many
+    # times over still spread evenly; the position is not kept.
+    position = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+    df = raw.select(*FLAT_COLUMNS, *extra, *position)
+    return spread_small_input(df, "__file", "__row").drop("__file", "__row")
 
 
 def term_files(spark: SparkSession, data_dir: str) -> DataFrame:
