@@ -273,18 +273,30 @@ def _slice_texts(meta: Column, tag: str, exprs: list[str]) -> Column:
     )
 
 
-def parsed_records(checked: DataFrame) -> DataFrame:
-    """Well-formed records with their raw XPath values (``__v``, ``__kw``, ``__au``)."""
-    valid = keep_rows(checked, F.col("valid"))
+def parsed_records(checked: DataFrame, keep_invalid: bool = False) -> DataFrame:
+    """Well-formed records with their raw XPath values (``__v``, ``__kw``, ``__au``).
+
+    With ``keep_invalid`` every record stays: a malformed one is not parsed (its values
+    are NULL), keeps ``valid`` false and its markup in ``__rejected_record``, so one
+    pass yields both the articles and the records to quarantine.
+    """
+    ok = F.col("valid")
+    rows = checked if keep_invalid else keep_rows(checked, ok)
+
+    def guard(c: Column) -> Column:
+        return F.when(ok, c) if keep_invalid else c
+
     body_text = F.when(F.col("__pure"), F.col("__cdata")).when(
         (F.col("__ft") != "") & X.is_well_formed(F.col("__ft")), F.xpath_string(F.col("__ft"), F.lit("string(/*)"))
     )
-    return valid.select(
+    extra = [ok.alias("valid"), F.when(~ok, F.col("record")).alias("__rejected_record")] if keep_invalid else []
+    return rows.select(
         *[c for c in checked.columns if c not in ("record", "__ft", "__pure", "__cdata", "meta", "valid")],
-        X.xpath_values(F.col("meta"), _ARTICLE_EXPRS).alias("__v"),
-        _slice_texts(F.col("meta"), "kw", ["string(/*)"]).alias("__kw"),
-        _slice_texts(F.col("meta"), "au", _AUTHOR_EXPRS).alias("__au"),
-        body_text.alias("__body"),
+        *extra,
+        guard(X.xpath_values(F.col("meta"), _ARTICLE_EXPRS)).alias("__v"),
+        guard(_slice_texts(F.col("meta"), "kw", ["string(/*)"])).alias("__kw"),
+        guard(_slice_texts(F.col("meta"), "au", _AUTHOR_EXPRS)).alias("__au"),
+        guard(body_text).alias("__body"),
     )
 
 
@@ -388,8 +400,9 @@ def ingest(files: DataFrame, kind: str, carry: bool = False) -> DataFrame:
     return _typed_columns(articles).select(*TYPED_COLUMNS)
 
 
-def _typed_columns(articles: DataFrame, keys: tuple[str, ...] = ("source_file", "article_pos")) -> DataFrame:
-    """Article fields with the header columns spread out, in table order."""
+def _typed_columns(articles: DataFrame, keys: tuple[str, ...] = ("source_file", "article_pos"),
+                   extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Article fields with the header columns spread out, in table order, then ``extra``."""
     h = F.col("__header")
     return articles.select(
         *keys,
@@ -411,9 +424,52 @@ def _typed_columns(articles: DataFrame, keys: tuple[str, ...] = ("source_file",
         "full_text",
         h["publisher"].alias("publisher"),
         h["sponsor"].alias("sponsor"),
+        *extra,
     )
 
 
+STATUS = "status"
+OK_STATUS = "ok"
+REJECTED_STATUS = "rejected"
+QUARANTINE_COLUMNS = ["error", "record"]
+
+
+def ingest_quarantined(files: DataFrame, kind: str, carry: bool = False) -> DataFrame:
+    """Every article record of the files in one pass: the typed article columns, then
+    ``error`` and ``record`` (the markup of a malformed record) and ``status``, 'ok'
+    for articles and 'rejected' for records to quarantine (their typed columns NULL
+    apart from the key and header).
+
+    Writing this partitioned by ``status`` stores the articles and the quarantine
+    together, from one read and parse of the files; readers of either side prune to
+    their partition.
+    """
+    headed = with_header(files.select("path", "content"), kind)
+    recs = records(headed, keep=("__header",))
+    articles = article_fields(parsed_records(checked_records(recs), keep_invalid=True))
+    if carry:
+        articles = carry_forward(articles)
+    ok = F.col("valid")
+    return _typed_columns(
+        articles,
+        extra=(
+            F.when(~ok, F.lit(REJECT_MESSAGE)).alias("error"),
+            F.col("__rejected_record").alias("record"),
+            F.when(ok, F.lit(OK_STATUS)).otherwise(F.lit(REJECTED_STATUS)).alias(STATUS),
+        ),
+    )
+
+
+def accepted(quarantined: DataFrame) -> DataFrame:
+    """The article rows of ``ingest_quarantined`` output, as the typed table."""
+    return quarantined.where(F.col(STATUS) == OK_STATUS).select(*TYPED_COLUMNS)
+
+
+def quarantined_records(quarantined: DataFrame) -> DataFrame:
+    """The rejected records of ``ingest_quarantined`` output: key, error and markup."""
+    return quarantined.where(F.col(STATUS) == REJECTED_STATUS).select("source_file", "article_pos", *QUARANTINE_COLUMNS)
+
+
 def ingest_deliveries(deliveries: DataFrame, carry: bool = False) -> DataFrame:
     """Typed articles of both archives of a delivery table."""
     return ingest(archive(deliveries, PROCEEDINGS), PROCEEDINGS, carry).unionByName(

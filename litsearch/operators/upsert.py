@@ -106,26 +106,35 @@ def pending_deliveries(deliveries: DataFrame, table: MaintainedTable) -> DataFra
     return join_keys(latest, keys.where(newer).select("delivery_id"), "delivery_id", "left_semi")
 
 
-def typed_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
-    """Typed articles of the deliveries that fall in either archive layout."""
+def quarantined_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
+    """Every article record of the deliveries in either archive layout, parsed once:
+    ``ingest.ingest_quarantined`` rows (articles and records to quarantine)."""
     path = F.col("path")
     proceedings = deliveries.where(in_nested_layout(path, PROCEEDINGS_ROOT)).select("path", "content")
     periodicals = deliveries.where(in_flat_layout(path, PERIODICALS_ROOT)).select("path", "content")
-    return ing.ingest(repair(spread_small_input(proceedings, "path")), ing.PROCEEDINGS, carry).unionByName(
-        ing.ingest(repair(spread_small_input(periodicals, "path")), ing.PERIODICALS, carry)
+    return ing.ingest_quarantined(repair(spread_small_input(proceedings, "path")), ing.PROCEEDINGS, carry).unionByName(
+        ing.ingest_quarantined(repair(spread_small_input(periodicals, "path")), ing.PERIODICALS, carry)
     )
 
 
+def typed_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
+    """Typed articles of the deliveries that fall in either archive layout."""
+    return ing.accepted(quarantined_rows(deliveries, carry))
+
+
 def apply_deliveries(
     deliveries: DataFrame,
     tables: list[tuple[MaintainedTable, Callable[[DataFrame], DataFrame]]],
     ledger_table: MaintainedTable,
+    quarantine: MaintainedTable | None = None,
 ) -> int:
     """Apply a batch of deliveries to one or more tables kept by file.
 
     ``tables`` pairs each table with a function from the batch's typed articles to its
-    new rows (which must carry ``source_file``). Returns the number of deliveries
-    applied.
+    new rows (which must carry ``source_file``). ``quarantine``, if given, is kept by
+    file too, with the batch's malformed records (key, error, markup). The batch is
+    parsed once and checkpointed, and every table is derived from that. Returns the
+    number of deliveries applied.
     """
     spark = deliveries.sparkSession
     ensure_checkpoint_dir(spark)
@@ -134,9 +143,12 @@ def apply_deliveries(
     applied = pending.count()
     if applied == 0:
         return 0
-    articles = typed_rows(pending)
+    parsed = quarantined_rows(pending).checkpoint()
+    articles = ing.accepted(parsed)
     for table, derive in tables:
         _replace_files(table, derive(articles), paths)
+    if quarantine is not None:
+        _replace_files(quarantine, ing.quarantined_records(parsed), paths)
     (
         pending.select("delivery_id", "path", "received_at")
         .withColumn("applied_at", F.current_timestamp())

@@ -173,14 +173,30 @@ def last_header_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- article tables
 
+def _stored_with_quarantine(quarantined: DataFrame, name: str) -> DataFrame:
+    """Publish one pass of ``ingest_quarantined`` as a new snapshot of table ``name``,
+    partitioned by status (articles and quarantined records), and read back the
+    articles; the quarantine is ``quarantined_records`` of the same snapshot."""
+    spark = quarantined.sparkSession
+    path = article_table_dir(spark, name)
+    write_snapshot(quarantined, path, (ing.STATUS,))
+    return ing.accepted(read_snapshot(spark, path))
+
+
 def ingest_proceedings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The proceedings archive as the typed article table, stored as a new snapshot."""
-    return _stored(ing.ingest(_archive(spark, data_dir, ing.PROCEEDINGS), ing.PROCEEDINGS), "proceedings_articles")
+    """The proceedings archive as the typed article table, stored as a new snapshot
+    together with its quarantined malformed records."""
+    kind = ing.PROCEEDINGS
+    return _stored_with_quarantine(ing.ingest_quarantined(_archive(spark, data_dir, kind), kind),
+                                   "proceedings_articles")
 
 
 def ingest_periodicals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periodicals archive as the typed article table, stored as a new snapshot."""
-    return _stored(ing.ingest(_archive(spark, data_dir, ing.PERIODICALS), ing.PERIODICALS), "periodical_articles")
+    """The periodicals archive as the typed article table, stored as a new snapshot
+    together with its quarantined malformed records."""
+    kind = ing.PERIODICALS
+    return _stored_with_quarantine(ing.ingest_quarantined(_archive(spark, data_dir, kind), kind),
+                                   "periodical_articles")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,8 +423,9 @@ def ingest_stream_deliveries(spark: SparkSession, data_dir: str, files_per_batch
     from litsearch.streaming.deliveries import start_ingest
 
     table = _new_article_table(spark, "stream")
+    quarantine = _new_article_table(spark, "stream-quarantine")
     q = start_ingest(spark, table_path(data_dir, "volume_files"), table, run_dir(spark, "stream-checkpoint"),
-                     files_per_batch=files_per_batch)
+                     files_per_batch=files_per_batch, quarantine=quarantine)
     q.awaitTermination()
     return read_maintained(spark, table, TYPED_COLUMNS)
 

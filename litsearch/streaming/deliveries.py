@@ -53,18 +53,20 @@ def start_ingest(
     matches: tuple[MaintainedTable, Callable[[DataFrame], DataFrame]] | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    quarantine: MaintainedTable | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once the input is done.
 
     ``matches`` optionally pairs a matches table with the function deriving its rows
-    from a batch's typed articles.
+    from a batch's typed articles; ``quarantine`` optionally keeps the malformed
+    records of the deliveries, by file like the articles.
     """
     targets: list[tuple[MaintainedTable, Callable[[DataFrame], DataFrame]]] = [(articles, lambda a: a)]
     if matches is not None:
         targets.append(matches)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(batch, targets, articles)
+        apply_deliveries(batch, targets, articles, quarantine)
 
     writer = delivery_stream(spark, source, files_per_batch).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint

@@ -254,3 +254,13 @@ def test_salvage_keeps_text_of_a_broken_field(spark):
     files = repair(files_of(spark, "/landing/proceedings/v1/v1.xml", broken))
     rows = ing.recover_broken(files, ing.PROCEEDINGS).collect()
     assert [(r.article_id, r.title) for r in rows] == [("102", "Menus")]
+
+
+def test_one_pass_quarantine_agrees_with_ingest_and_rejects(spark):
+    broken = PROCEEDINGS_XML.replace("<title>Menus</title>", "<title>Menus")
+    files = repair(files_of(spark, "/landing/proceedings/v1/v1.xml", broken))
+    both = ing.ingest_quarantined(files, ing.PROCEEDINGS)
+    assert sorted(map(tuple, ing.accepted(both).collect())) == sorted(map(tuple, ing.ingest(files, ing.PROCEEDINGS).collect()))
+    quarantined = ing.quarantined_records(both).collect()
+    assert [(r.article_pos, r.error) for r in quarantined] == [(r.article_pos, r.error) for r in ing.rejects(files).collect()]
+    assert quarantined[0].record.startswith("<article_rec>") and "Menus" in quarantined[0].record

@@ -80,3 +80,15 @@ def test_stream_survives_stop_and_restart(spark, small_dir, scratch):
     deliveries.where(~F.col("delivery_id").isin(half)).coalesce(1).write.mode("append").parquet(f"{landing}/part=1")
     start_ingest(spark, f"{landing}/part=1", table, checkpoint).awaitTermination()
     assert rows(read_maintained(spark, table, TYPED_COLUMNS)) == rows(ij.articles(spark, small_dir))
+
+
+def test_quarantine_table_holds_the_rejects(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.1"
+    deliveries = ij.volume_files(spark, folder)
+    table = MaintainedTable(f"{scratch}/articles", buckets=4)
+    quarantine = MaintainedTable(f"{scratch}/quarantine", buckets=4)
+    apply_deliveries(deliveries, [(table, lambda a: a)], table, quarantine)
+    kept = read_maintained(spark, quarantine, ["source_file", "article_pos", "error"]).collect()
+    expected = ij.ingest_rejects(spark, folder).collect()
+    assert len(expected) > 0
+    assert sorted(map(tuple, kept)) == sorted(map(tuple, expected))
