@@ -97,12 +97,17 @@ def limit_files(files: DataFrame, max_files: int = 0) -> DataFrame:
     """Only the first ``max_files`` files by path (code-point order); 0 keeps all.
 
     The paths are chosen on the path column alone (a top-N of narrow rows); the chosen
-    rows are then kept by a semi-join, so no file bytes are sorted.
+    rows are then kept by a semi-join, so no file bytes are sorted. At most
+    ``max_files`` paths are chosen, a known bound, so they are broadcast when it is
+    within the broadcast row bound.
     """
+    from litsearch.operators.joins import max_broadcast_rows
+
     if max_files <= 0:
         return files
     first = files.select("path").orderBy("path").limit(max_files)
-    return files.join(first, "path", "left_semi")
+    side = F.broadcast(first) if max_files <= max_broadcast_rows(files) else first
+    return files.join(side, "path", "left_semi")
 
 
 def read_archive(spark: SparkSession, root: str, nested: bool = False, max_files: int = 0) -> DataFrame:

@@ -92,3 +92,15 @@ def test_quarantine_table_holds_the_rejects(spark, data_root, scratch):
     expected = ij.ingest_rejects(spark, folder).collect()
     assert len(expected) > 0
     assert sorted(map(tuple, kept)) == sorted(map(tuple, expected))
+
+
+def test_limit_files_takes_the_first_paths(spark, small_dir):
+    from litsearch.sources import deliveries as dl
+
+    files = dl.nested_archive(ij.volume_files(spark, small_dir))
+    paths = sorted(r.path for r in files.select("path").collect())
+    for n in (0, 1, 2):
+        got = {r.source_file for r in ij.ingest_limit_files(spark, small_dir, n).select("source_file").collect()}
+        allowed = set(paths if n == 0 else paths[:n])
+        assert got <= allowed and (n == 0 or len(got) <= n)
+    assert dl.limit_files(files, 2).count() == 2
