@@ -104,3 +104,41 @@ def test_limit_files_takes_the_first_paths(spark, small_dir):
         allowed = set(paths if n == 0 else paths[:n])
         assert got <= allowed and (n == 0 or len(got) <= n)
     assert dl.limit_files(files, 2).count() == 2
+
+
+def test_standing_search_equals_search_of_the_final_table(spark, small_dir):
+    cols = ["source_file", "article_pos", "article_id", "score", "included_keywords"]
+    standing = ij.standing_search_stream(spark, small_dir).select(*cols)
+    direct = ij.search_typed_articles(spark, small_dir).select(*cols)
+    assert standing.count() > 0
+    assert rows_of(standing) == rows_of(direct)
+
+
+def test_standing_search_retracts_matches_of_a_replaced_file(spark, small_dir, scratch):
+    from litsearch.plans.ingest_jobs import search_typed
+
+    deliveries = ij.volume_files(spark, small_dir)
+    table = MaintainedTable(f"{scratch}/articles", buckets=4)
+    matches = MaintainedTable(f"{scratch}/matches", buckets=4)
+    found = ij.search_typed_articles(spark, small_dir).select("source_file", "article_id", "included_keywords")
+    hit = found.first()
+    terms = list(hit.included_keywords)
+    targets = [(matches, lambda a: search_typed(a, terms))]
+    apply_deliveries(deliveries, [(table, lambda a: a), *targets], table)
+    before = read_maintained(spark, matches, ["source_file"]).where(F.col("source_file") == hit.source_file).count()
+    assert before > 0
+    # A made-up redelivery of that file with every record removed.
+    original = deliveries.where(F.col("path") == hit.source_file).orderBy(F.desc("received_at")).first()
+    text = bytes(original.content).decode("utf-8", errors="ignore")
+    emptied = text[: text.index("<article_rec")] + text[text.rindex("</article_rec>") + len("</article_rec>"):]
+    later = spark.createDataFrame(
+        [(10 ** 12, original.path, original.modified_at, original.received_at.replace(year=original.received_at.year + 1),
+          len(emptied), bytearray(emptied.encode("utf-8")))],
+        deliveries.schema,
+    )
+    apply_deliveries(later, [(table, lambda a: a), *targets], table)
+    assert read_maintained(spark, matches, ["source_file"]).where(F.col("source_file") == hit.source_file).count() == 0
+
+
+def rows_of(df):
+    return collections.Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
