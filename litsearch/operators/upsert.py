@@ -1,33 +1,39 @@
 """Keep stored tables current as deliveries land: replace a file's rows by file.
 
-A maintained table is Parquet laid out by ``file_bucket``, a hash of ``source_file``
-into a fixed number of buckets, so every row of a file sits in one bucket folder. A
-batch of deliveries rewrites only the buckets its files fall in: the bucket's current
-rows minus those of the delivered files, plus the delivered files' new rows. Spark's
-dynamic partition overwrite replaces exactly those bucket folders and leaves the
-others untouched.
+A maintained table is Parquet split into ``buckets`` by a hash of ``source_file``, so all
+rows of a file sit in one bucket. A batch of deliveries rewrites only the buckets its
+files fall in: each bucket's current rows minus those of the delivered files, plus the
+delivered files' new rows. The rewritten buckets go to a new version folder, and a
+commit naming the current folder of every bucket is then published atomically (see
+``sinks.tables``). A reader follows the newest commit, so it sees the table before or
+after a batch, never half of one. Nothing is deleted: earlier versions stay for readers
+still using them, and removing them is the owner's retention choice.
 
 Beside the table, the ledger ``_applied`` records every delivery applied (delivery_id,
 path, received_at). A delivery is applied only if it is newer, by (received_at,
 delivery_id), than every delivery of its path already applied; so a rerun of a batch,
 a resumed run, or a restarted stream re-applying its last batch changes nothing.
 
-The ledger is appended after the table write. A failure between the two leaves the
+The ledger is appended after the table's commit. A failure between the two leaves the
 batch unrecorded; applying it again gives the same table, because replacement by file
 is idempotent.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from litsearch.config import ensure_checkpoint_dir
 from litsearch.operators import ingest as ing
 from litsearch.operators.joins import join_keys
+from litsearch.sinks.tables import commit_version, latest_commit, path_exists
 from litsearch.sources.splits import spread_small_input
 from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, in_flat_layout, in_nested_layout, latest_deliveries, repair,
@@ -54,38 +60,45 @@ class MaintainedTable:
         return f"{self.path.rstrip('/')}/data"
 
 
+class ConcurrentUpdate(RuntimeError):
+    """Another writer committed a new version of the table during this batch."""
+
+
 def file_bucket(source_file, buckets: int):
     return F.pmod(F.xxhash64(source_file), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str, committed: bool = True) -> bool:
-    """Whether ``path`` exists; with ``committed``, also its ``_SUCCESS`` marker.
-
-    A dynamic partition overwrite commits partition folders without a top-level
-    marker, so the bucketed data folder is checked for existence only.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def _state(spark: SparkSession, table: MaintainedTable) -> tuple[int, dict] | None:
+    """The newest committed version and its state: schema and bucket -> folder."""
+    found = latest_commit(spark, table.data)
+    if found is None:
+        return None
+    version, text = found
+    return version, json.loads(text)
 
 
 def read_ledger(spark: SparkSession, table: MaintainedTable) -> DataFrame | None:
-    if not _exists(spark, table.ledger):
+    if not path_exists(spark, f"{table.ledger}/_SUCCESS"):
         return None
     return spark.read.parquet(table.ledger)
 
 
-def read_maintained(spark: SparkSession, table: MaintainedTable, columns: list[str]) -> DataFrame | None:
-    """The table's rows (the listed columns), or None before the first write.
+def _read_buckets(spark: SparkSession, table: MaintainedTable, state: dict, buckets=None) -> DataFrame:
+    schema = T.StructType.fromJson(json.loads(state["schema"]))
+    folders = [f"{table.data}/{folder}" for b, folder in sorted(state["buckets"].items())
+               if buckets is None or int(b) in buckets]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
-    Rows with a NULL source_file are bucket placeholders (see ``_replace_files``).
-    """
-    if not _exists(spark, table.data, committed=False):
+
+def read_maintained(spark: SparkSession, table: MaintainedTable, columns: list[str]) -> DataFrame | None:
+    """The table's rows (the listed columns) as of its newest commit, or None before
+    the first one."""
+    found = _state(spark, table)
+    if found is None:
         return None
-    return spark.read.parquet(table.data).where(F.col("source_file").isNotNull()).select(*columns)
+    return _read_buckets(spark, table, found[1]).select(*columns)
 
 
 def pending_deliveries(deliveries: DataFrame, table: MaintainedTable) -> DataFrame:
@@ -158,33 +171,33 @@ def apply_deliveries(
 
 
 def _replace_files(table: MaintainedTable, new_rows: DataFrame, paths: DataFrame) -> None:
-    """Rewrite the buckets of ``paths``: current rows of other files, plus ``new_rows``."""
+    """Rewrite the buckets of ``paths``: current rows of other files, plus ``new_rows``,
+    into a new version folder, then commit the new bucket map."""
     spark = new_rows.sparkSession
     columns = new_rows.columns
     touched_paths = paths.withColumn(BUCKET, file_bucket(F.col("source_file"), table.buckets))
-    fresh = new_rows.withColumn(BUCKET, file_bucket(F.col("source_file"), table.buckets))
-    current = read_maintained(spark, table, columns + [BUCKET])
-    if current is not None:
-        # At most ``table.buckets`` bucket numbers: a proven bound, so always broadcast.
-        buckets = F.broadcast(touched_paths.select(BUCKET).distinct())
-        kept = join_keys(current.join(buckets, BUCKET, "left_semi"), touched_paths.select("source_file"),
-                         "source_file", "left_anti")
-        merged = kept.select(*columns, BUCKET).unionByName(fresh.select(*columns, BUCKET))
+    # At most ``table.buckets`` bucket numbers: a known bound, so they come to the driver.
+    touched = sorted(r[0] for r in touched_paths.select(BUCKET).distinct().collect())
+    fresh = new_rows.select(*columns, file_bucket(F.col("source_file"), table.buckets).alias(BUCKET))
+    found = _state(spark, table)
+    version, state = found if found is not None else (-1, {"buckets": {}})
+    if state["buckets"]:
+        current = _read_buckets(spark, table, state, set(touched)).select(*columns)
+        kept = join_keys(current, touched_paths.select("source_file"), "source_file", "left_anti")
+        merged = kept.select(*columns, file_bucket(F.col("source_file"), table.buckets).alias(BUCKET))
+        merged = merged.unionByName(fresh)
     else:
-        merged = fresh.select(*columns, BUCKET)
-    # Dynamic overwrite replaces only buckets present in its output; one placeholder row
-    # (NULL source_file) per touched bucket makes a bucket whose files all vanished
-    # get replaced too. Readers skip placeholders.
-    placeholders = touched_paths.select(BUCKET).distinct().select(
-        *[F.lit(None).cast(new_rows.schema[c].dataType).alias(c) for c in columns], BUCKET
-    )
-    merged = merged.unionByName(placeholders)
-    # The merged rows are read from the table being rewritten; the checkpoint ends that
-    # lineage so the overwrite does not read what it deletes.
-    merged = merged.checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table.data)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        merged = fresh
+    folder = f"v-{uuid.uuid4().hex}"
+    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{table.data}/{folder}")
+    buckets = dict(state["buckets"])
+    for b in touched:
+        written = f"{folder}/{BUCKET}={b}"
+        if path_exists(spark, f"{table.data}/{written}"):
+            buckets[str(b)] = written
+        else:
+            buckets.pop(str(b), None)
+    schema = new_rows.schema.json() if "schema" not in state else state["schema"]
+    text = json.dumps({"schema": schema, "buckets": buckets}, separators=(",", ":"))
+    if not commit_version(spark, table.data, version + 1, text):
+        raise ConcurrentUpdate(table.path)

@@ -106,3 +106,23 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The table's newest committed snapshot."""
     data = current_data_path(spark, table)
     return spark.read.option("basePath", data).parquet(data)
+
+
+def latest_commit(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """The newest commit of ``table``: (version, its one-line text), or None."""
+    versions = _versions(spark, table)
+    if not versions:
+        return None
+    version, path = versions[-1]
+    return version, _read_text(spark, path)
+
+
+def commit_version(spark: SparkSession, table: str, version: int, text: str) -> bool:
+    """Publish commit ``version`` holding one line of ``text``; False if that version
+    already exists (another writer committed first)."""
+    return _create_text(spark, f"{table.rstrip('/')}/{COMMITS}/{version:0{_WIDTH}d}", text)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
