@@ -24,7 +24,10 @@ from litsearch.functions import xml as X
 from litsearch.functions.rows import keep_rows
 from litsearch.functions.text import leading_int, strict_int, strip
 from litsearch.schema import TYPED_COLUMNS
-from litsearch.sources.deliveries import flat_archive, nested_archive, repair
+from litsearch.sources.deliveries import (
+    PERIODICALS_ROOT, PROCEEDINGS_ROOT, flat_archive, in_flat_layout, in_nested_layout, latest_deliveries,
+    nested_archive, repair,
+)
 from litsearch.sources.splits import spread_small_input
 
 PROCEEDINGS = "proceedings"
@@ -470,15 +473,31 @@ def quarantined_records(quarantined: DataFrame) -> DataFrame:
     return quarantined.where(F.col(STATUS) == REJECTED_STATUS).select("source_file", "article_pos", *QUARANTINE_COLUMNS)
 
 
+def both_archives(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Repaired (path, content) files of the proceedings and periodicals archives.
+
+    The latest delivery of each path is chosen once for both layouts, so the size
+    check of the superseded deliveries runs once.
+    """
+    path = F.col("path")
+    nested = in_nested_layout(path, PROCEEDINGS_ROOT)
+    flat = in_flat_layout(path, PERIODICALS_ROOT)
+    latest = latest_deliveries(deliveries.where(nested | flat)).select("path", "content")
+    return (
+        repair(spread_small_input(latest.where(nested), "path")),
+        repair(spread_small_input(latest.where(flat), "path")),
+    )
+
+
 def ingest_deliveries(deliveries: DataFrame, carry: bool = False) -> DataFrame:
     """Typed articles of both archives of a delivery table."""
-    return ingest(archive(deliveries, PROCEEDINGS), PROCEEDINGS, carry).unionByName(
-        ingest(archive(deliveries, PERIODICALS), PERIODICALS, carry)
-    )
+    proceedings, periodicals = both_archives(deliveries)
+    return ingest(proceedings, PROCEEDINGS, carry).unionByName(ingest(periodicals, PERIODICALS, carry))
 
 
 def rejects_of_deliveries(deliveries: DataFrame) -> DataFrame:
-    return rejects(archive(deliveries, PROCEEDINGS)).unionByName(rejects(archive(deliveries, PERIODICALS)))
+    proceedings, periodicals = both_archives(deliveries)
+    return rejects(proceedings).unionByName(rejects(periodicals))
 
 
 # ---------------------------------------------------------------- salvage of broken records
@@ -559,6 +578,5 @@ def recover_broken(files: DataFrame, kind: str) -> DataFrame:
 
 
 def recovered_of_deliveries(deliveries: DataFrame) -> DataFrame:
-    return recover_broken(archive(deliveries, PROCEEDINGS), PROCEEDINGS).unionByName(
-        recover_broken(archive(deliveries, PERIODICALS), PERIODICALS)
-    )
+    proceedings, periodicals = both_archives(deliveries)
+    return recover_broken(proceedings, PROCEEDINGS).unionByName(recover_broken(periodicals, PERIODICALS))

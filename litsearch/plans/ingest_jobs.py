@@ -118,8 +118,9 @@ FROM volume_files GROUP BY path"""
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article record of both archives, with an error for malformed ones."""
-    return ing.extract_records(_archive(spark, data_dir, ing.PROCEEDINGS)).unionByName(
-        ing.extract_records(_archive(spark, data_dir, ing.PERIODICALS))
+    proceedings, periodicals = ing.both_archives(volume_files(spark, data_dir))
+    return ing.extract_records(proceedings).unionByName(
+        ing.extract_records(periodicals)
     )
 
 
