@@ -8,7 +8,7 @@ per-field jobs are projections of the same typed article table, keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from litsearch.config import shared_dir
@@ -57,10 +57,29 @@ def _stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Dat
 
 # ---------------------------------------------------------------- deliveries and files
 
-def repair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivery of every path, decoded and repaired: (path, content text)."""
+REPAIR_METRICS = "repair_documents"
+
+
+def repair_documents(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Latest delivery of every path, decoded and repaired: (path, content text).
+
+    The number of files and of files the repair changed are counted in the same pass
+    and published as observed metrics (``files``, ``repaired_files``) when the result
+    is computed: in ``observation`` if given, else under the name ``repair_documents``.
+    """
     latest = dl.latest_deliveries(volume_files(spark, data_dir))
-    return latest.select("path", repaired_text(F.col("content")).alias("content"))
+    repaired = latest.select(
+        "path",
+        repaired_text(F.col("content")).alias("content"),
+        F.col("content").cast("string").alias("__raw"),
+    )
+    changed = F.coalesce(F.col("content") != F.col("__raw"), F.lit(False))
+    observed = repaired.observe(
+        observation if observation is not None else REPAIR_METRICS,
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.when(changed, 1).otherwise(0)).cast("bigint").alias("repaired_files"),
+    )
+    return observed.select("path", "content")
 
 
 def repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

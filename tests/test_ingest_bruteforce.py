@@ -183,3 +183,46 @@ def test_ingest_equals_brute_force(spark, folder):
     got = [r.asDict(recursive=True) for r in ij.articles(spark, folder).collect()]
     got = [r for r in got if r["source_file"] in parsed_files]
     assert sorted(map(canonical, got), key=repr) == sorted(map(canonical, expected), key=repr)
+
+
+def test_repair_equals_python_repair(spark, folder):
+    deliveries = [r.asDict() for r in ij.volume_files(spark, folder).collect()]
+    latest = {}
+    for d in deliveries:
+        key = (d["received_at"], d["delivery_id"])
+        if d["path"] not in latest or key > latest[d["path"]][0]:
+            latest[d["path"]] = (key, d)
+    expected = {p: repaired(bytes(d["content"])) for p, (_, d) in latest.items()}
+    got = {r.path: r.content for r in ij.repair_documents(spark, folder).collect()}
+    assert got == expected
+
+
+def test_repair_counts_are_observed(spark, folder):
+    from pyspark.sql import Observation
+
+    observation = Observation("repair-check")
+    ij.repair_documents(spark, folder, observation).collect()
+    counts = ij.repair_counts(spark, folder).first()
+    assert observation.get == {"files": counts.files, "repaired_files": counts.repaired_files}
+    assert counts.repaired_files > 0
+
+
+def test_merged_headers_equal_python_merge(spark, folder):
+    deliveries = [r.asDict() for r in ij.volume_files(spark, folder).collect()]
+    _, parsed_files = brute_force(deliveries)
+    latest = {}
+    for d in deliveries:
+        key = (d["received_at"], d["delivery_id"])
+        if d["path"] not in latest or key > latest[d["path"]][0]:
+            latest[d["path"]] = (key, d)
+    expected = {}
+    for path in parsed_files:
+        root = ET.fromstring(repaired(bytes(latest[path][1]["content"])))
+        tag, merge = ("proceeding_rec", proceedings_header) if NESTED.match(path) else ("journal_rec", journal_header)
+        count = len(list(root.iter(tag)))
+        if count >= 2:
+            h = merge(root)
+            expected[path] = (count, h["venue"], h["acronym"], h["publisher"], h["sponsor"])
+    got = {r.source_file: (r.header_count, r.venue, r.acronym, r.publisher, r.sponsor)
+           for r in ij.last_header_wins(spark, folder).collect() if r.source_file in parsed_files}
+    assert got == expected
