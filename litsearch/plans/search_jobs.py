@@ -384,6 +384,16 @@ def _export_rows(
     return rows.select(*FLAT_COLUMNS, "stored_order", *srch.text_annotations())
 
 
+def _write_report(rows: DataFrame, path: str) -> DataFrame:
+    """Number ``rows`` 0-based in stored order and write them as a CSV report at
+    ``path``; return the numbered rows (checkpointed, so they are computed once)."""
+    from litsearch.sinks.reports import number_rows, write_csv_report
+
+    numbered = number_rows(rows, ["stored_order"]).drop("stored_order")
+    write_csv_report(numbered, path)
+    return numbered
+
+
 def keyword_search_export(
     spark: SparkSession,
     data_dir: str,
@@ -391,12 +401,16 @@ def keyword_search_export(
     years: tuple[int | None, int | None] | None = YEARS,
     conferences: str | None = CONFERENCES,
     journals: str | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """The older tool's keyword search end to end: rows selected by matched id and
     annotated (the matches are saved before filtering), filtered by year and venue,
-    with text annotations. ``export_report`` writes these rows as a CSV report."""
+    with text annotations, and exported as a CSV report (at ``report_dir``, else a new
+    folder under the shared folder). Returns the exported rows as computed."""
+    from litsearch.config import run_dir
+
     rows = _export_rows(spark, data_dir, keywords, years, conferences, journals, save_matches=True)
-    return rows.drop("stored_order")
+    return _write_report(rows, report_dir or run_dir(spark, "reports")).drop("row_index")
 
 
 def export_report(
@@ -411,10 +425,9 @@ def export_report(
     """Write keyword_search_export's rows as CSV shards numbered in stored order, and
     return the rows read back from the files."""
     from litsearch.config import run_dir
-    from litsearch.sinks.reports import number_rows, read_csv_report, write_csv_report
+    from litsearch.sinks.reports import read_csv_report
 
     rows = _export_rows(spark, data_dir, keywords, years, conferences, journals, save_matches=False)
-    numbered = number_rows(rows, ["stored_order"]).drop("stored_order")
     path = report_dir or run_dir(spark, "reports")
-    write_csv_report(numbered, path)
+    numbered = _write_report(rows, path)
     return read_csv_report(spark, path, numbered.columns)

@@ -68,3 +68,11 @@ def test_scan_articles_checks_table_and_columns(spark, small_dir, scratch):
     assert os.path.exists(f"{small_dir}/legacy_articles.parquet")
     assert scan_articles(spark, f"{small_dir}/legacy_articles.parquet").columns == [
         "article_ids", "title", "full_text", "abstracts", "keywords"]
+
+
+def test_keyword_search_export_writes_its_report(spark, small_dir, scratch):
+    path = f"{scratch}/export"
+    rows = sj.keyword_search_export(spark, small_dir, report_dir=path)
+    back = read_csv_report(spark, path, ["row_index", *rows.columns])
+    assert back.count() == rows.count() > 0
+    assert rows.columns[-4:] == ["score", "included_keywords", "fields_with_key", "empty_fields"]
