@@ -67,6 +67,14 @@ def request_problems(requests: DataFrame, term_files: DataFrame) -> DataFrame:
     return flagged.select("request_id", problems.alias("problems"))
 
 
+def held_back(requests: DataFrame, term_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split requests into (valid, held back): a request with any problem from
+    ``request_problems`` is held back, with its problems listed."""
+    probs = request_problems(requests, term_files)
+    bad = probs.where(F.size("problems") > 0)
+    return requests.join(bad.select("request_id"), "request_id", "left_anti"), requests.join(bad, "request_id")
+
+
 def request_status(requests: DataFrame, term_files: DataFrame) -> DataFrame:
     """Per request: 'missing_list' if a named list is absent, else 'conflict' if both
     venue lists are set, else 'ok'; plus the request's settings."""
