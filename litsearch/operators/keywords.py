@@ -145,12 +145,6 @@ def _compact_sql(entries: list[str], element_type: str) -> Column:
     return F.expr(f"array_compact(array({', '.join(entries)}))")
 
 
-def _compact_array(entries: list[Column], element_type: str) -> Column:
-    if not entries:
-        return F.array().cast(f"array<{element_type}>")
-    return F.array_compact(F.array(*entries))
-
-
 def empty_fields(abstract: Column, full_text: Column, keywords: Column) -> Column:
     """'abstract' if under 5 code points, 'full text' if under 5, 'keywords' if under 2.
 

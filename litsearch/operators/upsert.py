@@ -130,11 +130,6 @@ def quarantined_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
     )
 
 
-def typed_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
-    """Typed articles of the deliveries that fall in either archive layout."""
-    return ing.accepted(quarantined_rows(deliveries, carry))
-
-
 def apply_deliveries(
     deliveries: DataFrame,
     tables: list[tuple[MaintainedTable, Callable[[DataFrame], DataFrame]]],
