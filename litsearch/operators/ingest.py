@@ -377,32 +377,60 @@ def article_fields(parsed: DataFrame) -> DataFrame:
 INHERITED = ["page_count", "page_start", "page_end", "full_text"]
 
 
-def carry_forward(articles: DataFrame) -> DataFrame:
+INHERITED_SUFFIX = "__inherited"
+
+
+def carry_forward(articles: DataFrame, suffix: str = "") -> DataFrame:
     """Each of the four inherited columns takes the value of the nearest earlier record
-    of the same file whose element was present, even if that value is NULL."""
+    of the same file whose element was present, even if that value is NULL.
+
+    With ``suffix``, the inherited values go to new columns ``<column><suffix>``, set
+    only where the record lacks the element, and the record's own values stay.
+    """
     w = Window.partitionBy("source_file").orderBy("article_pos").rowsBetween(Window.unboundedPreceding, 0)
     filled = {
         c: F.last(F.when(F.col("__has")[c], F.struct(F.col(c).alias("v"))), ignorenulls=True).over(w)["v"]
         for c in INHERITED
     }
-    return articles.withColumns(filled)
+    if not suffix:
+        return articles.withColumns(filled)
+    return articles.withColumns({c + suffix: F.when(~F.col("__has")[c], v) for c, v in filled.items()})
 
 
-def ingest(files: DataFrame, kind: str, carry: bool = False) -> DataFrame:
+def ingest(files: DataFrame, kind: str, carry: bool = False, both: bool = False) -> DataFrame:
     """Typed article table of repaired archive files ``(path, content)``.
 
     One row per well-formed article record, keyed by (source_file, article_pos), with
     the file's merged header. ``carry`` fills pages and full text from earlier records
-    of the file, as older output did.
+    of the file, as older output did. ``both`` keeps the record's own values and adds
+    what carry-forward would put in their place, so one parse serves both readings
+    (see ``choose_inherited``).
     """
     headed = with_header(files.select("path", "content"), kind)
     recs = records(headed, keep=("__header",))
     articles = article_fields(parsed_records(checked_records(recs)))
     if carry:
         articles = carry_forward(articles)
+    elif both:
+        articles = carry_forward(articles, INHERITED_SUFFIX)
+        extra = tuple(F.col("__has")[c].alias(f"{c}__present") for c in INHERITED) + tuple(
+            F.col(c + INHERITED_SUFFIX) for c in INHERITED)
+        return _typed_columns(articles, extra=extra)
     return _typed_columns(articles).select(*TYPED_COLUMNS)
 
 
+def choose_inherited(both: DataFrame, carry: bool) -> DataFrame:
+    """The typed table from ``ingest(..., both=True)`` output: the records' own values,
+    or with ``carry`` the inherited ones where a record lacks the element."""
+    if not carry:
+        return both.select(*TYPED_COLUMNS)
+    return both.select(*[
+        F.when(F.col(f"{c}__present"), F.col(c)).otherwise(F.col(c + INHERITED_SUFFIX)).alias(c)
+        if c in INHERITED else F.col(c)
+        for c in TYPED_COLUMNS
+    ])
+
+
 def _typed_columns(articles: DataFrame, keys: tuple[str, ...] = ("source_file", "article_pos"),
                    extra: tuple[Column, ...] = ()) -> DataFrame:
     """Article fields with the header columns spread out, in table order, then ``extra``."""

@@ -233,8 +233,8 @@ def run_requests(
 
     ``source_table(source, carry_forward, reused)`` gives the flat table a request
     searches, with a ``stored_order`` column for id-based selection; ``reused`` says
-    that several plans will read it, so a costly source (an ingest) should be
-    materialised once rather than recomputed by each.
+    that several plans will read the source (with either carry-forward reading), so a
+    costly source (an ingest) should be materialised once rather than recomputed.
     """
     status = request_status(requests, term_files)
     runnable = load_requests(status, term_files)
@@ -247,13 +247,21 @@ def run_requests(
     groups: dict[tuple[str, bool], list[Request]] = {}
     for r in runnable:
         groups.setdefault((r.source, r.carry_forward), []).append(r)
-    for (source, carry), reqs in sorted(groups.items()):
+
+    def split(reqs: list[Request]) -> tuple[list[Request], list[Request]]:
         # Without keywords, selecting by id changes nothing: such requests are plain.
         by_id = [r for r in reqs if r.by_id and r.keywords is not None]
-        plain = [r for r in reqs if r not in by_id]
-        # The plain requests share one scan; the id-based ones read the table twice.
-        readers = (1 if plain else 0) + (2 if by_id else 0)
-        table = source_table(source, carry, readers > 1)
+        return [r for r in reqs if r not in by_id], by_id
+
+    # How many plans read each source, over both carry-forward readings: the plain
+    # requests of a group share one scan; its id-based ones read the table twice.
+    readers: dict[str, int] = {}
+    for (source, _), reqs in groups.items():
+        plain, by_id = split(reqs)
+        readers[source] = readers.get(source, 0) + (1 if plain else 0) + (2 if by_id else 0)
+    for (source, carry), reqs in sorted(groups.items()):
+        plain, by_id = split(reqs)
+        table = source_table(source, carry, readers[source] > 1)
         if plain:
             parts.append(_plain_results(table.drop("stored_order"), plain))
         if by_id:

@@ -46,28 +46,42 @@ SELECT r.request_id, list_filter([
 FROM search_requests r LEFT JOIN missing m ON m.request_id = r.request_id"""
 
 
-def source_table(spark: SparkSession, data_dir: str, source: str, carry: bool, reused: bool = False) -> DataFrame:
-    """The flat table a request searches, with ``stored_order`` for id-based selection.
-
-    'legacy' is the stored flat table; any other source is a landing folder, ingested
-    as proceedings (nested layout) when it is the proceedings root, else as a flat
-    folder of journal issues, and rendered flat.
-    """
-    if source == LEGACY_SOURCE:
-        return legacy(spark, data_dir, ordered=True)
+def _ingested_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """A landing folder ingested once with both carry-forward readings
+    (``ingest.ingest(..., both=True)``): as proceedings (nested layout) when it is the
+    proceedings root, else as a flat folder of journal issues."""
     deliveries = read_volume_files(spark, table_path(data_dir, "volume_files"))
     if source.rstrip("/") == PROCEEDINGS_ROOT:
         kind, files = ing.PROCEEDINGS, nested_archive(deliveries, source)
     else:
         kind, files = ing.PERIODICALS, flat_archive(deliveries, source)
-    typed = ing.ingest(repair(spread_small_input(files, "path")), kind, carry=carry)
-    ordered = typed.withColumn("stored_order", F.struct("source_file", "article_pos"))
-    rendered = flat.to_flat(ordered, keep=("stored_order",))
-    if not reused:
-        return rendered
-    # Several plans read this ingest: write it once to the checkpoint folder.
-    ensure_checkpoint_dir(spark)
-    return rendered.checkpoint()
+    return ing.ingest(repair(spread_small_input(files, "path")), kind, both=True)
+
+
+def source_tables(spark: SparkSession, data_dir: str):
+    """A function ``(source, carry, reused) -> flat table`` for requests, with
+    ``stored_order`` for id-based selection.
+
+    'legacy' is the stored flat table. A landing folder is ingested once for both
+    carry-forward readings; when several plans read it, that ingest is written once to
+    the checkpoint folder and every reading is derived from the copy.
+    """
+    ingested: dict[str, DataFrame] = {}
+
+    def table(source: str, carry: bool, reused: bool = False) -> DataFrame:
+        if source == LEGACY_SOURCE:
+            return legacy(spark, data_dir, ordered=True)
+        if source not in ingested:
+            both = _ingested_source(spark, data_dir, source)
+            if reused:
+                ensure_checkpoint_dir(spark)
+                both = both.checkpoint()
+            ingested[source] = both
+        typed = ing.choose_inherited(ingested[source], carry)
+        ordered = typed.withColumn("stored_order", F.struct("source_file", "article_pos"))
+        return flat.to_flat(ordered, keep=("stored_order",))
+
+    return table
 
 
 def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +89,5 @@ def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.run_requests(
         search_requests(spark, data_dir),
         term_files(spark, data_dir),
-        lambda source, carry, reused: source_table(spark, data_dir, source, carry, reused),
+        source_tables(spark, data_dir),
     )
