@@ -264,3 +264,11 @@ def test_one_pass_quarantine_agrees_with_ingest_and_rejects(spark):
     quarantined = ing.quarantined_records(both).collect()
     assert [(r.article_pos, r.error) for r in quarantined] == [(r.article_pos, r.error) for r in ing.rejects(files).collect()]
     assert quarantined[0].record.startswith("<article_rec>") and "Menus" in quarantined[0].record
+
+
+def test_one_ingest_serves_both_carry_forward_readings(spark):
+    files = repair(files_of(spark, "/landing/proceedings/v1/v1.xml", PROCEEDINGS_XML))
+    both = ing.ingest(files, ing.PROCEEDINGS, both=True)
+    for carry in (False, True):
+        got = sorted(map(tuple, ing.choose_inherited(both, carry).collect()))
+        assert got == sorted(map(tuple, ing.ingest(files, ing.PROCEEDINGS, carry=carry).collect()))
