@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsearch.functions.text import leading_int
-from litsearch.operators.joins import join_keys, materialise, within_bound
+from litsearch.operators.joins import join_keys, materialise
 from litsearch.operators.keywords import TermHits, flat_empty_fields, flat_fields
 from litsearch.operators.venues import conference_match, journal_match, year_in_range
 from litsearch.schema import ANNOTATION_COLUMNS, PROVENANCE
@@ -126,18 +126,13 @@ def annotate_by_id(df: DataFrame, terms: Sequence[str], order_col: str, id_col:
     """Rows of ``select_by_ids``, each with the annotations of the last matching row
     bearing its id (by ``order_col``), including rows that do not match themselves.
 
-    The per-id annotations are computed once (checkpointed). When their ids are within
-    the broadcast bound the table is filtered in place first, so only selected rows
-    are joined with the annotations; beyond it the table is joined on the id, and
-    adaptive execution splits ids held by very many rows.
+    The per-id annotations are computed once (checkpointed). While their bytes are within
+    the broadcast bound they are sent to the table, so no article text moves; beyond it both
+    sides are shuffled on the id, and adaptive execution splits ids held by very many rows.
     """
     last = materialise(last_match_annotations(df, terms, order_col, id_col))
-    selected = df
-    if within_bound(last):
-        # Filter in place with the broadcast ids; only selected rows meet ``last``.
-        selected = df.join(F.broadcast(last.select(id_col)), id_col, "left_semi")
     out_cols = [c for c in df.columns if keep_order or c != order_col]
-    return selected.join(last, id_col, "inner").select(
+    return join_keys(df, last, id_col, "inner").select(
         *out_cols, *[F.col("annotation")[c].alias(c) for c in ANNOTATION_COLUMNS]
     )
 

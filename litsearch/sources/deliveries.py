@@ -44,7 +44,7 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     Only the narrow key columns are grouped: a path delivered more than once yields
     its superseded delivery ids, and those are removed from the deliveries with an
     anti-join on delivery_id. Redeliveries are few, so the superseded ids are
-    broadcast when within the row bound (``operators.joins``) and file bytes never
+    broadcast when within the byte bound (``operators.joins``) and file bytes never
     move; beyond it both sides are shuffled.
     """
     from litsearch.operators.joins import join_keys
@@ -97,17 +97,15 @@ def limit_files(files: DataFrame, max_files: int = 0) -> DataFrame:
     """Only the first ``max_files`` files by path (code-point order); 0 keeps all.
 
     The paths are chosen on the path column alone (a top-N of narrow rows); the chosen
-    rows are then kept by a semi-join, so no file bytes are sorted. At most
-    ``max_files`` paths are chosen, a known bound, so they are broadcast when it is
-    within the broadcast row bound.
+    rows are then kept by a semi-join, so no file bytes are sorted; the paths are
+    broadcast while they are within the byte bound.
     """
-    from litsearch.operators.joins import max_broadcast_rows
+    from litsearch.operators.joins import join_keys
 
     if max_files <= 0:
         return files
     first = files.select("path").orderBy("path").limit(max_files)
-    side = F.broadcast(first) if max_files <= max_broadcast_rows(files) else first
-    return files.join(side, "path", "left_semi")
+    return join_keys(files, first, "path", "left_semi")
 
 
 def read_archive(spark: SparkSession, root: str, nested: bool = False, max_files: int = 0) -> DataFrame:

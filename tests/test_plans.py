@@ -68,19 +68,19 @@ def test_small_input_is_spread_and_large_input_is_not(spark, small_dir):
 
 
 def test_key_set_is_broadcast_only_within_the_bound(spark, small_dir):
-    from litsearch.operators.joins import MAX_BROADCAST_ROWS_CONF, join_keys
+    from litsearch.operators.joins import MAX_BROADCAST_BYTES_CONF, join_keys
 
     big = spark.read.parquet(f"{small_dir}/legacy_articles.parquet")
     keys = big.select("article_ids").where("length(title) > 20").distinct()
     assert keys.count() > 0
     assert "BroadcastHashJoin" in plan_text(join_keys(big, keys, "article_ids", "left_semi"))
-    spark.conf.set(MAX_BROADCAST_ROWS_CONF, "0")
+    spark.conf.set(MAX_BROADCAST_BYTES_CONF, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(join_keys(big, keys, "article_ids", "left_semi"))
         assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
     finally:
-        spark.conf.unset(MAX_BROADCAST_ROWS_CONF)
+        spark.conf.unset(MAX_BROADCAST_BYTES_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
