@@ -125,3 +125,12 @@ def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
         own = block.hashes[block.words[row] : block.words[row + 1]]
         out[edges[row]] = mix(windows(own, len(own)), len(own))[0]
     return out, edges
+
+
+def seen_before(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which hashes equal an earlier one of the same row."""
+    keys = mix(hashes) + rows.astype(np.uint64) * np.uint64(_BASE)
+    order = np.argsort(keys, kind="stable")
+    later = np.zeros(len(keys), bool)
+    later[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+    return later

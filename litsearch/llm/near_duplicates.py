@@ -36,8 +36,8 @@ SIGNATURES = "doc_id long, n_shingles long, node long, left array<long>, right a
 
 def _set_digest(distinct: np.ndarray) -> int:
     """One signed 64-bit number for a set of shingle hashes."""
-    total = hashing.mix(np.array([np.add.reduce(hashing.mix(distinct, 7)), len(distinct)], np.uint64), 9)
-    return int((total[0] + total[1] * np.uint64(3)).view(np.int64))
+    total = np.add.reduce(hashing.mix(distinct, 7), keepdims=True)
+    return int(hashing.mix(total, len(distinct)).view(np.int64)[0])
 
 
 def _collections(values: np.ndarray, edges: np.ndarray, first: int, count: int, rows: int) -> np.ndarray:
