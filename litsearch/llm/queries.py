@@ -84,7 +84,7 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often a weighted mix uses each document and when, in the order of first use."""
     placed = training_positions(_documents(spark, folder))
     return placed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy(
-        F.asc_nulls_last(F.get("positions", F.lit(0))))
+        F.asc_nulls_last(F.get("positions", F.lit(0))), "doc_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
