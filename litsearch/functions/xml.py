@@ -23,7 +23,7 @@ _SEP_LITERAL = '"' + SEP + '"'
 
 # Entities XML defines without a DTD, and numeric character references.
 _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
-_CDATA_START = r"<!\[CDATA\["
+_CDATA_SECTION = r"(?s)<!\[CDATA\[.*?\]\]>"
 # Characters XML 1.0 does not allow anywhere in a document (TAB, LF and CR are allowed).
 _FORBIDDEN_CONTROLS = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
 
@@ -92,24 +92,12 @@ def present_text(values: Column, index: int) -> Column:
 def escape_bare_ampersands(text: Column) -> Column:
     """Turn every '&' outside CDATA that starts no XML entity into '&amp;'.
 
-    The text is split at CDATA starts; each later piece is CDATA up to its first ']]>'
-    (left alone) followed by ordinary text (escaped). A CDATA start without an end is
-    not a CDATA section, so its piece is escaped whole.
+    A CDATA section reaches from a start to the first ']]>' after it, whatever stands between,
+    further starts included. A start without an end is ordinary text.
     """
-    def esc(c: Column) -> Column:
-        return F.regexp_replace(c, _BARE_AMPERSAND, "&amp;")
-
-    parts = F.split(text, _CDATA_START, -1)
-
-    def piece(p: Column) -> Column:
-        end = F.locate("]]>", p)
-        return F.when(
-            end > 0,
-            F.concat(F.substring_index(p, "]]>", 1), F.lit("]]>"), esc(p.substr(end + 3, F.length(p)))),
-        ).otherwise(esc(p))
-
-    tail = F.transform(F.slice(parts, 2, F.size(parts) - 1), piece)
-    return F.array_join(F.concat(F.array(esc(F.element_at(parts, 1))), tail), "<![CDATA[")
+    between = F.transform(F.split(text, _CDATA_SECTION, -1), lambda t: F.regexp_replace(t, _BARE_AMPERSAND, "&amp;"))
+    sections = F.regexp_extract_all(text, F.lit(_CDATA_SECTION), F.lit(0))
+    return F.array_join(F.zip_with(between, sections, lambda t, s: F.concat(t, F.coalesce(s, F.lit("")))), "")
 
 
 def repaired_text(content: Column) -> Column:

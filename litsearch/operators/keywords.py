@@ -4,14 +4,15 @@ A term hits a field when the lower-cased term is a substring of the lower-cased
 (full Unicode case mapping, no tokenising or normalising), so 'Conception' hits
 'misconception' and the empty term hits everything. NULL fields count as ''.
 
-The term list travels in the plan as literals. Each field is lower-cased once and each
+The term list travels in the plan as one constant. Each field is lower-cased once and each
 (term, field) test is one JVM ``contains``; the score, the matched terms and the
-provenance are all derived from that one hit matrix, and no article leaves Spark.
+provenance are all derived from that one list of hits, and no article leaves Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,87 +38,66 @@ def typed_fields(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def sql_string(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class TermHits:
-    """The hit matrix of one term list over one DataFrame.
+    """The terms of one list that hit each row of one DataFrame.
 
-    ``frame`` is the input plus ``__hits``, an array of booleans with one entry per
-    (term, field), computed once per row. Annotation columns index into it, so each
-    substring test runs once however many annotations use it. Expressions are built as
-    SQL text, one parse each, because lists can be long.
+    ``frame`` is the input plus ``__hits``: an array with an entry for each term that hits a
+    field, in list order, holding its place in the list, the term, and a flag for each field. It
+    is computed once per row, and the annotations read it. The list is a single constant of the
+    plan, so the plan does not grow with the number of terms.
     """
 
     def __init__(self, df: DataFrame, terms: Sequence[str], fields: Mapping[str, Column]):
         self.terms = list(terms)
         self.labels = [label for label in FIELD_LABELS if label in fields]
         self.columns = df.columns
-        self._lits = [sql_string(t) for t in self.terms]
         lowered = df.select(
             *df.columns,
             *[F.lower(F.coalesce(fields[label], F.lit(""))).alias(_LOWER.format(label)) for label in self.labels],
         )
-        tests = [f"contains({_LOWER.format(label)}, lower({lit}))" for lit in self._lits for label in self.labels]
-        matrix = f"array({', '.join(tests)})" if tests else "CAST(array() AS array<boolean>)"
-        # Lower-cased text is referenced by every test, so Catalyst keeps it in its own
-        # projection and lower-cases each field once per row.
-        self.frame = lowered.select(*df.columns, F.expr(matrix).alias(_HITS))
-
-    def _hit(self, i: int, label: str) -> str:
-        return f"{_HITS}[{i * len(self.labels) + self.labels.index(label)}]"
-
-    def _term_hit(self, i: int) -> str:
-        return "(" + " OR ".join(self._hit(i, label) for label in self.labels) + ")"
-
-    def _field_hit(self, label: str) -> str:
-        if not self.terms:
-            return "false"
-        return "(" + " OR ".join(self._hit(i, label) for i in range(len(self.terms))) + ")"
+        listed = F.lit(json.dumps(self.terms, ensure_ascii=False))
+        both = F.arrays_zip(
+            F.from_json(listed, "array<string>").alias("term"), F.from_json(F.lower(listed), "array<string>").alias("lower"))
 
-    def hit(self, i: int, label: str) -> Column:
-        return F.expr(self._hit(i, label))
+        def test(entry: Column, place: Column) -> Column:
+            found = [F.contains(F.col(_LOWER.format(label)), entry["lower"]).alias(label) for label in self.labels]
+            return F.struct(place.cast("int").alias("term_pos"), entry["term"].alias("term"), *found)
 
-    def term_hit(self, i: int) -> Column:
-        """Term ``i`` hits at least one field."""
-        return F.expr(self._term_hit(i))
+        hits = F.filter(F.transform(both, test), lambda h: _any([h[label] for label in self.labels]))
+        self.frame = lowered.select(*df.columns, hits.alias(_HITS))
 
-    def field_hit(self, label: str) -> Column:
-        """At least one term hits field ``label``."""
-        return F.expr(self._field_hit(label))
+    def field_hit(self, label: str, places: Sequence[int] | None = None) -> Column:
+        """At least one term, or one of those at ``places`` in the list, hits field ``label``."""
+        if places is None:
+            return F.exists(_HITS, lambda h: h[label])
+        wanted = F.from_json(F.lit(json.dumps(list(places))), "array<int>")
+        return F.exists(_HITS, lambda h: h[label] & F.array_contains(wanted, h["term_pos"]))
 
     def any_hit(self) -> Column:
-        return F.array_contains(F.col(_HITS), True)
+        return F.size(_HITS) > 0
 
-    def score(self) -> Column:
+    def score(self, places: Sequence[int] | None = None) -> Column:
         """title 2, full text 1.5, abstract 1, keywords 0.5; each field counts once."""
-        parts = [f"CASE WHEN {self._field_hit(label)} THEN {FIELD_WEIGHTS[label]}D ELSE 0D END" for label in self.labels]
-        return F.expr(" + ".join(parts) if parts else "0D")
+        parts = [F.when(self.field_hit(label, places), FIELD_WEIGHTS[label]).otherwise(0.0) for label in self.labels]
+        return sum(parts, F.lit(0.0))
 
     def matched_terms(self) -> Column:
         """Terms hitting any field, as listed, in list order; repeats kept."""
-        entries = [f"CASE WHEN {self._term_hit(i)} THEN {lit} END" for i, lit in enumerate(self._lits)]
-        return _compact_sql(entries, "string")
+        return F.transform(_HITS, lambda h: h["term"])
+
+    def _per_field(self, entry: Callable[[Column, str], Column]) -> Column:
+        """One entry per hit, ordered by term, then field."""
+        return F.flatten(F.transform(_HITS, lambda h: F.array_compact(
+            F.array(*[F.when(h[label], entry(h, label)) for label in self.labels]))))
 
     def provenance(self) -> Column:
         """One (term, field) entry per hit, ordered by term, then field."""
-        entries = [
-            f"CASE WHEN {self._hit(i, label)} THEN named_struct('term', {lit}, 'field', '{label}') END"
-            for i, lit in enumerate(self._lits)
-            for label in self.labels
-        ]
-        return _compact_sql(entries, "struct<term:string,field:string>")
+        return self._per_field(lambda h, label: F.struct(h["term"].alias("term"), F.lit(label).alias("field")))
 
     def hit_rows(self) -> Column:
         """(term_pos, term, field) per hit, for exploding into the long form."""
-        entries = [
-            f"CASE WHEN {self._hit(i, label)} THEN named_struct('term_pos', {i}, 'term', {lit}, 'field', '{label}') END"
-            for i, lit in enumerate(self._lits)
-            for label in self.labels
-        ]
-        return _compact_sql(entries, "struct<term_pos:int,term:string,field:string>")
+        return self._per_field(lambda h, label: F.struct(
+            h["term_pos"].alias("term_pos"), h["term"].alias("term"), F.lit(label).alias("field")))
 
     def matches(self) -> DataFrame:
         """Input rows hit by any term, with ``__hits`` still attached.
@@ -139,12 +119,6 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
-def _compact_sql(entries: list[str], element_type: str) -> Column:
-    if not entries:
-        return F.expr(f"CAST(array() AS array<{element_type}>)")
-    return F.expr(f"array_compact(array({', '.join(entries)}))")
-
-
 def empty_fields(abstract: Column, full_text: Column, keywords: Column) -> Column:
     """'abstract' if under 5 code points, 'full text' if under 5, 'keywords' if under 2.
 
@@ -195,27 +169,16 @@ def term_hits(df: DataFrame, terms: Sequence[str], keep: Sequence[str] = ("artic
 def term_hit_summary(df: DataFrame, terms: Sequence[str], fields: Mapping[str, Column] | None = None) -> DataFrame:
     """Per list entry: rows hit in any field and in each field, zeros included.
 
-    One global aggregation with partial sums per task, then one row per term; no
-    shuffle of article rows.
+    Each hit term of a row becomes a narrow row of flags, which are summed per term: within
+    each task first, so article text is not shuffled.
     """
     hits = TermHits(df, terms, fields if fields is not None else flat_fields(df))
-
-    def count(c: Column) -> Column:
-        return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
-
-    aggs = []
-    for i in range(len(hits.terms)):
-        aggs.append(count(hits.term_hit(i)).alias(f"r{i}"))
-        for label in hits.labels:
-            aggs.append(count(hits.hit(i, label)).alias(f"r{i}_{label}"))
-    totals = hits.frame.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(i).alias("term_pos"),
-            F.lit(t).alias("term"),
-            F.coalesce(F.col(f"r{i}"), F.lit(0)).alias("rows_hit"),
-            *[F.coalesce(F.col(f"r{i}_{label}"), F.lit(0)).alias(f"{label}_rows") for label in FIELD_LABELS],
-        )
-        for i, t in enumerate(hits.terms)
-    ]
-    return totals.select(F.inline(F.array(*rows)))
+    found = hits.frame.select(F.inline(_HITS)).groupBy("term_pos").agg(
+        F.count("*").alias("rows_hit"),
+        *[F.count_if(F.col(label)).alias(f"{label}_rows") for label in hits.labels])
+    listed = F.from_json(F.lit(json.dumps(hits.terms, ensure_ascii=False)), "array<string>")
+    every = df.sparkSession.range(1).select(F.posexplode(listed).alias("term_pos", "term"))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+    return every.join(found, "term_pos", "left").select(
+        "term_pos", "term", count("rows_hit"),
+        *[count(f"{label}_rows") if label in hits.labels else F.lit(0).cast("bigint").alias(f"{label}_rows") for label in FIELD_LABELS])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from litsearch.operators import search as srch
 from litsearch.operators.joins import join_keys, materialise
 from litsearch.operators.keywords import TermHits, flat_fields
-from litsearch.schema import FIELD_LABELS, FIELD_WEIGHTS
+from litsearch.schema import FIELD_LABELS
 from litsearch.sources.terms import read_terms
 
 LIST_COLUMNS = ["keyword_list", "conference_list", "journal_list"]
@@ -99,15 +99,13 @@ class Request:
     carry_forward: bool
 
 
-def load_requests(status: DataFrame, term_files: DataFrame, max_requests: int = 100_000) -> list[Request]:
+def load_requests(status: DataFrame, term_files: DataFrame) -> list[Request]:
     """The runnable requests with their lists resolved to terms.
 
     Requests and term lists are small control data (tens of rows); they are brought to
-    the Spark driver to build one plan per source. ``max_requests`` guards that.
+    the Spark driver to build one plan per source.
     """
-    ok = status.where(F.col("status") == OK).orderBy("request_id").limit(max_requests + 1).collect()
-    if len(ok) > max_requests:
-        raise ValueError(f"more than {max_requests} runnable requests; run them in parts")
+    ok = status.where(F.col("status") == OK).orderBy("request_id").collect()
     paths = {r[c] for r in ok for c in LIST_COLUMNS if r[c] is not None}
     lists: dict[str, list[str]] = {p: [] for p in paths}
     if paths:
@@ -142,13 +140,8 @@ def _vocabulary(reqs: Sequence[Request]) -> tuple[list[str], dict[str, int]]:
 
 def _match_and_score(hits: TermHits, index: dict[str, int], r: Request) -> tuple[Column, Column]:
     """Whether request ``r``'s terms hit a row, and the row's score for them."""
-    ids = sorted({index[t] for t in r.keywords or ()})
-    field_hit = {label: _or([hits.hit(i, label) for i in ids]) for label in FIELD_LABELS}
-    score = sum(
-        (F.when(field_hit[label], F.lit(FIELD_WEIGHTS[label])).otherwise(F.lit(0.0)) for label in FIELD_LABELS),
-        F.lit(0.0),
-    )
-    return _or(list(field_hit.values())), score
+    places = sorted({index[t] for t in r.keywords or ()})
+    return _or([hits.field_hit(label, places) for label in FIELD_LABELS]), hits.score(places)
 
 
 def _result_rows(totals: DataFrame, reqs: Sequence[Request]) -> DataFrame:

@@ -25,7 +25,7 @@ MAX_CELL_CHARS = 32_767
 FORMULA_STARTS = ("=", "+", "-", "@")
 
 CSV_OPTIONS = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"', "nullValue": "",
-               "emptyValue": '""', "encoding": "UTF-8"}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 
 def safe_cell(col: Column) -> Column:
@@ -70,6 +70,9 @@ def write_csv_report(df: DataFrame, path: str, index_col: str = "row_index") ->
 
 
 def read_csv_report(spark, path: str, columns: Sequence[str], index_col: str = "row_index") -> DataFrame:
-    """Read a report back: the index as bigint and every other column as text."""
+    """Read a report back: the index as bigint and every other column as text.
+
+    A file of quoted cells cannot tell a missing value from an empty one; both read as ''.
+    """
     schema = ", ".join([f"`{index_col}` bigint"] + [f"`{c}` string" for c in columns if c != index_col])
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path).fillna("")

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from litsearch.functions.text import strip
 
-# A term list becomes literals in the query plan; this bounds what is brought to the
-# Spark driver for that. Real lists hold tens of terms.
-MAX_TERMS = 10_000
-
-
 class MissingTermList(LookupError):
     """A named term list does not exist."""
 
@@ -30,21 +25,17 @@ def read_terms(term_files: DataFrame) -> DataFrame:
     )
 
 
-def term_list(term_files: DataFrame, path: str, max_terms: int = MAX_TERMS) -> list[str]:
+def term_list(term_files: DataFrame, path: str) -> list[str]:
     """The terms of list ``path`` in list order, for use as literals in a search plan.
 
-    Raises ``MissingTermList`` when no list has that path, and ``ValueError`` when the
-    list is longer than ``max_terms``.
+    Raises ``MissingTermList`` when no list has that path.
     """
     rows = (
         read_terms(term_files.where(F.col("path") == path))
         .orderBy("term_pos")
         .select("term")
-        .limit(max_terms + 1)
         .collect()
     )
     if not rows:
         raise MissingTermList(path)
-    if len(rows) > max_terms:
-        raise ValueError(f"term list {path} holds more than {max_terms} terms")
     return [r.term for r in rows]
