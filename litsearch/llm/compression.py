@@ -138,18 +138,23 @@ def calibrate(features: np.ndarray, labels: np.ndarray, share: float = 0.5, roun
     return weights
 
 
-def train(labelled: DataFrame, sample: int = 1500, longest: int = 20_000) -> tuple[tuple[bytes, bytes], np.ndarray]:
-    """Dictionaries and calibration from ``labelled`` (text, toxic as 0 or 1).
+def train(docs: DataFrame, labels: DataFrame, sample: int = 1500, longest: int = 20_000) -> tuple[tuple[bytes, bytes], np.ndarray]:
+    """Dictionaries and calibration from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic as 0 or 1).
 
-    Uses at most 2 * ``sample`` texts of each class that are not near copies, those with the smallest hashes, of
-    up to ``longest`` characters: half for the dictionaries, half for the calibration.
+    Takes the texts of at most 3 * ``sample`` labels of each class, those whose ids have the
+    smallest hashes, and of these at most 2 * ``sample`` that are not near copies or longer than
+    ``longest`` characters: half for the dictionaries, half for the calibration. The chosen ids are
+    few by that bound, so they are sent to the texts and no text is shuffled.
     """
-    texts: list[list[str]] = []
-    total = labelled.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    for value in (1, 0):
-        own = labelled.where((F.col("toxic") == value) & (F.length("text") <= longest)).select("text")
-        chosen = own.select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(4 * sample).collect()
-        texts.append(_unlike([r.text for r in chosen])[:2 * sample])
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    total = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    order = F.xxhash64("doc_id").alias("order")
+    chosen = [known.where(F.col("toxic") == value).select("doc_id", "toxic", order).orderBy("order", "doc_id").limit(3 * sample)
+              for value in (1, 0)]
+    rows = docs.select("doc_id", "text").where(F.length("text") <= longest).join(
+        F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "order", "text").collect()
+    rows.sort(key=lambda r: (r.order, r.text))
+    texts = [_unlike([r.text for r in rows if r.toxic == value])[:2 * sample] for value in (1, 0)]
     dictionaries = train_dictionaries(texts[0][::2], texts[1][::2])
     rest = [own[1::2] for own in texts]
     labels = np.repeat([1.0, 0.0], [len(own) for own in rest])

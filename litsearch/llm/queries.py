@@ -69,7 +69,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = _documents(spark, folder)
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = train(documents, labels)
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

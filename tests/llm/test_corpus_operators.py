@@ -172,8 +172,8 @@ def test_quality_toxicity_and_divergence_tell_texts_apart(spark):
         return " ".join(own)
 
     rows = [(toxic(prose(rng, words, 150)) if i % 3 == 0 else prose(rng, words, 150), int(i % 3 == 0)) for i in range(900)]
-    table = spark.createDataFrame(rows, "text string, toxic int")
-    model = compression.train(table.limit(600))
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows[:600])], "doc_id long, text string, toxic int")
+    model = compression.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     held_out = spark.createDataFrame(rows[600:], "text string, toxic int").select("toxic", compression.toxicity(F.col("text"), model).alias("s"))
     assert sum((r.s >= 0.5) == r.toxic for r in held_out.collect()) >= 270
     odd = odd_docs(spark)
