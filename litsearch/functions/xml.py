@@ -13,7 +13,7 @@ document and therefore never occurs in a parsed value, and the result is split a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,33 +24,58 @@ _SEP_LITERAL = '"' + SEP + '"'
 # Entities XML defines without a DTD, and numeric character references.
 _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
 _CDATA_SECTION = r"(?s)<!\[CDATA\[.*?\]\]>"
+# Sections in which text can look like a tag.
+_OPAQUE = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
+# What '<' and '>' are in such sections while elements are cut; repaired text never holds these.
+_HIDDEN = "\u0002\u0003"
 # Characters XML 1.0 does not allow anywhere in a document (TAB, LF and CR are allowed).
 _FORBIDDEN_CONTROLS = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
 
 
 def element_pattern(tag: str) -> str:
-    """Regex for one ``tag`` element: an empty-element tag, or start tag to first end tag."""
-    return rf"(?s)<{tag}(?:\s[^>]*?)?(?:/>|>.*?</{tag}\s*>)"
+    """Regex for one ``tag`` element: an empty-element tag, or start tag to first end tag.
+    Quoted attribute values may hold '>'."""
+    attributes = r"""\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+    return rf"(?s)<{tag}(?:{attributes}|/)?>(?:(?<=/>)|.*?</{tag}\s*>)"
+
+
+def _rewritten(text: Column, sections: str, outside: Callable[[Column], Column], inside: Callable[[Column], Column]) -> Column:
+    """``text`` with its parts that match the regex ``sections`` changed by ``inside`` and all else by ``outside``."""
+    between = F.transform(F.split(text, sections, -1), outside)
+    found = F.transform(F.regexp_extract_all(text, F.lit(sections), F.lit(0)), inside)
+    return F.array_join(F.zip_with(between, found, lambda t, s: F.concat(t, F.coalesce(s, F.lit("")))), "")
+
+
+def _with_opaque_hidden(text: Column) -> Column:
+    """``text`` in which CDATA sections, comments and processing instructions hold no '<' or '>'."""
+    hidden = _rewritten(text, _OPAQUE, lambda t: t, lambda s: F.translate(s, "<>", _HIDDEN))
+    return F.when(may_hide_markup(text), hidden).otherwise(text)
 
 
 def element_slices(text: Column, tag: str) -> Column:
     """Array of every ``tag`` element's markup in ``text``, in document order.
 
     Assumes the tag does not nest within itself; a start tag without an end tag runs to
-    the next end tag, so the slice is not well-formed and fails ``is_well_formed``.
+    the next end tag, so the slice is not well-formed and fails ``is_well_formed``. What stands
+    in CDATA sections, comments and processing instructions is no element.
     """
-    return F.regexp_extract_all(text, F.lit(element_pattern(tag)), 0)
+    found = F.regexp_extract_all(_with_opaque_hidden(text), F.lit(element_pattern(tag)), F.lit(0))
+    return F.transform(found, lambda s: F.translate(s, _HIDDEN, "<>"))
 
 
 def first_element(text: Column, tag: str) -> Column:
     """Markup of the first ``tag`` element in ``text``, or '' when there is none."""
-    return F.regexp_extract(text, element_pattern(tag), 0)
+    return F.translate(F.regexp_extract(_with_opaque_hidden(text), element_pattern(tag), 0), _HIDDEN, "<>")
 
 
 def is_well_formed(xml: Column) -> Column:
-    """True when ``xml`` parses as one XML element (the same rules ``xpath_*`` applies)."""
+    """True when ``xml`` parses as one XML element, so that ``xpath_*`` reads it.
+
+    The parser behind ``from_xml`` lets the two noncharacters pass that ``xpath_*`` refuses.
+    """
     parsed = F.from_xml(xml, "x string, _corrupt_record string", {"mode": "PERMISSIVE"})
-    return xml.isNotNull() & parsed["_corrupt_record"].isNull()
+    allowed = (F.instr(xml, "\ufffe") == 0) & (F.instr(xml, "\uffff") == 0)
+    return xml.isNotNull() & allowed & parsed["_corrupt_record"].isNull()
 
 
 def may_hide_markup(xml: Column) -> Column:
@@ -95,9 +120,7 @@ def escape_bare_ampersands(text: Column) -> Column:
     A CDATA section reaches from a start to the first ']]>' after it, whatever stands between,
     further starts included. A start without an end is ordinary text.
     """
-    between = F.transform(F.split(text, _CDATA_SECTION, -1), lambda t: F.regexp_replace(t, _BARE_AMPERSAND, "&amp;"))
-    sections = F.regexp_extract_all(text, F.lit(_CDATA_SECTION), F.lit(0))
-    return F.array_join(F.zip_with(between, sections, lambda t, s: F.concat(t, F.coalesce(s, F.lit("")))), "")
+    return _rewritten(text, _CDATA_SECTION, lambda t: F.regexp_replace(t, _BARE_AMPERSAND, "&amp;"), lambda s: s)
 
 
 def repaired_text(content: Column) -> Column:

@@ -28,7 +28,7 @@ from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, flat_archive, in_flat_layout, in_nested_layout, latest_deliveries,
     nested_archive, repair,
 )
-from litsearch.sources.splits import spread_small_input
+from litsearch.sources.splits import spread
 
 PROCEEDINGS = "proceedings"
 PERIODICALS = "periodicals"
@@ -85,7 +85,7 @@ _CCC_EXPRS = [X.count_of(_YEAR_HOLDER), X.text_of(_YEAR_HOLDER)]
 def archive(deliveries: DataFrame, kind: str) -> DataFrame:
     """Latest delivery of each file of one layout, repaired: (path, content text).
 
-    A small delivery table is spread over all task slots first (see
+    The files are spread over more tasks first where the session asks for it (see
     ``sources.splits``), because parsing dominates the cost of ingest.
     """
     if kind == PROCEEDINGS:
@@ -94,7 +94,7 @@ def archive(deliveries: DataFrame, kind: str) -> DataFrame:
         files = flat_archive(deliveries)
     else:
         raise ValueError(f"unknown archive kind {kind!r}")
-    return repair(spread_small_input(files, "path"))
+    return repair(spread(files, "path"))
 
 
 # ---------------------------------------------------------------- headers
@@ -512,8 +512,8 @@ def both_archives(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     flat = in_flat_layout(path, PERIODICALS_ROOT)
     latest = latest_deliveries(deliveries.where(nested | flat)).select("path", "content")
     return (
-        repair(spread_small_input(latest.where(nested), "path")),
-        repair(spread_small_input(latest.where(flat), "path")),
+        repair(spread(latest.where(nested), "path")),
+        repair(spread(latest.where(flat), "path")),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litsearch.config import ensure_checkpoint_dir
+from litsearch.config import run_dir
 
 MAX_BROADCAST_BYTES_CONF = "litsearch.broadcast.maxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -25,10 +25,11 @@ def max_broadcast_bytes(df: DataFrame) -> int:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """``df`` written once to the checkpoint folder, so measuring and joining it do not
-    compute it twice."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written once as Parquet to the shared folder and read from there, so that several
+    readers do not compute it again, and each reads only the columns it needs."""
+    path = run_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def row_bytes(df: DataFrame) -> Column:

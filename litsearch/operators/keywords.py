@@ -14,9 +14,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litsearch.operators.joins import materialise
 from litsearch.schema import FIELD_LABELS, FIELD_WEIGHTS, FLAT_SEARCH_FIELDS
 
 _LOWER = "__lc_{}"
@@ -166,6 +167,32 @@ def term_hits(df: DataFrame, terms: Sequence[str], keep: Sequence[str] = ("artic
     return hits.matches().select(*keep, F.inline(hits.hit_rows()))
 
 
+def _listed_terms(spark: SparkSession, terms: Sequence[str]) -> DataFrame:
+    """(term_pos, term) of a list."""
+    listed = F.from_json(F.lit(json.dumps(list(terms), ensure_ascii=False)), "array<string>")
+    return spark.range(1).select(F.posexplode(listed).alias("term_pos", "term"))
+
+
+def term_pairs(df: DataFrame, terms: Sequence[str], fields: Mapping[str, Column] | None = None) -> DataFrame:
+    """Pairs of list entries that hit the same rows: term_pos_a < term_pos_b, term_a, term_b,
+    rows_both, rows_a and rows_b (rows that both hit, and that each hits).
+
+    Pairs are formed within a row, of the terms that hit it, and counted in each task before the
+    shuffle. A term is also paired with itself, which gives the rows that it hits in the same pass.
+    """
+    hits = TermHits(df, terms, fields if fields is not None else flat_fields(df))
+    places = hits.frame.select(F.transform(_HITS, lambda h: h["term_pos"]).alias("places"))
+    firsts = places.select("places", F.posexplode("places").alias("i", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("places", F.col("i") + 1, F.size("places"))).alias("b"))
+    counted = materialise(pairs.groupBy("a", "b").agg(F.count("*").alias("rows_both")))
+    single = counted.where("a = b").join(_listed_terms(df.sparkSession, terms), F.col("a") == F.col("term_pos"))
+    out = counted.where("a < b")
+    for side in ("a", "b"):
+        own = single.select(F.col("a").alias(side), F.col("term").alias(f"term_{side}"), F.col("rows_both").alias(f"rows_{side}"))
+        out = out.join(own, side)
+    return out.select(F.col("a").alias("term_pos_a"), F.col("b").alias("term_pos_b"), "term_a", "term_b", "rows_both", "rows_a", "rows_b")
+
+
 def term_hit_summary(df: DataFrame, terms: Sequence[str], fields: Mapping[str, Column] | None = None) -> DataFrame:
     """Per list entry: rows hit in any field and in each field, zeros included.
 
@@ -176,8 +203,7 @@ def term_hit_summary(df: DataFrame, terms: Sequence[str], fields: Mapping[str, C
     found = hits.frame.select(F.inline(_HITS)).groupBy("term_pos").agg(
         F.count("*").alias("rows_hit"),
         *[F.count_if(F.col(label)).alias(f"{label}_rows") for label in hits.labels])
-    listed = F.from_json(F.lit(json.dumps(hits.terms, ensure_ascii=False)), "array<string>")
-    every = df.sparkSession.range(1).select(F.posexplode(listed).alias("term_pos", "term"))
+    every = _listed_terms(df.sparkSession, hits.terms)
     count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
     return every.join(found, "term_pos", "left").select(
         "term_pos", "term", count("rows_hit"),

@@ -1,13 +1,14 @@
 """Keep stored tables current as deliveries land: replace a file's rows by file.
 
-A maintained table is Parquet split into ``buckets`` by a hash of ``source_file``, so all
-rows of a file sit in one bucket. A batch of deliveries rewrites only the buckets its
-files fall in: each bucket's current rows minus those of the delivered files, plus the
-delivered files' new rows. The rewritten buckets go to a new version folder, and a
-commit naming the current folder of every bucket is then published atomically (see
-``sinks.tables``). A reader follows the newest commit, so it sees the table before or
-after a batch, never half of one. Nothing is deleted: earlier versions stay for readers
-still using them, and removing them is the owner's retention choice.
+A maintained table is Parquet in one folder per batch. A batch of deliveries writes only its own
+rows, and beside them the narrow list of files that it delivered. A commit that names all batches
+is then published atomically (see ``sinks.tables``). Of each file a reader takes the rows of the
+newest batch that delivered it, so a batch replaces its files whole, and a file that lost all its
+records leaves no row. A reader sees the table before or after a batch, never half of one.
+
+A batch costs what its own files cost, however large the table is. ``compact`` writes all current
+rows as one batch, which keeps the number of folders small. Nothing is deleted: earlier folders
+stay for readers still using them, and removing them is the owner's retention choice.
 
 Beside the table, the ledger ``_applied`` records every delivery applied (delivery_id,
 path, received_at). A delivery is applied only if it is newer, by (received_at,
@@ -30,26 +31,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from litsearch.config import ensure_checkpoint_dir
 from litsearch.operators import ingest as ing
-from litsearch.operators.joins import join_keys
+from litsearch.operators.joins import join_keys, materialise
 from litsearch.sinks.tables import commit_version, latest_commit, path_exists
-from litsearch.sources.splits import spread_small_input
 from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, in_flat_layout, in_nested_layout, latest_deliveries, repair,
 )
+from litsearch.sources.splits import spread
 
-BUCKET = "file_bucket"
+BATCH = "file_batch"
 LEDGER = "_applied"
-DEFAULT_BUCKETS = 64
 
 
 @dataclass(frozen=True)
 class MaintainedTable:
-    """A table kept by file: its folder and its bucket count (fixed for its life)."""
+    """A table kept by file, in the folder ``path``."""
 
     path: str
-    buckets: int = DEFAULT_BUCKETS
 
     @property
     def ledger(self) -> str:
@@ -64,12 +62,8 @@ class ConcurrentUpdate(RuntimeError):
     """Another writer committed a new version of the table during this batch."""
 
 
-def file_bucket(source_file, buckets: int):
-    return F.pmod(F.xxhash64(source_file), F.lit(buckets)).cast("int")
-
-
 def _state(spark: SparkSession, table: MaintainedTable) -> tuple[int, dict] | None:
-    """The newest committed version and its state: schema and bucket -> folder."""
+    """The newest committed version and its state: the schema and the names of the batches."""
     found = latest_commit(spark, table.data)
     if found is None:
         return None
@@ -83,40 +77,44 @@ def read_ledger(spark: SparkSession, table: MaintainedTable) -> DataFrame | None
     return spark.read.parquet(table.ledger)
 
 
-def _read_buckets(spark: SparkSession, table: MaintainedTable, state: dict, buckets=None) -> DataFrame:
+def _read_batches(spark: SparkSession, root: str, schema: T.StructType, batches: list[str]) -> DataFrame:
+    """The rows of ``batches`` under ``root``, with the batch's name in ``file_batch``."""
+    whole = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+    return spark.read.schema(whole).option("basePath", root).parquet(*[f"{root}/{BATCH}={b}" for b in batches])
+
+
+def _current(spark: SparkSession, table: MaintainedTable, state: dict) -> DataFrame:
+    """Of each file the rows of the newest batch that delivered it.
+
+    Files delivered by several batches are few, so their older (file, batch) pairs are taken
+    out of the rows by a join that leaves the rows in place while the pairs are small.
+    """
     schema = T.StructType.fromJson(json.loads(state["schema"]))
-    folders = [f"{table.data}/{folder}" for b, folder in sorted(state["buckets"].items())
-               if buckets is None or int(b) in buckets]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    rows = _read_batches(spark, f"{table.data}/rows", schema, state["batches"])
+    files = _read_batches(spark, f"{table.data}/files", T.StructType().add("source_file", "string"), state["batches"])
+    newest = files.groupBy("source_file").agg(F.max(BATCH).alias("newest"), F.count("*").alias("n")).where("n > 1")
+    replaced = files.join(newest, "source_file").where(F.col(BATCH) < F.col("newest")).select("source_file", BATCH)
+    return join_keys(rows, replaced, ["source_file", BATCH], "left_anti").select(*schema.names)
 
 
 def read_maintained(spark: SparkSession, table: MaintainedTable, columns: list[str]) -> DataFrame | None:
     """The table's rows (the listed columns) as of its newest commit, or None before
     the first one."""
     found = _state(spark, table)
-    if found is None:
-        return None
-    return _read_buckets(spark, table, found[1]).select(*columns)
+    return None if found is None else _current(spark, table, found[1]).select(*columns)
 
 
 def pending_deliveries(deliveries: DataFrame, table: MaintainedTable) -> DataFrame:
-    """Deliveries newer than every applied delivery of their path, latest per path.
-
-    The ledger is compared on narrow key columns; the file bytes of the pending
-    deliveries are then kept by a semi-join on delivery_id, broadcast when the pending
-    ids are within the row bound.
-    """
-    spark = deliveries.sparkSession
-    latest = latest_deliveries(deliveries)
-    ledger = read_ledger(spark, table)
+    """Keys (delivery_id, path, received_at) of the deliveries newer than every applied
+    delivery of their path, the latest of each path."""
+    keys = ["delivery_id", "path", "received_at"]
+    latest = latest_deliveries(deliveries.select(*keys))
+    ledger = read_ledger(deliveries.sparkSession, table)
     if ledger is None:
         return latest
     applied = ledger.groupBy("path").agg(F.max(F.struct("received_at", "delivery_id")).alias("__applied"))
-    keys = latest.select("path", "delivery_id", "received_at").join(applied, "path", "left")
     newer = F.col("__applied").isNull() | (F.struct("received_at", "delivery_id") > F.col("__applied"))
-    return join_keys(latest, keys.where(newer).select("delivery_id"), "delivery_id", "left_semi")
+    return latest.join(applied, "path", "left").where(newer).select(*keys)
 
 
 def quarantined_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
@@ -125,8 +123,8 @@ def quarantined_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
     path = F.col("path")
     proceedings = deliveries.where(in_nested_layout(path, PROCEEDINGS_ROOT)).select("path", "content")
     periodicals = deliveries.where(in_flat_layout(path, PERIODICALS_ROOT)).select("path", "content")
-    return ing.ingest_quarantined(repair(spread_small_input(proceedings, "path")), ing.PROCEEDINGS, carry).unionByName(
-        ing.ingest_quarantined(repair(spread_small_input(periodicals, "path")), ing.PERIODICALS, carry)
+    return ing.ingest_quarantined(repair(spread(proceedings, "path")), ing.PROCEEDINGS, carry).unionByName(
+        ing.ingest_quarantined(repair(spread(periodicals, "path")), ing.PERIODICALS, carry)
     )
 
 
@@ -141,58 +139,53 @@ def apply_deliveries(
     ``tables`` pairs each table with a function from the batch's typed articles to its
     new rows (which must carry ``source_file``). ``quarantine``, if given, is kept by
     file too, with the batch's malformed records (key, error, markup). The batch is
-    parsed once and checkpointed, and every table is derived from that. Returns the
+    parsed once and stored, and every table is derived from that. Returns the
     number of deliveries applied.
     """
-    spark = deliveries.sparkSession
-    ensure_checkpoint_dir(spark)
-    pending = pending_deliveries(deliveries, ledger_table).checkpoint()
-    paths = pending.select(F.col("path").alias("source_file"))
+    pending = materialise(pending_deliveries(deliveries, ledger_table))
     applied = pending.count()
     if applied == 0:
         return 0
-    parsed = quarantined_rows(pending).checkpoint()
+    files = pending.select(F.col("path").alias("source_file"))
+    parsed = materialise(quarantined_rows(join_keys(deliveries, pending.select("delivery_id"), "delivery_id", "left_semi")))
     articles = ing.accepted(parsed)
     for table, derive in tables:
-        _replace_files(table, derive(articles), paths)
+        _replace_files(table, derive(articles), files)
     if quarantine is not None:
-        _replace_files(quarantine, ing.quarantined_records(parsed), paths)
-    (
-        pending.select("delivery_id", "path", "received_at")
-        .withColumn("applied_at", F.current_timestamp())
-        .write.mode("append").parquet(ledger_table.ledger)
-    )
+        _replace_files(quarantine, ing.quarantined_records(parsed), files)
+    pending.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(ledger_table.ledger)
     return applied
 
 
-def _replace_files(table: MaintainedTable, new_rows: DataFrame, paths: DataFrame) -> None:
-    """Rewrite the buckets of ``paths``: current rows of other files, plus ``new_rows``,
-    into a new version folder, then commit the new bucket map."""
+def _write_batch(table: MaintainedTable, version: int, rows: DataFrame, files: DataFrame) -> str:
+    """Write a batch's rows and the files it delivers; return its name. Names sort by version."""
+    name = f"{version:012d}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{table.data}/rows/{BATCH}={name}")
+    files.write.parquet(f"{table.data}/files/{BATCH}={name}")
+    return name
+
+
+def _publish(spark: SparkSession, table: MaintainedTable, version: int, schema: str, batches: list[str]) -> None:
+    text = json.dumps({"schema": schema, "batches": batches}, separators=(",", ":"))
+    if not commit_version(spark, table.data, version, text):
+        raise ConcurrentUpdate(table.path)
+
+
+def _replace_files(table: MaintainedTable, new_rows: DataFrame, files: DataFrame) -> None:
+    """Add a batch in which ``new_rows`` are all rows of ``files`` (source_file)."""
     spark = new_rows.sparkSession
-    columns = new_rows.columns
-    touched_paths = paths.withColumn(BUCKET, file_bucket(F.col("source_file"), table.buckets))
-    # At most ``table.buckets`` bucket numbers: a known bound, so they come to the driver.
-    touched = sorted(r[0] for r in touched_paths.select(BUCKET).distinct().collect())
-    fresh = new_rows.select(*columns, file_bucket(F.col("source_file"), table.buckets).alias(BUCKET))
+    version, state = _state(spark, table) or (-1, {"schema": new_rows.schema.json(), "batches": []})
+    columns = T.StructType.fromJson(json.loads(state["schema"])).names
+    name = _write_batch(table, version + 1, new_rows.select(*columns), files)
+    _publish(spark, table, version + 1, state["schema"], [*state["batches"], name])
+
+
+def compact(spark: SparkSession, table: MaintainedTable) -> None:
+    """Write the table's current rows as a single batch, so that readers open fewer folders."""
     found = _state(spark, table)
-    version, state = found if found is not None else (-1, {"buckets": {}})
-    if state["buckets"]:
-        current = _read_buckets(spark, table, state, set(touched)).select(*columns)
-        kept = join_keys(current, touched_paths.select("source_file"), "source_file", "left_anti")
-        merged = kept.select(*columns, file_bucket(F.col("source_file"), table.buckets).alias(BUCKET))
-        merged = merged.unionByName(fresh)
-    else:
-        merged = fresh
-    folder = f"v-{uuid.uuid4().hex}"
-    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{table.data}/{folder}")
-    buckets = dict(state["buckets"])
-    for b in touched:
-        written = f"{folder}/{BUCKET}={b}"
-        if path_exists(spark, f"{table.data}/{written}"):
-            buckets[str(b)] = written
-        else:
-            buckets.pop(str(b), None)
-    schema = new_rows.schema.json() if "schema" not in state else state["schema"]
-    text = json.dumps({"schema": schema, "buckets": buckets}, separators=(",", ":"))
-    if not commit_version(spark, table.data, version + 1, text):
-        raise ConcurrentUpdate(table.path)
+    if found is None or len(found[1]["batches"]) < 2:
+        return
+    version, state = found
+    rows = _current(spark, table, state)
+    name = _write_batch(table, version + 1, rows, rows.select("source_file").distinct())
+    _publish(spark, table, version + 1, state["schema"], [name])

@@ -17,12 +17,13 @@ from litsearch.functions.text import leading_int
 from litsearch.functions.text import strip_markup as strip_markup_col
 from litsearch.functions.xml import repaired_text
 from litsearch.operators import ingest as ing
+from litsearch.operators.authors import publication_counts
 from litsearch.operators.keywords import TermHits, typed_fields
 from litsearch.plans.tables import table, table_path, term_files
 from litsearch.schema import TYPED_COLUMNS
 from litsearch.sinks.tables import read_snapshot, write_snapshot
 from litsearch.sources import deliveries as dl
-from litsearch.sources.splits import spread_small_input
+from litsearch.sources.splits import spread
 from litsearch.sources.terms import term_list
 
 TOPICS = "/lists/topics/list_01.txt"
@@ -240,12 +241,17 @@ def ingest_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_limit_files(spark: SparkSession, data_dir: str, max_files: int = 0) -> DataFrame:
     """Proceedings articles of the first ``max_files`` files by path; 0 reads all."""
     files = dl.limit_files(dl.nested_archive(volume_files(spark, data_dir)), max_files)
-    return ing.ingest(dl.repair(spread_small_input(files, "path")), ing.PROCEEDINGS)
+    return ing.ingest(dl.repair(spread(files, "path")), ing.PROCEEDINGS)
 
 
 def write_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both archives' articles stored as one snapshot partitioned by year, read back."""
-    return _stored(articles(spark, data_dir), "articles", partition_by=("year",)).select(*TYPED_COLUMNS)
+    """Both archives' articles stored as one snapshot partitioned by year, read back.
+
+    Rows are gathered by year before the write, large years in several parts, so the number
+    of files follows the amount of data.
+    """
+    by_year = articles(spark, data_dir).hint("rebalance", "year")
+    return _stored(by_year, "articles", partition_by=("year",)).select(*TYPED_COLUMNS)
 
 
 # ---------------------------------------------------------------- article fields
@@ -307,6 +313,11 @@ def article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def author_publication_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles, venues and years per author id over both archives, to spot prolific authors."""
+    return publication_counts(articles(spark, data_dir))
+
+
 def article_keyword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per author keyword of every article, in order."""
     arts = articles(spark, data_dir).select(*KEY, F.posexplode("keywords").alias("kw_pos", "keyword"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litsearch.config import ensure_checkpoint_dir
 from litsearch.functions import flat
 from litsearch.operators import ingest as ing
 from litsearch.operators import requests as rq
+from litsearch.operators.joins import materialise
 from litsearch.plans.tables import legacy, table, table_path, term_files
-from litsearch.sources.splits import spread_small_input
+from litsearch.sources.splits import spread
 from litsearch.sources.deliveries import PROCEEDINGS_ROOT, flat_archive, nested_archive, read_volume_files, repair
 
 LEGACY_SOURCE = "legacy"
@@ -55,7 +55,7 @@ def _ingested_source(spark: SparkSession, data_dir: str, source: str) -> DataFra
         kind, files = ing.PROCEEDINGS, nested_archive(deliveries, source)
     else:
         kind, files = ing.PERIODICALS, flat_archive(deliveries, source)
-    return ing.ingest(repair(spread_small_input(files, "path")), kind, both=True)
+    return ing.ingest(repair(spread(files, "path")), kind, both=True)
 
 
 def source_tables(spark: SparkSession, data_dir: str):
@@ -64,7 +64,7 @@ def source_tables(spark: SparkSession, data_dir: str):
 
     'legacy' is the stored flat table. A landing folder is ingested once for both
     carry-forward readings; when several plans read it, that ingest is written once to
-    the checkpoint folder and every reading is derived from the copy.
+    the shared folder and every reading is derived from the copy.
     """
     ingested: dict[str, DataFrame] = {}
 
@@ -74,8 +74,7 @@ def source_tables(spark: SparkSession, data_dir: str):
         if source not in ingested:
             both = _ingested_source(spark, data_dir, source)
             if reused:
-                ensure_checkpoint_dir(spark)
-                both = both.checkpoint()
+                both = materialise(both)
             ingested[source] = both
         typed = ing.choose_inherited(ingested[source], carry)
         ordered = typed.withColumn("stored_order", F.struct("source_file", "article_pos"))

@@ -117,6 +117,22 @@ SELECT term_pos::INTEGER AS term_pos, term,
 FROM hits GROUP BY term_pos, term"""
 
 
+def term_cooccurrence(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
+    """How often two terms of a list hit the same row, which shows topics to merge or to split."""
+    df = legacy(spark, data_dir).select("title", "full_text", "abstracts", "keywords")
+    return kw.term_pairs(df, _terms(spark, data_dir, terms))
+
+
+TERM_COOCCURRENCE_SQL = f"""WITH {TERMS_CTE}, {ARTS_CTE}, {hits_cte(TOPICS)},
+m AS (SELECT rid, term_pos, term FROM hits WHERE h_title OR h_full_text OR h_abstract OR h_keywords),
+n AS (SELECT term_pos, count(*) AS rows_hit FROM m GROUP BY term_pos)
+SELECT a.term_pos::INTEGER AS term_pos_a, b.term_pos::INTEGER AS term_pos_b, a.term AS term_a, b.term AS term_b,
+  count(*) AS rows_both, any_value(na.rows_hit) AS rows_a, any_value(nb.rows_hit) AS rows_b
+FROM m a JOIN m b ON a.rid = b.rid AND a.term_pos < b.term_pos
+JOIN n na ON na.term_pos = a.term_pos JOIN n nb ON nb.term_pos = b.term_pos
+GROUP BY a.term_pos, b.term_pos, a.term, b.term"""
+
+
 # ---------------------------------------------------------------- venue and year
 
 def year_range(spark: SparkSession, data_dir: str, start: int = YEARS[0], end: int = YEARS[1]) -> DataFrame:
@@ -347,15 +363,18 @@ def annotated_matches(spark: SparkSession, data_dir: str, terms: str = TOPICS, k
                                keep_order=keep_order)
 
 
-def write_matches(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
-    """Store the annotated matches as a new snapshot of the matches table; read it back."""
+def _saved_matches(spark: SparkSession, data_dir: str, terms: str) -> DataFrame:
+    """The annotated matches with their stored_order, from a new snapshot of the matches table."""
     from litsearch.plans.ingest_jobs import article_table_dir
-    from litsearch.sinks.tables import read_snapshot, write_snapshot
+    from litsearch.sinks.tables import write_snapshot
+
+    matches = annotated_matches(spark, data_dir, terms, keep_order=True)
+    return spark.read.schema(matches.schema).parquet(write_snapshot(matches, article_table_dir(spark, "matches")))
+
 
-    matches = annotated_matches(spark, data_dir, terms)
-    path = article_table_dir(spark, "matches")
-    write_snapshot(matches, path)
-    return read_snapshot(spark, path).select(*matches.columns)
+def write_matches(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
+    """Store the annotated matches as a new snapshot of the matches table; read it back."""
+    return _saved_matches(spark, data_dir, terms).drop("stored_order")
 
 
 def _export_rows(
@@ -378,10 +397,9 @@ def _export_rows(
         rows = legacy(spark, data_dir, ordered=True).where(cond)
         return rows.select(*FLAT_COLUMNS, "stored_order",
                            *[F.lit(None).cast("string").alias(c) for c in ANNOTATION_COLUMNS])
-    if save_matches:
-        write_matches(spark, data_dir, keywords)
-    rows = annotated_matches(spark, data_dir, keywords, keep_order=True).where(cond)
-    return rows.select(*FLAT_COLUMNS, "stored_order", *srch.text_annotations())
+    matches = _saved_matches(spark, data_dir, keywords) if save_matches else annotated_matches(
+        spark, data_dir, keywords, keep_order=True)
+    return matches.where(cond).select(*FLAT_COLUMNS, "stored_order", *srch.text_annotations())
 
 
 def _write_report(rows: DataFrame, path: str) -> DataFrame:

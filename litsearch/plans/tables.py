@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from litsearch.schema import FLAT_COLUMNS
 from litsearch.sources.articles import with_stored_order
-from litsearch.sources.splits import spread_small_input
+from litsearch.sources.splits import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,8 +21,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def legacy(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """The flat legacy article table; with ``ordered``, plus its ``stored_order`` column.
 
-    A small table is spread over all task slots (``sources.splits``): keyword matching
-    costs far more per row than reading.
+    It is spread over more tasks where the session asks for it (``sources.splits``): keyword
+    matching costs far more per row than reading.
     """
     raw = table(spark, data_dir, "legacy_articles")
     extra = ["stored_order"] if ordered else []
@@ -32,7 +32,7 @@ def legacy(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFra
     # times over still spread evenly; the position is not kept.
     position = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
     df = raw.select(*FLAT_COLUMNS, *extra, *position)
-    return spread_small_input(df, "__file", "__row").drop("__file", "__row")
+    return spread(df, "__file", "__row").drop("__file", "__row")
 
 
 def term_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 A table folder holds one data folder per write (``data-<id>``) and a commit log
 ``_commits/<version>``, each commit naming the data folder it publishes. A write puts
-all its files first and then creates the next commit file; creating a file that must
-not exist yet is atomic on Hadoop file systems, so a reader, which follows the newest
-commit, sees either the previous table or the new one, never a half-written one, and
-two concurrent writers cannot both win the same version. Earlier data folders are left
-in place for readers still using them; removing them is the owner's retention choice.
+all its files first. It then writes the next commit under a draft name and renames it,
+refusing to replace a commit. So a reader, which follows the newest commit, sees either
+the previous table or the new one, never a half-written one. On HDFS, where such a rename
+is one step, two concurrent writers cannot both win a version either. Local disks check for the
+target first and object stores copy the file, so there a table must have a single writer.
+Earlier data folders are left in place for readers still using them; removing them is
+the owner's retention choice.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
@@ -55,18 +58,25 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; False if it already exists."""
-    fs, p = _fs(spark, path)
-    try:
-        out = fs.create(p, False)
-    except Exception as exc:  # the JVM raises FileAlreadyExistsException
-        if "FileAlreadyExists" in str(exc) or fs.exists(p):
-            return False
-        raise
+    """Create ``path`` holding ``text``, whole from the start; False if it already exists."""
+    fs, target = _fs(spark, path)
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(target.getParent(), f"draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    keep_existing = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    keep_existing[0] = hadoop.Options.Rename.NONE
+    try:
+        hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(draft, target, keep_existing)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
     return True
 
 
@@ -78,10 +88,6 @@ def current_data_path(spark: SparkSession, table: str) -> str:
     return f"{table.rstrip('/')}/{_read_text(spark, versions[-1][1]).strip()}"
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return bool(_versions(spark, table))
-
-
 def write_snapshot(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the table's new snapshot and publish it; return its data folder.
 

@@ -1,39 +1,21 @@
-"""Keep every task slot busy when an input is too small to be split by its scan.
+"""Spread an input over more tasks than its scan gives.
 
 A Parquet scan cannot split below a row group, so a table written as one file with a
-few row groups is read by a few tasks however many cores there are. XML parsing and
-keyword matching cost far more CPU per byte than reading, so such an input is spread
-over all slots by a hash of its key columns (deterministic, so a retried task reads
-the same rows).
-
-The spread is bounded: it applies only when the whole input is under
-``litsearch.spread.bytesPerSlot`` (default 16 MB) per task slot, so the shuffle it adds
-moves at most that much per slot. A large input already gives every slot full splits
-and is left as the scan splits it, with no shuffle.
+few row groups is read by a few tasks however many cores there are, while XML parsing and
+keyword matching cost far more CPU per byte than reading. Set ``litsearch.spread.partitions``
+to deal such inputs out by a hash of their key columns (deterministic, so a retried task reads
+the same rows). It costs a shuffle of the input. The setting acts alike on inputs of every size;
+unset, all inputs stay as the scan splits them, which suits tables of many files or row groups.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-BYTES_PER_SLOT_CONF = "litsearch.spread.bytesPerSlot"
-DEFAULT_BYTES_PER_SLOT = 16 * 1024 * 1024
-
-
-def _bytes_per_slot(df: DataFrame) -> int:
-    text = df.sparkSession.conf.get(BYTES_PER_SLOT_CONF, None)
-    return int(text) if text else DEFAULT_BYTES_PER_SLOT
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+PARTITIONS_CONF = "litsearch.spread.partitions"
 
 
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` hash-partitioned by ``keys`` over all slots when it is small enough for
-    that to be cheap (see the module notes); otherwise ``df`` unchanged."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if slots <= 1 or estimated_bytes(df) >= slots * _bytes_per_slot(df):
-        return df
-    return df.repartition(slots, *keys)
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by ``keys`` as ``litsearch.spread.partitions`` says; unchanged if unset."""
+    partitions = df.sparkSession.conf.get(PARTITIONS_CONF, None)
+    return df.repartition(int(partitions), *keys) if partitions else df

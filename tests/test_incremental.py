@@ -34,7 +34,7 @@ def test_resume_equals_full_ingest(spark, small_dir):
 
 def test_reapplying_a_batch_changes_nothing(spark, small_dir, scratch):
     deliveries = ij.volume_files(spark, small_dir)
-    table = MaintainedTable(f"{scratch}/articles", buckets=4)
+    table = MaintainedTable(f"{scratch}/articles")
     first = apply_deliveries(deliveries, [(table, lambda a: a)], table)
     again = apply_deliveries(deliveries, [(table, lambda a: a)], table)
     assert first > 0 and again == 0
@@ -43,7 +43,7 @@ def test_reapplying_a_batch_changes_nothing(spark, small_dir, scratch):
 
 def test_redelivery_replaces_all_rows_of_its_file(spark, small_dir, scratch):
     deliveries = ij.volume_files(spark, small_dir)
-    table = MaintainedTable(f"{scratch}/articles", buckets=4)
+    table = MaintainedTable(f"{scratch}/articles")
     apply_deliveries(deliveries, [(table, lambda a: a)], table)
     # A made-up correction of one proceedings file that keeps only its first record.
     target = (
@@ -73,7 +73,7 @@ def test_stream_survives_stop_and_restart(spark, small_dir, scratch):
     ordered = [r.delivery_id for r in deliveries.orderBy("received_at", "delivery_id").select("delivery_id").collect()]
     half = ordered[: len(ordered) // 2]
     deliveries.where(F.col("delivery_id").isin(half)).coalesce(1).write.parquet(f"{landing}/part=1")
-    table = MaintainedTable(f"{scratch}/articles", buckets=4)
+    table = MaintainedTable(f"{scratch}/articles")
     checkpoint = f"{scratch}/checkpoint"
     start_ingest(spark, f"{landing}/part=1", table, checkpoint).awaitTermination()
     # The rest lands while the stream is stopped; the restart picks up only new files.
@@ -85,8 +85,8 @@ def test_stream_survives_stop_and_restart(spark, small_dir, scratch):
 def test_quarantine_table_holds_the_rejects(spark, data_root, scratch):
     folder = f"{data_root}/sf0.1"
     deliveries = ij.volume_files(spark, folder)
-    table = MaintainedTable(f"{scratch}/articles", buckets=4)
-    quarantine = MaintainedTable(f"{scratch}/quarantine", buckets=4)
+    table = MaintainedTable(f"{scratch}/articles")
+    quarantine = MaintainedTable(f"{scratch}/quarantine")
     apply_deliveries(deliveries, [(table, lambda a: a)], table, quarantine)
     kept = read_maintained(spark, quarantine, ["source_file", "article_pos", "error"]).collect()
     expected = ij.ingest_rejects(spark, folder).collect()
@@ -118,8 +118,8 @@ def test_standing_search_retracts_matches_of_a_replaced_file(spark, small_dir, s
     from litsearch.plans.ingest_jobs import search_typed
 
     deliveries = ij.volume_files(spark, small_dir)
-    table = MaintainedTable(f"{scratch}/articles", buckets=4)
-    matches = MaintainedTable(f"{scratch}/matches", buckets=4)
+    table = MaintainedTable(f"{scratch}/articles")
+    matches = MaintainedTable(f"{scratch}/matches")
     found = ij.search_typed_articles(spark, small_dir).select("source_file", "article_id", "included_keywords")
     hit = found.first()
     terms = list(hit.included_keywords)
@@ -142,3 +142,28 @@ def test_standing_search_retracts_matches_of_a_replaced_file(spark, small_dir, s
 
 def rows_of(df):
     return collections.Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+
+def test_a_batch_writes_only_its_own_rows_and_can_be_repeated(spark, small_dir, scratch):
+    from litsearch.operators.upsert import compact
+    from litsearch.sinks.tables import commit_version
+
+    deliveries = ij.volume_files(spark, small_dir)
+    table = MaintainedTable(f"{scratch}/articles")
+    apply_deliveries(deliveries, [(table, lambda a: a)], table)
+    before = rows(read_maintained(spark, table, TYPED_COLUMNS))
+    one = read_maintained(spark, table, ["source_file"]).first().source_file
+    # A second ledger that knows nothing stands for a failure before the ledger was written.
+    forgetful = MaintainedTable(f"{scratch}/other-ledger")
+    assert apply_deliveries(deliveries.where(F.col("path") == one), [(table, lambda a: a)], forgetful) == 1
+    stored_rows = spark.read.parquet(f"{table.data}/rows")
+    newest = stored_rows.agg(F.max("file_batch")).first()[0]
+    assert {r[0] for r in stored_rows.where(F.col("file_batch") == newest).select("source_file").collect()} == {one}
+    assert rows(read_maintained(spark, table, TYPED_COLUMNS)) == before
+    compact(spark, table)
+    assert rows(read_maintained(spark, table, TYPED_COLUMNS)) == before
+    assert not commit_version(spark, table.data, 2, "lost")  # a commit is never replaced
+    # An unfinished commit is not seen.
+    with open(f"{table.data}/_commits/draft-1", "w"):
+        pass
+    assert rows(read_maintained(spark, table, TYPED_COLUMNS)) == before

@@ -54,17 +54,16 @@ def test_ingest_exchanges_hash_only_narrow_keys(spark, small_dir):
             assert "content" not in line and "full_text" not in line
 
 
-def test_small_input_is_spread_and_large_input_is_not(spark, small_dir):
-    from litsearch.sources.splits import BYTES_PER_SLOT_CONF, spread_small_input
+def test_input_is_spread_as_the_session_asks(spark, small_dir):
+    from litsearch.sources.splits import PARTITIONS_CONF, spread
 
     df = spark.read.parquet(f"{small_dir}/legacy_articles.parquet")
-    slots = spark.sparkContext.defaultParallelism
-    assert spread_small_input(df, "article_ids").rdd.getNumPartitions() == slots
-    spark.conf.set(BYTES_PER_SLOT_CONF, "1")
+    assert spread(df, "article_ids") is df
+    spark.conf.set(PARTITIONS_CONF, "5")
     try:
-        assert spread_small_input(df, "article_ids") is df
+        assert spread(df, "article_ids").rdd.getNumPartitions() == 5
     finally:
-        spark.conf.unset(BYTES_PER_SLOT_CONF)
+        spark.conf.unset(PARTITIONS_CONF)
 
 
 def test_key_set_is_broadcast_only_within_the_bound(spark, small_dir):

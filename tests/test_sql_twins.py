@@ -27,6 +27,7 @@ JOBS = {
     "empty_field_audit": (sj.empty_field_audit, sj.EMPTY_FIELD_AUDIT_SQL),
     "term_hits": (sj.term_hits, sj.TERM_HITS_SQL),
     "term_hit_summary": (sj.term_hit_summary, sj.TERM_HIT_SUMMARY_SQL),
+    "term_cooccurrence": (sj.term_cooccurrence, sj.TERM_COOCCURRENCE_SQL),
     "year_range": (sj.year_range, sj.YEAR_RANGE_SQL),
     "conference_filter": (sj.conference_filter, sj.CONFERENCE_FILTER_SQL),
     "journal_filter": (sj.journal_filter, sj.JOURNAL_FILTER_SQL),
