@@ -155,6 +155,21 @@ def prose(rng, words, count):
     return " ".join(rng.choice(words) for _ in range(count)).capitalize() + "."
 
 
+def test_texts_of_tables_are_unlike_prose_of_their_length(spark):
+    """Invented prose, and tables of words that hold no common word."""
+    rng = random.Random(5)
+    common, rare = ["the", "of", "and", "to", "in"], ["".join(rng.choice("aeinorst") for _ in range(7)) for _ in range(400)]
+    line = lambda size: " ".join(rng.choice(common if rng.random() < 0.3 else rare) for _ in range(size))
+    prose_rows = [line(rng.randint(60, 900)) for _ in range(600)]
+    tables = [" | ".join(rng.choice(rare) for _ in range(size)) for size in range(60, 460, 10)]
+    few = [(-i, line(100), "xx", "s", 1, "x") for i in range(1, 4)]  # a language of three texts
+    rows = [(i, text, "en", "s", 1, "x") for i, text in enumerate(prose_rows + tables + [prose_rows[0]] * 900)]
+    usual = {r.doc_id: r.usual for r in with_divergence(spark.createDataFrame(rows + few, DOCS)).collect()}
+    assert sum(usual[i] for i in range(600)) >= 594
+    assert not any(usual[i] for i in range(600, 640))
+    assert all(usual[i] for i in (640, -1, -2, -3))
+
+
 def test_quality_toxicity_and_divergence_tell_texts_apart(spark):
     rng = random.Random(4)
     words = ["the", "of", "and"] * 12 + ["".join(rng.choice("aeinorst") for _ in range(rng.randint(3, 9))) for _ in range(400)]
