@@ -5,20 +5,21 @@ row, and a text has one starting at each of its words. Of every ``window`` neigh
 hashes the smallest is a fingerprint (winnowing). Two texts that share line + window - 1 words in
 a row are sure to share a fingerprint, however they continue.
 
-1. Fingerprints of all documents are grouped by hash, and the first document that has one is its
-   origin. Each other document meets the origin only, never all documents with that hash.
-2. The origin sends the words around the fingerprint, ``window`` on either side. Where they go on
-   as in the later document, the match is extended both ways. A longer match has further
-   fingerprints, whose parts join up.
-3. Joined parts of at least ``least`` words are deleted from the later document.
+1. Fingerprints of all documents are grouped by hash. Those of more than one document mark the
+   places where a repeated passage may be.
+2. All lines within ``window`` of such a place are grouped by hash, and the smallest doc_id of each
+   is kept. Every line of a passage thus meets its first copy, whichever document holds that: a
+   part of the passage or an edited copy in one document does not hide a whole one in the next.
+3. Words in lines with a smaller doc_id are repeated. Runs of at least ``least`` are deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,51 +58,52 @@ def _fingerprints(hashes: np.ndarray, rows: np.ndarray, window: int) -> np.ndarr
     return chosen
 
 
-def fingerprints(docs: DataFrame, line: int = 16, window: int = 32) -> DataFrame:
-    """(hash, doc_id, word): fingerprints of every text, each hash once per text."""
-    schema = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("word", pa.int32())])
+def _per_text(docs: DataFrame, choose: Callable[[pa.RecordBatch, hashing.Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(hash, doc_id): the line hashes that ``choose`` returns with their rows, each once per text."""
+    schema = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in hashing.blocks(batch.column("text")):
-                hashes, rows, at = _lines(block, line)
-                chosen = np.flatnonzero(_fingerprints(hashes, rows, window))
-                chosen = chosen[~hashing.seen_before(hashes[chosen], rows[chosen])]
-                row = rows[chosen]
-                ids = batch.column("doc_id").slice(block.first, len(block)).cast(pa.int64()).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[chosen].view(np.int64)), ids, pa.array(at[chosen] - block.words[row], pa.int32())], schema=schema)
+                hashes, rows = choose(batch, block)
+                new = ~hashing.seen_before(hashes, rows)
+                ids = batch.column("doc_id").slice(block.first, len(block)).cast(pa.int64()).take(pa.array(rows[new]))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64)), ids], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "hash long, doc_id long, word int")
+    return docs.mapInArrow(run, "hash long, doc_id long")
 
 
-def _around(words: np.ndarray, at: np.ndarray, line: int, window: int) -> np.ndarray:
-    """(matches, 2 * window): the words before each line, nearest first, then those after it.
-    Outside the text stands 0."""
-    padded = np.concatenate([np.zeros(window, np.uint32), words, np.zeros(window + line, np.uint32)])
-    steps = np.arange(window)
-    return padded[np.concatenate([at[:, None] + window - 1 - steps, at[:, None] + window + line + steps], axis=1)]
+def fingerprints(docs: DataFrame, line: int = 16, window: int = 32) -> DataFrame:
+    """(hash, doc_id): fingerprints of every text, each hash once per text."""
 
+    def choose(batch: pa.RecordBatch, block: hashing.Block) -> tuple[np.ndarray, np.ndarray]:
+        hashes, rows, _ = _lines(block, line)
+        chosen = _fingerprints(hashes, rows, window)
+        return hashes[chosen], rows[chosen]
 
-def _surroundings(with_places: DataFrame, line: int, window: int) -> DataFrame:
-    """(hash, around) from rows with a text and its ``places`` (word, hash)."""
+    return _per_text(docs.select("doc_id", "text"), choose)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = batch.column("places")
-            for block in hashing.blocks(batch.column("text")):
-                short = (block.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                for row in range(len(block)):
-                    own = places[block.first + row].values
-                    at = own.field("word").to_numpy()
-                    words = short[block.words[row]:block.words[row + 1]]
-                    inside = at + line <= len(words)
-                    around = _around(words, at[inside], line, window)
-                    yield pa.RecordBatch.from_arrays(
-                        [own.field("hash").filter(pa.array(inside)), pa.array([x.tobytes() for x in around], pa.binary())],
-                        names=["hash", "around"])
 
-    return with_places.select("text", "places").mapInArrow(run, "hash long, around binary")
+def _listed(hashes: np.ndarray, rows: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Which hashes are in the list of their row; a null list is empty."""
+    owners = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    keyed = lambda values, row: hashing.mix(values) + hashing.mix(row.astype(np.uint64), 1)
+    return np.isin(keyed(hashes, rows), keyed(lists.flatten().to_numpy().view(np.uint64), owners))
+
+
+def _lines_near(with_places: DataFrame, line: int, window: int) -> DataFrame:
+    """(hash, doc_id): lines at most ``window`` words away from one whose hash is in ``places``."""
+
+    def choose(batch: pa.RecordBatch, block: hashing.Block) -> tuple[np.ndarray, np.ndarray]:
+        hashes, rows, _ = _lines(block, line)
+        at = np.flatnonzero(_listed(hashes, rows, batch.column("places").slice(block.first, len(block))))
+        cover = np.zeros(len(hashes) + 1, np.int32)
+        np.add.at(cover, np.maximum(at - window, np.searchsorted(rows, rows[at], "left")), 1)
+        np.add.at(cover, np.minimum(at + window + 1, np.searchsorted(rows, rows[at], "right")), -1)
+        near = np.cumsum(cover)[:-1] > 0
+        return hashes[near], rows[near]
+
+    return _per_text(with_places.select("doc_id", "text", "places"), choose)
 
 
 def _without(text: bytes, block: hashing.Block, first: int, last: int, drop: np.ndarray) -> bytes:
@@ -123,8 +125,8 @@ def _without(text: bytes, block: hashing.Block, first: int, last: int, drop: np.
     return b"".join([*out, text[done:]])
 
 
-def _delete(docs: DataFrame, line: int, window: int, least: int) -> DataFrame:
-    """``docs`` with a column ``matches`` of (word, hash, around) -> without repeated runs."""
+def _delete(docs: DataFrame, line: int, least: int) -> DataFrame:
+    """``docs`` with a column ``matches`` of line hashes -> without repeated runs."""
     types = docs.drop("matches").schema.add("removed_words", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,28 +136,10 @@ def _delete(docs: DataFrame, line: int, window: int, least: int) -> DataFrame:
             for block in hashing.blocks(batch.column("text")):
                 hashes, rows, at = _lines(block, line)
                 cover = np.zeros(len(block.hashes) + 1, np.int32)
-                again = at[hashing.seen_before(hashes, rows)]
+                found = _listed(hashes, rows, matches.slice(block.first, len(block)))
+                again = at[found | hashing.seen_before(hashes, rows)]
                 np.add.at(cover, again, 1)
                 np.add.at(cover, again + line, -1)
-                short = (block.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                for row in range(len(block)):
-                    found = matches[block.first + row]
-                    first, last = int(block.words[row]), int(block.words[row + 1])
-                    if not found.is_valid or last - first < line:
-                        continue
-                    word = found.values.field("word").to_numpy()
-                    here = np.searchsorted(at, first + word)
-                    ok = (first + word + line <= last) & (here < len(at))
-                    ok[ok] = hashes.view(np.int64)[here[ok]] == found.values.field("hash").to_numpy()[ok]
-                    if not ok.any():
-                        continue
-                    there = np.frombuffer(b"".join(found.values.field("around").filter(pa.array(ok)).to_pylist()), np.uint32)
-                    own = _around(short[first:last], word[ok], line, window)
-                    same = (there.reshape(len(own), -1) == own) & (own != 0)
-                    before = np.logical_and.accumulate(same[:, :window], axis=1).sum(axis=1)
-                    after = np.logical_and.accumulate(same[:, window:], axis=1).sum(axis=1)
-                    np.add.at(cover, first + word[ok] - before, 1)
-                    np.add.at(cover, first + word[ok] + line + after, -1)
                 # Covered words in a row, within one text, of at least `least`.
                 covered = np.cumsum(cover)[:-1] > 0
                 owner = block.row_of_word()
@@ -176,6 +160,12 @@ def _delete(docs: DataFrame, line: int, window: int, least: int) -> DataFrame:
     return docs.mapInArrow(run, types)
 
 
+def _in_several(hashes: DataFrame) -> DataFrame:
+    """(hash, doc_id, low): the rows whose hash several documents have, with the smallest of their ids."""
+    spread = hashes.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return hashes.join(stored(spread.where("low <> high").select("hash", "low"), "shared-hashes"), "hash")
+
+
 def without_repeated_runs(docs: DataFrame, least: int = 50, line: int = 16, window: int = 32) -> DataFrame:
     """``docs`` with repeated passages deleted from ``text``, and removed_words (long).
 
@@ -188,20 +178,14 @@ def without_repeated_runs(docs: DataFrame, least: int = 50, line: int = 16, wind
     one named removed_words or matches.
     """
     docs = docs.drop("removed_words", "matches")
-    prints = stored(fingerprints(docs, line, window), "fingerprints")
-    origins = prints.where("doc_id is not null").groupBy("hash").agg(
-        F.min(F.struct("doc_id", "word")).alias("origin"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    origins = stored(origins.where("low <> high").select("hash", "origin"), "fingerprint-origins")
-
-    places = origins.groupBy(F.col("origin.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct(F.col("origin.word").alias("word"), "hash")).alias("places"))
-    texts = join_keys(docs.select("doc_id", "text"), origins.select("origin.doc_id").distinct(), "doc_id", "left_semi")
-    around = _surroundings(texts.join(places, "doc_id"), line, window).groupBy("hash").agg(F.first("around").alias("around"))
-
-    later = prints.join(origins, "hash").where("doc_id <> origin.doc_id").select("hash", "doc_id", "word")
-    matches = stored(later.join(around, "hash").groupBy("doc_id").agg(
-        F.collect_list(F.struct("word", "hash", "around")).alias("matches")), "repeated-lines")
+    prints = stored(fingerprints(docs, line, window).where("doc_id is not null"), "fingerprints")
+    places = stored(_in_several(prints).groupBy("doc_id").agg(F.collect_list("hash").alias("places")), "repeated-places")
+    texts = join_keys(docs.select("doc_id", "text"), places.select("doc_id"), "doc_id", "left_semi")
+    lines = stored(_lines_near(texts.join(places, "doc_id"), line, window), "lines-near-places")
+
+    later = _in_several(lines).where("doc_id > low")
+    matches = stored(later.groupBy("doc_id").agg(F.collect_list("hash").alias("matches")), "repeated-lines")
     ids = matches.select("doc_id")
     touched = join_keys(docs, ids, "doc_id", "left_semi").join(matches, "doc_id").select(*docs.columns, "matches")
     others = join_keys(docs, ids, "doc_id", "left_anti").withColumn("matches", F.lit(None).cast(touched.schema["matches"].dataType))
-    return _delete(touched.unionByName(others), line, window, least)
+    return _delete(touched.unionByName(others), line, least)

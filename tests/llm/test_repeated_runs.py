@@ -55,11 +55,26 @@ def test_shared_passages_go_from_later_documents(spark):
             assert row.text == text
 
 
+def test_a_partial_or_edited_first_copy_hides_no_whole_one(spark):
+    """Invented passages: a first document has a part or an edited copy, the next two the whole."""
+    rng = random.Random(6)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 600, 3):
+        passage = fresh(rng.randint(55, 99))
+        first = passage[:48] if i % 2 else passage[:30] + ["edited"] + passage[31:]
+        rows += [(i + n, " ".join(fresh(20) + own + fresh(20))) for n, own in enumerate((first, passage, passage))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in without_repeated_runs(docs.repartition(5)).collect()}
+    assert got == expected(rows)
+    assert all(len(got[i]) == 40 for i in range(2, 600, 3))
+
+
 def test_white_space_around_a_deleted_run(spark):
     run = " ".join(f"w{i}" for i in range(60))
-    rows = [(1, run), (2, f"a b {run} c d"), (3, f"a b\n{run}\nc d"), (4, f"a {run}\n c"), (5, run)]
+    rows = [(1, run), (2, f"a b {run} c d"), (3, f"e f\n{run}\ng h"), (4, f"i {run}\n j"), (5, run)]
     got = {r.doc_id: r.text for r in without_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: run, 2: "a b c d", 3: "a b\nc d", 4: "a\n c", 5: ""}
+    assert got == {1: run, 2: "a b c d", 3: "e f\ng h", 4: "i\n j", 5: ""}
 
 
 def test_no_rows_and_repeated_or_missing_ids(spark):
