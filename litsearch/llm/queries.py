@@ -1,7 +1,8 @@
 """Named jobs over a corpus folder: (spark, folder) -> DataFrame.
 
 The folder holds Parquet tables: documents (doc_id, text, lang, source), embeddings (vec_id,
-embedding), labels (doc_id, toxic) and conversations (conv_id, turn, role, text).
+embedding), labels (doc_id, toxic), benchmark (text), pages (page_id, url) and conversations
+(conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -13,15 +14,26 @@ from litsearch.llm.chat_tree import prefix_tree, read_back
 from litsearch.llm.compression import toxicity, train
 from litsearch.llm.curriculum import training_positions
 from litsearch.llm.divergence import with_divergence
+from litsearch.llm.importance import resample
+from litsearch.llm.lookup_clusters import cluster_vectors
 from litsearch.llm.near_duplicates import near_duplicates
 from litsearch.llm.packing import pack, token_pieces
 from litsearch.llm.repeated_runs import without_repeated_runs
 from litsearch.llm.storage import stored
 from litsearch.llm.top_products import top_products
+from litsearch.llm.url_rules import ALLOW, BLOCK, judge_urls
 from litsearch.llm.weak_labels import with_quality
 
 TOKENIZER = "byte_bpe_50k.json"
 
+#: Which hosts and paths a crawl leaves out, and exceptions: (host, path, verdict).
+CRAWL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -95,3 +107,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 50 words or more that stand in earlier ones."""
     return without_repeated_runs(_documents(spark, folder)).select("doc_id", "text", "removed_words")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict of the crawl rules on every page's url, and the rule that decided."""
+    rules = spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string")
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the 64-dimensional vectors, on values in steps of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(finite)
+    return cluster_vectors(vectors.select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("embedding")))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by how much their wording is like the benchmark's."""
+    return resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
