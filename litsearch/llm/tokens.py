@@ -2,8 +2,8 @@
 
 Such a tokenizer never joins white space to a non-space before it, nor punctuation to a letter
 before it. So a text is cut at these places, each distinct piece is encoded once per task, and
-texts are put together from the pieces' ids. The ids equal those of encoding the
-whole text at once; strings of special tokens in a text count as ordinary text.
+texts are put together from the pieces' ids. The file's added tokens, such as an end-of-text mark,
+are pieces of their own with their own id. The ids equal those of encoding the whole text at once.
 
 The file is a byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library. Its
 vocabulary is read from there and applied by ``tiktoken``, which gives the same ids several times
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain, repeat
 
 import numpy as np
@@ -59,12 +60,13 @@ def read_encoding(path: str) -> tiktoken.Encoding:
     """The encoding of a tokenizer file. Its tokens are written with one printable character a
     byte: printable Latin-1 bytes as themselves, the others in order from U+0100 on."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token != "<|endoftext|>"}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 class PieceEncoder:
@@ -72,6 +74,9 @@ class PieceEncoder:
 
     def __init__(self, tokenizer: str):
         self.encoding = read_encoding(tokenizer_path(tokenizer))
+        self.added = {token: [self.encoding.encode_single_token(token)] for token in self.encoding.special_tokens_set}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.find_added = re.compile(b"|".join(re.escape(token.encode()) for token in longest_first) or b"(?!)").finditer
         self._forget()
 
     def _forget(self) -> None:
@@ -81,7 +86,7 @@ class PieceEncoder:
         self.used = 0
 
     def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        encoded = list(map(self.encoding.encode_ordinary, pieces))
+        encoded = [self.added.get(piece) or self.encoding.encode_ordinary(piece) for piece in pieces]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         after, first = self.used + np.cumsum(sizes), len(self.slots)
         if after[-1] > len(self.ids):
@@ -95,8 +100,12 @@ class PieceEncoder:
 
     def encode(self, block: hashing.Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block's texts, and where each text's ids begin (and the last end)."""
-        data = block.data
+        data, raw = block.data, block.data.tobytes()
         cut = _cuts(data)
+        for first, end in zip(block.edges[:-1].tolist(), block.edges[1:].tolist()):
+            for found in self.find_added(raw, first, end):
+                cut[found.start() + 1:found.end()] = False
+                cut[[found.start(), *([found.end()] if found.end() < len(data) else [])]] = True
         cut[block.edges[:-1][block.edges[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
@@ -109,7 +118,7 @@ class PieceEncoder:
         slots = np.fromiter(map(self.slots.get, keys, repeat(-1)), np.int64, len(keys))
         new = np.flatnonzero(slots < 0)
         if len(new):
-            raw, known = data.tobytes(), len(self.slots)
+            known = len(self.slots)
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
             self._learn([keys[i] for i in new.tolist()], [raw[a:b].decode() for a, b in spans])
             slots[new] = np.arange(known, known + len(new))

@@ -115,9 +115,9 @@ def _features(text: Column) -> Column:
     return run(text)
 
 
-def _fit(features: np.ndarray, labels: np.ndarray, steps: int = 300) -> np.ndarray:
-    """Logistic regression with soft labels, both classes weighing the same; the last weight is the bias."""
-    inputs = np.hstack([features, np.ones((len(features), 1), np.float32)])
+def _fit(inputs: np.ndarray, labels: np.ndarray, steps: int = 300) -> np.ndarray:
+    """Logistic regression with soft labels, both classes weighing the same. The last column of
+    ``inputs`` is 1, so the last weight is the bias."""
     share = np.clip(labels.mean(), 0.01, 0.99)
     weight = (labels / share + (1 - labels) / (1 - share)) / 2 / len(labels)
     weights, mean, square = np.zeros((3, inputs.shape[1]), np.float32)
@@ -170,7 +170,12 @@ def with_quality(docs: DataFrame, threshold: float = 0.5, sample: int = 3000) ->
         return docs.withColumns({"quality": F.lit(1.0), "kept": F.lit(True)})
     keys = docs.sparkSession.createDataFrame([(k,) for k in picked], "order long")
     chosen = docs.select("text", order.alias("order")).join(F.broadcast(keys), "order").dropDuplicates(["order"])
-    rows = chosen.select("order", _features(F.col("text")).alias("shares")).collect()
-    features = np.stack([np.frombuffer(r.shares, np.float16) for r in rows]).astype(np.float32)
-    weights = _fit(features, np.array([picked[r.order] for r in rows], np.float32))
+    # The sample is the largest thing that the driver holds, so it is converted row by row into one matrix.
+    rows = chosen.select("order", _features(F.col("text")).alias("shares")).toArrow()
+    inputs = np.ones((len(rows), DIMENSIONS + 3 * LABELLERS + 1), np.float32)
+    for i, shares in enumerate(rows["shares"]):
+        inputs[i, :-1] = np.frombuffer(shares.as_buffer(), np.float16)
+    labels = np.array([picked[order] for order in rows["order"].to_pylist()], np.float32)
+    del rows
+    weights = _fit(inputs, labels)
     return docs.withColumn("quality", quality_score(F.col("text"), weights)).withColumn("kept", F.col("quality") >= threshold)

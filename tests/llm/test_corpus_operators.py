@@ -16,7 +16,7 @@ from litsearch.llm.weak_labels import with_quality
 
 TOKENIZER = "byte_bpe_50k.json"
 DOCS = "doc_id long, text string, lang string, source string, size int, kept string"
-ODD = [None, "", " \n ", "one", "Ünï côde 中文 　 x's  y\n\n z ", "again " * 3000, "<|endoftext|> </s>"]
+ODD = [None, "", " \n ", "one", "Ünï côde 中文 　 x's  y\n\n z ", "again " * 3000, "<|endoftext|> </s>", "a  <|endoftext|> b<|endoftext|><|endoftext", "|><|endoftext|>"]
 
 
 def odd_docs(spark):
@@ -30,7 +30,6 @@ def reference_ids(text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
