@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from litsearch.operators.joins import materialise
 from litsearch.schema import FIELD_LABELS, FIELD_WEIGHTS, FLAT_SEARCH_FIELDS
 
-_LOWER = "__lc_{}"
+_LOWER = "__lowered"
 _HITS = "__hits"
 
 
@@ -52,16 +52,15 @@ class TermHits:
         self.terms = list(terms)
         self.labels = [label for label in FIELD_LABELS if label in fields]
         self.columns = df.columns
-        lowered = df.select(
-            *df.columns,
-            *[F.lower(F.coalesce(fields[label], F.lit(""))).alias(_LOWER.format(label)) for label in self.labels],
-        )
+        # A generator keeps the lower-casing out of the function below, which runs for each term.
+        texts = F.struct(*[F.lower(F.coalesce(fields[label], F.lit(""))).alias(label) for label in self.labels])
+        lowered = df.select(*df.columns, F.explode(F.array(texts)).alias(_LOWER))
         listed = F.lit(json.dumps(self.terms, ensure_ascii=False))
         both = F.arrays_zip(
             F.from_json(listed, "array<string>").alias("term"), F.from_json(F.lower(listed), "array<string>").alias("lower"))
 
         def test(entry: Column, place: Column) -> Column:
-            found = [F.contains(F.col(_LOWER.format(label)), entry["lower"]).alias(label) for label in self.labels]
+            found = [F.contains(F.col(_LOWER)[label], entry["lower"]).alias(label) for label in self.labels]
             return F.struct(place.cast("int").alias("term_pos"), entry["term"].alias("term"), *found)
 
         hits = F.filter(F.transform(both, test), lambda h: _any([h[label] for label in self.labels]))

@@ -1,46 +1,34 @@
 """Keep stored tables current as deliveries land: replace a file's rows by file.
 
-A maintained table is Parquet in one folder per batch. A batch of deliveries writes only its own
-rows, and beside them the narrow list of files that it delivered. A commit that names all batches
-is then published atomically (see ``sinks.tables``). Of each file a reader takes the rows of the
-newest batch that delivered it, so a batch replaces its files whole, and a file that lost all its
-records leaves no row. A reader sees the table before or after a batch, never half of one.
-
-A batch costs what its own files cost, however large the table is. ``compact`` writes all current
-rows as one batch, which keeps the number of folders small. Nothing is deleted: earlier folders
-stay for readers still using them, and removing them is the owner's retention choice.
-
-Beside the table, the ledger ``_applied`` records every delivery applied (delivery_id,
-path, received_at). A delivery is applied only if it is newer, by (received_at,
-delivery_id), than every delivery of its path already applied; so a rerun of a batch,
-a resumed run, or a restarted stream re-applying its last batch changes nothing.
-
-The ledger is appended after the table's commit. A failure between the two leaves the
-batch unrecorded; applying it again gives the same table, because replacement by file
-is idempotent.
+Every batch of deliveries is one new write of the table (see ``sinks.tables``). It holds the rows of
+the delivered files and, in a part of its own, the deliveries themselves. Of each file a reader takes
+the rows of the write that holds its newest delivery, by (received_at, delivery_id). So a batch
+replaces its files whole, a file that lost all its records leaves no row, and a batch costs what its
+own files cost, however large the table is.
+
+The stored deliveries also tell what has been applied: a delivery counts only if it is newer than
+every applied one of its path. A rerun of a batch, a resumed run, or a restarted stream that repeats
+its last batch therefore changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from litsearch.operators import ingest as ing
 from litsearch.operators.joins import join_keys, materialise
-from litsearch.sinks.tables import commit_version, latest_commit, path_exists
+from litsearch.sinks.tables import WRITE, complete_writes, write_snapshot
 from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, in_flat_layout, in_nested_layout, latest_deliveries, repair,
 )
 from litsearch.sources.splits import spread
 
-BATCH = "file_batch"
-LEDGER = "_applied"
+PART, ROWS, DELIVERIES = "part", "rows", "deliveries"
+DELIVERY = ["received_at", "delivery_id"]
 
 
 @dataclass(frozen=True)
@@ -49,59 +37,26 @@ class MaintainedTable:
 
     path: str
 
-    @property
-    def ledger(self) -> str:
-        return f"{self.path.rstrip('/')}/{LEDGER}"
 
-    @property
-    def data(self) -> str:
-        return f"{self.path.rstrip('/')}/data"
+def _stored(spark: SparkSession, table: MaintainedTable) -> DataFrame | None:
+    """All rows and deliveries of all complete writes, or None before the first one."""
+    writes = complete_writes(spark, table.path)
+    return spark.read.option("basePath", table.path).parquet(*writes) if writes else None
 
 
-class ConcurrentUpdate(RuntimeError):
-    """Another writer committed a new version of the table during this batch."""
-
-
-def _state(spark: SparkSession, table: MaintainedTable) -> tuple[int, dict] | None:
-    """The newest committed version and its state: the schema and the names of the batches."""
-    found = latest_commit(spark, table.data)
-    if found is None:
-        return None
-    version, text = found
-    return version, json.loads(text)
-
-
-def read_ledger(spark: SparkSession, table: MaintainedTable) -> DataFrame | None:
-    if not path_exists(spark, f"{table.ledger}/_SUCCESS"):
-        return None
-    return spark.read.parquet(table.ledger)
-
-
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType, batches: list[str]) -> DataFrame:
-    """The rows of ``batches`` under ``root``, with the batch's name in ``file_batch``."""
-    whole = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
-    return spark.read.schema(whole).option("basePath", root).parquet(*[f"{root}/{BATCH}={b}" for b in batches])
-
-
-def _current(spark: SparkSession, table: MaintainedTable, state: dict) -> DataFrame:
-    """Of each file the rows of the newest batch that delivered it.
+def read_maintained(spark: SparkSession, table: MaintainedTable, columns: list[str]) -> DataFrame | None:
+    """The table's current rows (the listed columns), or None before the first batch.
 
-    Files delivered by several batches are few, so their older (file, batch) pairs are taken
+    Files delivered by several batches are few, so their older (file, write) pairs are taken
     out of the rows by a join that leaves the rows in place while the pairs are small.
     """
-    schema = T.StructType.fromJson(json.loads(state["schema"]))
-    rows = _read_batches(spark, f"{table.data}/rows", schema, state["batches"])
-    files = _read_batches(spark, f"{table.data}/files", T.StructType().add("source_file", "string"), state["batches"])
-    newest = files.groupBy("source_file").agg(F.max(BATCH).alias("newest"), F.count("*").alias("n")).where("n > 1")
-    replaced = files.join(newest, "source_file").where(F.col(BATCH) < F.col("newest")).select("source_file", BATCH)
-    return join_keys(rows, replaced, ["source_file", BATCH], "left_anti").select(*schema.names)
-
-
-def read_maintained(spark: SparkSession, table: MaintainedTable, columns: list[str]) -> DataFrame | None:
-    """The table's rows (the listed columns) as of its newest commit, or None before
-    the first one."""
-    found = _state(spark, table)
-    return None if found is None else _current(spark, table, found[1]).select(*columns)
+    stored = _stored(spark, table)
+    if stored is None:
+        return None
+    files = stored.where(F.col(PART) == DELIVERIES).select("source_file", WRITE, F.struct(*DELIVERY, WRITE).alias("delivery"))
+    newest = files.groupBy("source_file").agg(F.max("delivery").alias("newest"), F.count("*").alias("n")).where("n > 1")
+    replaced = files.join(newest, "source_file").where(F.col("delivery") < F.col("newest")).select("source_file", WRITE)
+    return join_keys(stored.where(F.col(PART) == ROWS), replaced, ["source_file", WRITE], "left_anti").select(*columns)
 
 
 def pending_deliveries(deliveries: DataFrame, table: MaintainedTable) -> DataFrame:
@@ -109,11 +64,12 @@ def pending_deliveries(deliveries: DataFrame, table: MaintainedTable) -> DataFra
     delivery of their path, the latest of each path."""
     keys = ["delivery_id", "path", "received_at"]
     latest = latest_deliveries(deliveries.select(*keys))
-    ledger = read_ledger(deliveries.sparkSession, table)
-    if ledger is None:
+    stored = _stored(deliveries.sparkSession, table)
+    if stored is None:
         return latest
-    applied = ledger.groupBy("path").agg(F.max(F.struct("received_at", "delivery_id")).alias("__applied"))
-    newer = F.col("__applied").isNull() | (F.struct("received_at", "delivery_id") > F.col("__applied"))
+    applied = stored.where(F.col(PART) == DELIVERIES).groupBy(F.col("source_file").alias("path")).agg(
+        F.max(F.struct(*DELIVERY)).alias("applied"))
+    newer = F.col("applied").isNull() | (F.struct(*DELIVERY) > F.col("applied"))
     return latest.join(applied, "path", "left").where(newer).select(*keys)
 
 
@@ -138,54 +94,25 @@ def apply_deliveries(
 
     ``tables`` pairs each table with a function from the batch's typed articles to its
     new rows (which must carry ``source_file``). ``quarantine``, if given, is kept by
-    file too, with the batch's malformed records (key, error, markup). The batch is
-    parsed once and stored, and every table is derived from that. Returns the
-    number of deliveries applied.
+    file too, with the batch's malformed records (key, error, markup). ``ledger_table`` is the
+    one of ``tables`` whose deliveries tell what has been applied. It is written last, so after a
+    failure the whole batch is applied again. The batch is parsed once and stored, and every
+    table is derived from that. Returns the number of deliveries applied.
     """
     pending = materialise(pending_deliveries(deliveries, ledger_table))
     applied = pending.count()
     if applied == 0:
         return 0
-    files = pending.select(F.col("path").alias("source_file"))
     parsed = materialise(quarantined_rows(join_keys(deliveries, pending.select("delivery_id"), "delivery_id", "left_semi")))
     articles = ing.accepted(parsed)
-    for table, derive in tables:
-        _replace_files(table, derive(articles), files)
     if quarantine is not None:
-        _replace_files(quarantine, ing.quarantined_records(parsed), files)
-    pending.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(ledger_table.ledger)
+        _add_batch(quarantine, ing.quarantined_records(parsed), pending)
+    for table, derive in sorted(tables, key=lambda pair: pair[0] == ledger_table):
+        _add_batch(table, derive(articles), pending)
     return applied
 
 
-def _write_batch(table: MaintainedTable, version: int, rows: DataFrame, files: DataFrame) -> str:
-    """Write a batch's rows and the files it delivers; return its name. Names sort by version."""
-    name = f"{version:012d}-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{table.data}/rows/{BATCH}={name}")
-    files.write.parquet(f"{table.data}/files/{BATCH}={name}")
-    return name
-
-
-def _publish(spark: SparkSession, table: MaintainedTable, version: int, schema: str, batches: list[str]) -> None:
-    text = json.dumps({"schema": schema, "batches": batches}, separators=(",", ":"))
-    if not commit_version(spark, table.data, version, text):
-        raise ConcurrentUpdate(table.path)
-
-
-def _replace_files(table: MaintainedTable, new_rows: DataFrame, files: DataFrame) -> None:
-    """Add a batch in which ``new_rows`` are all rows of ``files`` (source_file)."""
-    spark = new_rows.sparkSession
-    version, state = _state(spark, table) or (-1, {"schema": new_rows.schema.json(), "batches": []})
-    columns = T.StructType.fromJson(json.loads(state["schema"])).names
-    name = _write_batch(table, version + 1, new_rows.select(*columns), files)
-    _publish(spark, table, version + 1, state["schema"], [*state["batches"], name])
-
-
-def compact(spark: SparkSession, table: MaintainedTable) -> None:
-    """Write the table's current rows as a single batch, so that readers open fewer folders."""
-    found = _state(spark, table)
-    if found is None or len(found[1]["batches"]) < 2:
-        return
-    version, state = found
-    rows = _current(spark, table, state)
-    name = _write_batch(table, version + 1, rows, rows.select("source_file").distinct())
-    _publish(spark, table, version + 1, state["schema"], [name])
+def _add_batch(table: MaintainedTable, rows: DataFrame, deliveries: DataFrame) -> None:
+    """Write ``rows``, all rows of the delivered files, together with the deliveries."""
+    delivered = deliveries.select(F.col("path").alias("source_file"), *DELIVERY, F.lit(DELIVERIES).alias(PART))
+    write_snapshot(rows.withColumn(PART, F.lit(ROWS)).unionByName(delivered, allowMissingColumns=True), table.path, (PART,))

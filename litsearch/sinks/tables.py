@@ -1,134 +1,47 @@
-"""Table snapshots that replace the previous table whole.
+"""Stored tables: each write is a new Parquet folder, complete once Spark has marked it so.
 
-A table folder holds one data folder per write (``data-<id>``) and a commit log
-``_commits/<version>``, each commit naming the data folder it publishes. A write puts
-all its files first. It then writes the next commit under a draft name and renames it,
-refusing to replace a commit. So a reader, which follows the newest commit, sees either
-the previous table or the new one, never a half-written one. On HDFS, where such a rename
-is one step, two concurrent writers cannot both win a version either. Local disks check for the
-target first and object stores copy the file, so there a table must have a single writer.
-Earlier data folders are left in place for readers still using them; removing them is
-the owner's retention choice.
+Spark's writer puts ``_SUCCESS`` into a folder when all its files are there. Readers look only at
+folders that have it, so they see a write whole or not at all, and a failed one never. Folder names
+sort by the time of writing. Earlier folders stay for readers still using them; removing them is the
+owner's retention choice.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-COMMITS = "_commits"
-_WIDTH = 20
+WRITE = "written"
 
 
 class NoSnapshot(LookupError):
-    """The table folder holds no committed snapshot."""
+    """The table folder holds no complete write."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    fs, log = _fs(spark, f"{table.rstrip('/')}/{COMMITS}")
-    if not fs.exists(log):
-        return []
-    out = []
-    for status in fs.listStatus(log):
-        name = status.getPath().getName()
-        if name.isdigit():
-            out.append((int(name), status.getPath().toString()))
-    return sorted(out)
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return reader.readLine() or ""
-    finally:
-        stream.close()
-
-
-def _create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``, whole from the start; False if it already exists."""
-    fs, target = _fs(spark, path)
-    sc = spark.sparkContext
-    hadoop = sc._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(target.getParent(), f"draft-{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    keep_existing = sc._gateway.new_array(hadoop.Options.Rename, 1)
-    keep_existing[0] = hadoop.Options.Rename.NONE
-    try:
-        hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(draft, target, keep_existing)
-    except Py4JJavaError as error:
-        fs.delete(draft, False)
-        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
-            return False
-        raise
-    return True
-
-
-def current_data_path(spark: SparkSession, table: str) -> str:
-    """The data folder the newest commit publishes."""
-    versions = _versions(spark, table)
-    if not versions:
-        raise NoSnapshot(table)
-    return f"{table.rstrip('/')}/{_read_text(spark, versions[-1][1]).strip()}"
+def complete_writes(spark: SparkSession, table: str) -> list[str]:
+    """The folders of all complete writes to ``table``, oldest first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{WRITE}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(str(status.getPath().getParent()) for status in found)
 
 
 def write_snapshot(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the table's new snapshot and publish it; return its data folder.
+    """Add ``df`` to ``table`` as a new write; return its folder.
 
-    ``partition_by`` lays the files out by those columns, so a filter on them reads
-    only matching folders.
+    ``partition_by`` lays the files out by those columns, so a filter on them reads only
+    matching folders.
     """
-    spark = df.sparkSession
-    name = f"data-{uuid.uuid4().hex}"
-    data = f"{table.rstrip('/')}/{name}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(data)
-    while True:
-        versions = _versions(spark, table)
-        nxt = versions[-1][0] + 1 if versions else 0
-        if _create_text(spark, f"{table.rstrip('/')}/{COMMITS}/{nxt:0{_WIDTH}d}", name):
-            return data
+    path = f"{table.rstrip('/')}/{WRITE}={time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return path
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The table's newest committed snapshot."""
-    data = current_data_path(spark, table)
-    return spark.read.option("basePath", data).parquet(data)
-
-
-def latest_commit(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """The newest commit of ``table``: (version, its one-line text), or None."""
-    versions = _versions(spark, table)
-    if not versions:
-        return None
-    version, path = versions[-1]
-    return version, _read_text(spark, path)
-
-
-def commit_version(spark: SparkSession, table: str, version: int, text: str) -> bool:
-    """Publish commit ``version`` holding one line of ``text``; False if that version
-    already exists (another writer committed first)."""
-    return _create_text(spark, f"{table.rstrip('/')}/{COMMITS}/{version:0{_WIDTH}d}", text)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    """The newest complete write, which replaces all earlier ones."""
+    writes = complete_writes(spark, table)
+    if not writes:
+        raise NoSnapshot(table)
+    return spark.read.parquet(writes[-1])

@@ -145,25 +145,23 @@ def rows_of(df):
 
 
 def test_a_batch_writes_only_its_own_rows_and_can_be_repeated(spark, small_dir, scratch):
-    from litsearch.operators.upsert import compact
-    from litsearch.sinks.tables import commit_version
+    from litsearch.sinks.tables import complete_writes
 
     deliveries = ij.volume_files(spark, small_dir)
-    table = MaintainedTable(f"{scratch}/articles")
-    apply_deliveries(deliveries, [(table, lambda a: a)], table)
+    table, matches = MaintainedTable(f"{scratch}/articles"), MaintainedTable(f"{scratch}/copy")
+    both = [(table, lambda a: a), (matches, lambda a: a)]
+    apply_deliveries(deliveries, both, table)
     before = rows(read_maintained(spark, table, TYPED_COLUMNS))
     one = read_maintained(spark, table, ["source_file"]).first().source_file
-    # A second ledger that knows nothing stands for a failure before the ledger was written.
-    forgetful = MaintainedTable(f"{scratch}/other-ledger")
-    assert apply_deliveries(deliveries.where(F.col("path") == one), [(table, lambda a: a)], forgetful) == 1
-    stored_rows = spark.read.parquet(f"{table.data}/rows")
-    newest = stored_rows.agg(F.max("file_batch")).first()[0]
-    assert {r[0] for r in stored_rows.where(F.col("file_batch") == newest).select("source_file").collect()} == {one}
-    assert rows(read_maintained(spark, table, TYPED_COLUMNS)) == before
-    compact(spark, table)
-    assert rows(read_maintained(spark, table, TYPED_COLUMNS)) == before
-    assert not commit_version(spark, table.data, 2, "lost")  # a commit is never replaced
-    # An unfinished commit is not seen.
-    with open(f"{table.data}/_commits/draft-1", "w"):
-        pass
-    assert rows(read_maintained(spark, table, TYPED_COLUMNS)) == before
+    # A table that knows no deliveries stands for a failure before the last table was written.
+    forgetful = MaintainedTable(f"{scratch}/articles-after-failure")
+    again = [(forgetful, lambda a: a), (matches, lambda a: a)]
+    assert apply_deliveries(deliveries.where(F.col("path") == one), again, forgetful) == 1
+    newest = spark.read.parquet(complete_writes(spark, matches.path)[-1]).where("part = 'rows'")
+    assert {r[0] for r in newest.select("source_file").collect()} == {one}
+    assert rows(read_maintained(spark, matches, TYPED_COLUMNS)) == before
+    # A write that never finished has no mark and is not seen.
+    unfinished = f"{matches.path}/written=99999999999999999999-x"
+    newest.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    assert len(complete_writes(spark, matches.path)) == 2
+    assert rows(read_maintained(spark, matches, TYPED_COLUMNS)) == before

@@ -89,3 +89,10 @@ def test_latest_delivery_moves_no_file_bytes(spark, small_dir):
     for line in text.split("\n"):
         if "Exchange" in line:
             assert "content" not in line
+
+
+@pytest.mark.parametrize("job", [sj.keyword_filter, sj.term_hit_summary, ij.search_typed_articles])
+def test_texts_are_lower_cased_once_and_not_for_each_term(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    tests = [line for line in plan.split("\n") if "lambdafunction" in line and "Contains(" in line]
+    assert tests and not any("lower(" in line for line in tests)

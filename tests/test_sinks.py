@@ -20,7 +20,7 @@ def test_snapshot_replaces_previous_table(spark, scratch):
     write_snapshot(spark.range(5).toDF("x"), table)
     write_snapshot(spark.range(3).toDF("x"), table)
     assert sorted(r.x for r in read_snapshot(spark, table).collect()) == [0, 1, 2]
-    assert len(glob.glob(f"{table}/_commits/*")) >= 2
+    assert len(glob.glob(f"{table}/*/_SUCCESS")) == 2
 
 
 def test_write_articles_reads_back_the_ingest(spark, small_dir):
