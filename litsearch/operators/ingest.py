@@ -397,17 +397,17 @@ def carry_forward(articles: DataFrame, suffix: str = "") -> DataFrame:
     return articles.withColumns({c + suffix: F.when(~F.col("__has")[c], v) for c, v in filled.items()})
 
 
-def ingest(files: DataFrame, kind: str, carry: bool = False, both: bool = False) -> DataFrame:
+def ingest(files: DataFrame, kind: str, carry: bool = False, both: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed article table of repaired archive files ``(path, content)``.
 
     One row per well-formed article record, keyed by (source_file, article_pos), with
     the file's merged header. ``carry`` fills pages and full text from earlier records
     of the file, as older output did. ``both`` keeps the record's own values and adds
     what carry-forward would put in their place, so one parse serves both readings
-    (see ``choose_inherited``).
+    (see ``choose_inherited``). Columns of ``files`` named in ``keep`` follow the typed ones.
     """
-    headed = with_header(files.select("path", "content"), kind)
-    recs = records(headed, keep=("__header",))
+    headed = with_header(files.select("path", "content", *keep), kind)
+    recs = records(headed, keep=("__header", *keep))
     articles = article_fields(parsed_records(checked_records(recs)))
     if carry:
         articles = carry_forward(articles)
@@ -416,7 +416,7 @@ def ingest(files: DataFrame, kind: str, carry: bool = False, both: bool = False)
         extra = tuple(F.col("__has")[c].alias(f"{c}__present") for c in INHERITED) + tuple(
             F.col(c + INHERITED_SUFFIX) for c in INHERITED)
         return _typed_columns(articles, extra=extra)
-    return _typed_columns(articles).select(*TYPED_COLUMNS)
+    return _typed_columns(articles, extra=tuple(F.col(c) for c in keep)).select(*TYPED_COLUMNS, *keep)
 
 
 def choose_inherited(both: DataFrame, carry: bool) -> DataFrame:
@@ -517,6 +517,16 @@ def both_archives(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def ingest_each(deliveries: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Typed articles of every delivery in either archive layout, superseded ones too, with the
+    delivery's columns ``keep``."""
+    path, columns = F.col("path"), ["path", "content", *keep]
+    nested = deliveries.where(in_nested_layout(path, PROCEEDINGS_ROOT)).select(*columns)
+    flat = deliveries.where(in_flat_layout(path, PERIODICALS_ROOT)).select(*columns)
+    return ingest(repair(spread(nested, "path")), PROCEEDINGS, keep=keep).unionByName(
+        ingest(repair(spread(flat, "path")), PERIODICALS, keep=keep))
+
+
 def ingest_deliveries(deliveries: DataFrame, carry: bool = False) -> DataFrame:
     """Typed articles of both archives of a delivery table."""
     proceedings, periodicals = both_archives(deliveries)

@@ -17,10 +17,14 @@ from litsearch.functions.text import leading_int
 from litsearch.functions.text import strip_markup as strip_markup_col
 from litsearch.functions.xml import repaired_text
 from litsearch.operators import ingest as ing
+from litsearch.operators import suggestions
 from litsearch.operators.authors import publication_counts
+from litsearch.operators.corpus import PLACE, one_row_per_article
+from litsearch.operators.history import article_versions, articles_now_and_then, new_matches
+from litsearch.operators.joins import materialise
 from litsearch.operators.keywords import TermHits, typed_fields
-from litsearch.plans.tables import table, table_path, term_files
-from litsearch.schema import TYPED_COLUMNS
+from litsearch.plans.tables import legacy, table, table_path, term_files
+from litsearch.schema import FLAT_COLUMNS, TYPED_COLUMNS
 from litsearch.sinks.tables import read_snapshot, write_snapshot
 from litsearch.sources import deliveries as dl
 from litsearch.sources.splits import spread
@@ -336,6 +340,17 @@ def flat_export_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.to_flat(ing.ingest(_archive(spark, data_dir, ing.PROCEEDINGS), ing.PROCEEDINGS))
 
 
+def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one corpus a literature review searches: both archives and the older flat table, each
+    article once, stored as a table that replaces the previous one."""
+    parsed = flat.to_flat(articles(spark, data_dir), keep=tuple(KEY)).withColumnRenamed("source_file", "file")
+    parsed = parsed.withColumns({"row": F.col("article_pos").cast("bigint"), "origin": F.lit("archive")})
+    older = legacy(spark, data_dir, ordered=True).select("*", "stored_order.*").withColumn("origin", F.lit("legacy"))
+    columns = [*FLAT_COLUMNS, *PLACE]
+    candidates = materialise(parsed.select(*columns)).union(older.select(*columns))
+    return _stored(one_row_per_article(candidates, "archive"), "review_corpus")
+
+
 def reconcile_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article id on either side: row counts, and the differing flat columns when
     each side holds the id exactly once.
@@ -344,9 +359,6 @@ def reconcile_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     so the full outer join moves one row per id and side. The long text columns are
     compared by SHA-256 digest, so no article text is shuffled.
     """
-    from litsearch.plans.tables import legacy
-    from litsearch.schema import FLAT_COLUMNS
-
     others = [c for c in FLAT_COLUMNS if c != "article_ids"]
     long_text = {"title", "abstracts", "full_text", "keywords", "authors", "author_instituions", "author_ids"}
 
@@ -374,12 +386,13 @@ def reconcile_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- search of typed articles
 
-def search_typed(articles_df: DataFrame, terms: list[str]) -> DataFrame:
-    """Typed articles hit by any term: key, article_id, score, included_keywords."""
-    narrow = articles_df.select(*KEY, "article_id", "title", "full_text", "abstract", "keywords")
+def search_typed(articles_df: DataFrame, terms: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed articles hit by any term: key, article_id, ``keep``, score, included_keywords."""
+    extra = [c for c in keep if c not in ("title", "full_text", "abstract", "keywords")]
+    narrow = articles_df.select(*KEY, "article_id", "title", "full_text", "abstract", "keywords", *extra)
     hits = TermHits(narrow, terms, typed_fields(narrow))
     return hits.matches().select(
-        *KEY, "article_id", hits.score().alias("score"), hits.matched_terms().alias("included_keywords")
+        *KEY, "article_id", *keep, hits.score().alias("score"), hits.matched_terms().alias("included_keywords")
     )
 
 
@@ -388,6 +401,33 @@ def search_typed_articles(spark: SparkSession, data_dir: str, terms: str = TOPIC
     return search_typed(articles(spark, data_dir), term_list(term_files(spark, data_dir), terms))
 
 
+def suggest_terms(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
+    """Author keywords that archive articles matching a topic list bear, with how typical each is
+    of them, as candidates for the list."""
+    return suggestions.suggest_terms(articles(spark, data_dir), term_list(term_files(spark, data_dir), terms))
+
+
+# ---------------------------------------------------------------- the archive over time
+
+def article_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each archived article with the time it was current, stored as a table.
+
+    ``operators.history.valid_at`` selects the articles as they stood at any time, so that a
+    review's search can be repeated as of its date.
+    """
+    return _stored(article_versions(volume_files(spark, data_dir)), "article_history")
+
+
+def update_search(spark: SparkSession, data_dir: str, since: str = "2025-01-01 00:00:00", terms: str = TOPICS) -> DataFrame:
+    """Archive articles that match a topic list now but did not at ``since`` (UTC), when the
+    review was last searched."""
+    moment = F.to_timestamp(F.lit(f"{since}Z"))
+    both = articles_now_and_then(volume_files(spark, data_dir), moment)
+    words = term_list(term_files(spark, data_dir), terms)
+    found = new_matches(materialise(search_typed(both, words, keep=("title", "now", "then"))))
+    return found.select(*KEY, "article_id", "title", "score", "included_keywords")
+
+
 # ---------------------------------------------------------------- incremental ingest
 
 def _new_article_table(spark: SparkSession, job: str) -> "MaintainedTable":

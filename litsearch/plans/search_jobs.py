@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsearch.functions.text import leading_int
+from litsearch.operators import contexts, suggestions
 from litsearch.operators import keywords as kw
 from litsearch.operators import search as srch
 from litsearch.operators import venues
@@ -103,6 +104,13 @@ WHERE (f.field = 'title' AND h_title) OR (f.field = 'full_text' AND h_full_text)
    OR (f.field = 'abstract' AND h_abstract) OR (f.field = 'keywords' AND h_keywords)"""
 
 
+def match_contexts(spark: SparkSession, data_dir: str, terms: str = TOPICS, width: int = 60) -> DataFrame:
+    """Every keyword hit within its surrounding text, so that a reviewer can tell real hits from
+    chance substrings."""
+    df = legacy(spark, data_dir).select("article_ids", "title", "full_text", "abstracts", "keywords")
+    return contexts.match_contexts(df, _terms(spark, data_dir, terms), width)
+
+
 def term_hit_summary(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
     """Per list entry: how many rows it hits overall and in each field."""
     df = legacy(spark, data_dir).select("title", "full_text", "abstracts", "keywords")
@@ -151,6 +159,28 @@ def conference_filter(spark: SparkSession, data_dir: str, conferences: str = CON
 CONFERENCE_FILTER_SQL = f"WITH {TERMS_CTE} SELECT {FLAT_A} FROM legacy_articles a WHERE {conference_cond(CONFERENCES)}"
 
 
+def conference_coverage(spark: SparkSession, data_dir: str, conferences: str = CONFERENCES,
+                        start: int = YEARS[0], end: int = YEARS[1]) -> DataFrame:
+    """Articles stored for each listed conference and year, and how many lack a text, so that gaps
+    are known before a search is trusted."""
+    return suggestions.conference_coverage(legacy(spark, data_dir), _terms(spark, data_dir, conferences), (start, end))
+
+
+CONFERENCE_COVERAGE_SQL = f"""WITH {TERMS_CTE},
+names AS (SELECT DISTINCT term AS conference FROM terms WHERE path = '{CONFERENCES}' AND term <> ''),
+grid AS (SELECT conference, y::INTEGER AS year FROM names, range({YEARS[0]}, {YEARS[1]} + 1) r(y)),
+stored AS (
+  SELECT n.conference, {YEAR} AS year, a.article_ids,
+    bool_and(length(coalesce(a.abstracts, '')) < 5) AS no_abstract, bool_and(length(coalesce(a.full_text, '')) < 5) AS no_text
+  FROM legacy_articles a JOIN names n ON starts_with(a.publication_acronym, n.conference)
+    AND substring(a.publication_acronym, length(n.conference) + 1, 1) IN (' ', '''')
+    AND length(a.publication_acronym) <= length(n.conference) + 4
+  GROUP BY ALL)
+SELECT conference, year, count(article_ids) AS articles, count(*) FILTER (WHERE no_abstract) AS without_abstract,
+  count(*) FILTER (WHERE no_text) AS without_full_text
+FROM grid LEFT JOIN stored USING (conference, year) GROUP BY ALL"""
+
+
 def journal_filter(spark: SparkSession, data_dir: str, journals: str = JOURNALS) -> DataFrame:
     """Rows whose venue contains a listed journal name and is longer than it."""
     return venues.journal_filter(legacy(spark, data_dir), _terms(spark, data_dir, journals))

@@ -30,6 +30,7 @@ JOBS = {
     "term_cooccurrence": (sj.term_cooccurrence, sj.TERM_COOCCURRENCE_SQL),
     "year_range": (sj.year_range, sj.YEAR_RANGE_SQL),
     "conference_filter": (sj.conference_filter, sj.CONFERENCE_FILTER_SQL),
+    "conference_coverage": (sj.conference_coverage, sj.CONFERENCE_COVERAGE_SQL),
     "journal_filter": (sj.journal_filter, sj.JOURNAL_FILTER_SQL),
     "search": (sj.search, sj.SEARCH_SQL),
     "flagship_search": (sj.flagship_search, sj.FLAGSHIP_SEARCH_SQL),
