@@ -6,7 +6,8 @@ A term hits a field when the lower-cased term is a substring of the lower-cased
 
 The term list travels in the plan as one constant. Each field is lower-cased once and each
 (term, field) test is one JVM ``contains``; the score, the matched terms and the
-provenance are all derived from that one list of hits, and no article leaves Spark.
+provenance are all derived from that one list of hits, and no article leaves Spark. Of a long
+list only the terms that an index finds likely are tested.
 """
 
 from __future__ import annotations
@@ -18,10 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsearch.operators.joins import materialise
+from litsearch.operators.term_index import with_candidates
 from litsearch.schema import FIELD_LABELS, FIELD_WEIGHTS, FLAT_SEARCH_FIELDS
 
 _LOWER = "__lowered"
 _HITS = "__hits"
+_LIKELY = "__likely"
+
+#: From this length on, a list is looked up by an index (``term_index``) instead of term by term.
+LONG_LIST = 400
 
 
 def flat_fields(df: DataFrame) -> dict[str, Column]:
@@ -55,15 +61,22 @@ class TermHits:
         # A generator keeps the lower-casing out of the function below, which runs for each term.
         texts = F.struct(*[F.lower(F.coalesce(fields[label], F.lit(""))).alias(label) for label in self.labels])
         lowered = df.select(*df.columns, F.explode(F.array(texts)).alias(_LOWER))
-        listed = F.lit(json.dumps(self.terms, ensure_ascii=False))
-        both = F.arrays_zip(
-            F.from_json(listed, "array<string>").alias("term"), F.from_json(F.lower(listed), "array<string>").alias("lower"))
-
-        def test(entry: Column, place: Column) -> Column:
-            found = [F.contains(F.col(_LOWER)[label], entry["lower"]).alias(label) for label in self.labels]
-            return F.struct(place.cast("int").alias("term_pos"), entry["term"].alias("term"), *found)
-
-        hits = F.filter(F.transform(both, test), lambda h: _any([h[label] for label in self.labels]))
+        text = F.lit(json.dumps(self.terms, ensure_ascii=False))
+        listed, lower = F.from_json(text, "array<string>"), F.from_json(F.lower(text), "array<string>")
+
+        def test(place: Column, term: Column, lower_term: Column) -> Column:
+            found = [F.contains(F.col(_LOWER)[label], lower_term).alias(label) for label in self.labels]
+            return F.struct(place.cast("int").alias("term_pos"), term.alias("term"), *found)
+
+        if len(self.terms) < LONG_LIST:
+            both = F.arrays_zip(listed.alias("term"), lower.alias("lower"))
+            tested = F.transform(both, lambda entry, place: test(place, entry["term"], entry["lower"]))
+        else:
+            terms_lower = df.sparkSession.range(1).select(lower).first()[0]
+            every = F.concat_ws("\n", *[F.col(_LOWER)[label] for label in self.labels])
+            lowered = with_candidates(lowered, every, terms_lower, _LIKELY)
+            tested = F.transform(_LIKELY, lambda place: test(place, F.get(listed, place), F.get(lower, place)))
+        hits = F.filter(tested, lambda h: _any([h[label] for label in self.labels]))
         self.frame = lowered.select(*df.columns, hits.alias(_HITS))
 
     def field_hit(self, label: str, places: Sequence[int] | None = None) -> Column:

@@ -1,5 +1,7 @@
 """Long term lists, report cells and CDATA sections, against values worked out by hand."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from litsearch.functions.xml import escape_bare_ampersands
@@ -40,3 +42,16 @@ def test_ampersands_outside_sections_only(spark):
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     assert dict(df.select("t", escape_bare_ampersands(F.col("t"))).collect()) == cases
+
+
+def test_the_index_of_a_long_list_finds_what_a_test_of_every_term_does(spark, monkeypatch):
+    """Made-up texts and terms over few letters, so that many terms hit."""
+    rng = random.Random(4)
+    word = lambda most: "".join(rng.choices(["a", "B", "ß", "İ", "Σ", " ", "\n", "😀", '"'], k=rng.randint(0, most)))
+    rows = [(str(i), word(60), word(9), None, word(2)) for i in range(80)]
+    df = spark.createDataFrame(rows, FLAT)
+    terms = [word(6) for _ in range(300)]
+    plain = sorted(map(str, kw.annotate(df, terms).collect()))
+    monkeypatch.setattr(kw, "LONG_LIST", 1)
+    assert sorted(map(str, kw.annotate(df, terms).collect())) == plain
+    assert kw.annotate(df, ["zzz"]).count() == 0
