@@ -79,17 +79,16 @@ class TermHits:
         hits = F.filter(tested, lambda h: _any([h[label] for label in self.labels]))
         self.frame = lowered.select(*df.columns, hits.alias(_HITS))
 
-    def field_hit(self, label: str, places: Sequence[int] | None = None) -> Column:
+    def field_hit(self, label: str, places: Column | None = None) -> Column:
         """At least one term, or one of those at ``places`` in the list, hits field ``label``."""
         if places is None:
             return F.exists(_HITS, lambda h: h[label])
-        wanted = F.from_json(F.lit(json.dumps(list(places))), "array<int>")
-        return F.exists(_HITS, lambda h: h[label] & F.array_contains(wanted, h["term_pos"]))
+        return F.exists(_HITS, lambda h: h[label] & F.array_contains(places, h["term_pos"]))
 
     def any_hit(self) -> Column:
         return F.size(_HITS) > 0
 
-    def score(self, places: Sequence[int] | None = None) -> Column:
+    def score(self, places: Column | None = None) -> Column:
         """title 2, full text 1.5, abstract 1, keywords 0.5; each field counts once."""
         parts = [F.when(self.field_hit(label, places), FIELD_WEIGHTS[label]).otherwise(0.0) for label in self.labels]
         return sum(parts, F.lit(0.0))

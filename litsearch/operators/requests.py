@@ -5,26 +5,28 @@ optional keyword list, an optional year range and at most one venue list. Reques
 small; the article tables they search are not, so execution is organised around scans
 of the article tables, not around requests:
 
-- plain requests over the same source are answered together in one scan: one hit
-  matrix over the union of their terms, one condition and score per request, and one
-  global aggregation with a count and a score sum per request;
-- id-based requests (``by_id``) over the same source are answered together too: one
-  hit matrix, one aggregation by id with the last matching row's score per request,
-  one join of the matched ids back to the rows, and one global aggregation.
+- plain requests over the same source are answered together in one scan: the hits of the
+  union of their terms are found once a row, and each row gives an id and a score for every
+  request that it meets, which are summed by request;
+- id-based requests (``by_id``) over the same source are answered together too: the last
+  matching row's score is kept by article id and request, and joined back to the rows.
+
+The requests themselves are one constant of the plan, so the plan is the same for any number.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litsearch.operators import search as srch
+from litsearch.functions.text import leading_int
 from litsearch.operators.joins import join_keys, materialise
 from litsearch.operators.keywords import TermHits, flat_fields
-from litsearch.schema import FIELD_LABELS
+from litsearch.operators.venues import is_conference, is_journal
 from litsearch.sources.terms import read_terms
 
 LIST_COLUMNS = ["keyword_list", "conference_list", "journal_list"]
@@ -138,41 +140,63 @@ def _vocabulary(reqs: Sequence[Request]) -> tuple[list[str], dict[str, int]]:
     return vocabulary, index
 
 
-def _match_and_score(hits: TermHits, index: dict[str, int], r: Request) -> tuple[Column, Column]:
-    """Whether request ``r``'s terms hit a row, and the row's score for them."""
-    places = sorted({index[t] for t in r.keywords or ()})
-    return _or([hits.field_hit(label, places) for label in FIELD_LABELS]), hits.score(places)
+_REQUEST = ("array<struct<request_id:bigint,places:array<int>,year_from:int,year_to:int,"
+            "conferences:array<string>,journals:array<string>>>")
 
 
-def _result_rows(totals: DataFrame, reqs: Sequence[Request]) -> DataFrame:
-    """One result row per request from a one-row frame of ``n<id>`` and ``s<id>``."""
-    rows = [
-        F.struct(
-            F.lit(r.request_id).cast("bigint").alias("request_id"),
-            F.lit(OK).alias("status"),
-            F.col(f"n{r.request_id}").cast("bigint").alias("row_count"),
-            F.col(f"s{r.request_id}").cast("double").alias("score_sum"),
-        )
-        for r in reqs
-    ]
-    return totals.select(F.inline(F.array(*rows)))
+def _as_constant(reqs: Sequence[Request], index: dict[str, int]) -> Column:
+    """The requests as one constant of the plan, which thus stays the same for any number of them.
+    ``places`` are the request's terms in the common vocabulary."""
+    rows = [{"request_id": r.request_id, "places": None if r.keywords is None else sorted({index[t] for t in r.keywords}),
+             "year_from": r.years and r.years[0], "year_to": r.years and r.years[1],
+             "conferences": r.conferences, "journals": r.journals} for r in reqs]
+    return F.from_json(F.lit(json.dumps(rows, ensure_ascii=False)), _REQUEST)
+
+
+def _venue_and_year(table: DataFrame) -> DataFrame:
+    """``table`` with the values that venue and year criteria read, computed once a row."""
+    facts = F.struct(leading_int(F.col("publication_year")).alias("year"), F.col("publication_acronym").alias("acronym"),
+                     F.col("publication_venue").alias("venue"))
+    return table.select("*", F.explode(F.array(facts)).alias("__facts"))
+
+
+def _meets_venue_and_year(request: Column) -> Column:
+    """The criteria of ``search.venue_year_condition`` for a request held as a value."""
+    facts = F.col("__facts")
+    return (
+        (request["year_from"].isNull() | (facts["year"] >= request["year_from"]))
+        & (request["year_to"].isNull() | (facts["year"] <= request["year_to"]))
+        & (request["conferences"].isNull()
+           | F.coalesce(F.exists(request["conferences"], lambda name: is_conference(facts["acronym"], name)), F.lit(False)))
+        & (request["journals"].isNull()
+           | F.coalesce(F.exists(request["journals"], lambda name: is_journal(facts["venue"], name)), F.lit(False)))
+    )
+
+
+def _totals(met: DataFrame, requests: Column) -> DataFrame:
+    """One result row per request from rows (request_id, score), one for each row it returns."""
+    found = met.groupBy("request_id").agg(F.count("*").alias("row_count"), F.sum("score").alias("score_sum"))
+    every = met.sparkSession.range(1).select(F.inline(requests)).select("request_id")
+    return every.join(F.broadcast(found), "request_id", "left").select(
+        "request_id", F.lit(OK).alias("status"), F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"), "score_sum")
 
 
 def _plain_results(table: DataFrame, reqs: Sequence[Request]) -> DataFrame:
-    """Row count and score sum of several plain requests over one table, in one scan."""
+    """Row count and score sum of several plain requests over one table, in one scan.
+
+    Each row is sent on once for each request that it meets, as an id and a score, and these are
+    summed in each task first.
+    """
     vocabulary, index = _vocabulary(reqs)
-    hits = TermHits(table, vocabulary, flat_fields(table))
-    aggs = []
-    for r in reqs:
-        cond = srch.venue_year_condition(r.years, r.conferences, r.journals)
-        if r.keywords is None:
-            score = F.lit(None).cast("double")
-        else:
-            matched, score = _match_and_score(hits, index, r)
-            cond = cond & matched
-        aggs.append(F.count(F.when(cond, F.lit(1))).alias(f"n{r.request_id}"))
-        aggs.append(F.sum(F.when(cond, score)).alias(f"s{r.request_id}"))
-    return _result_rows(hits.frame.agg(*aggs), reqs)
+    requests = _as_constant(reqs, index)
+    hits = TermHits(_venue_and_year(table), vocabulary, flat_fields(table))
+
+    def judged(request: Column) -> Column:
+        score = F.when(request["places"].isNotNull(), hits.score(request["places"]))
+        meets = _meets_venue_and_year(request) & (score.isNull() | (score > 0))
+        return F.when(meets, F.struct(request["request_id"].alias("request_id"), score.alias("score")))
+
+    return _totals(hits.frame.select(F.inline(F.array_compact(F.transform(requests, judged)))), requests)
 
 
 def _by_id_results(table: DataFrame, reqs: Sequence[Request], order_col: str = "stored_order",
@@ -181,40 +205,32 @@ def _by_id_results(table: DataFrame, reqs: Sequence[Request], order_col: str = "
 
     A request selects every row whose id some matching row bears, scores it with the
     last matching row of that id (by ``order_col``), then applies its venue and year
-    criteria. All requests share one pass: one hit matrix over the union of their
-    terms; one aggregation by id giving, per request, the score of the id's last
-    matching row (aggregated partially in each task, so a heavily repeated id is
-    reduced before the shuffle); one join of those ids back to the rows; and one
-    global aggregation with a count and a score sum per request. The per-id scores are
-    written once and broadcast to the rows when within the row bound.
+    criteria. All requests share one pass: each row gives a score for each request whose terms hit
+    it, the last of which is kept by id and request (in each task first, so a heavily repeated id
+    is reduced before the shuffle). The scores of an id, at most one a request, are then joined back
+    to the rows; they are written once and broadcast when within the byte bound.
     """
     vocabulary, index = _vocabulary(reqs)
+    requests = _as_constant(reqs, index)
     narrow = table.select(id_col, order_col, "title", "full_text", "abstracts", "keywords")
     hits = TermHits(narrow, vocabulary, flat_fields(narrow))
-    lasts = []
-    for r in reqs:
-        matched, score = _match_and_score(hits, index, r)
-        last = F.max(F.when(matched, F.struct(F.col(order_col).alias("o"), score.alias("s"))))
-        lasts.append(last["s"].alias(f"last{r.request_id}"))
-    any_match = _or([F.col(f"last{r.request_id}").isNotNull() for r in reqs])
-    per_id = materialise(hits.frame.groupBy(id_col).agg(*lasts).where(any_match))
-    rows = join_keys(table.drop(order_col), per_id, id_col, "inner")
-    aggs = []
-    for r in reqs:
-        last = F.col(f"last{r.request_id}")
-        cond = last.isNotNull() & srch.venue_year_condition(r.years, r.conferences, r.journals)
-        aggs.append(F.count(F.when(cond, F.lit(1))).alias(f"n{r.request_id}"))
-        aggs.append(F.sum(F.when(cond, last)).alias(f"s{r.request_id}"))
-    return _result_rows(rows.agg(*aggs), reqs)
-
-
-def _or(conds: list[Column]) -> Column:
-    if not conds:
-        return F.lit(False)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+
+    def scored(request: Column) -> Column:
+        score = hits.score(request["places"])
+        return F.when(score > 0, F.struct(request["request_id"].alias("request_id"), score.alias("score")))
+
+    each = hits.frame.select(id_col, order_col, F.inline(F.array_compact(F.transform(requests, scored))))
+    last = each.groupBy(id_col, "request_id").agg(F.max_by("score", order_col).alias("score"))
+    per_id = materialise(last.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("request_id", "score"))).alias("__scores")))
+    rows = join_keys(_venue_and_year(table.select(id_col, "publication_year", "publication_acronym", "publication_venue")),
+                     per_id, id_col, "inner")
+
+    def selected(request: Column) -> Column:
+        score = F.try_element_at("__scores", request["request_id"])
+        return F.when(score.isNotNull() & _meets_venue_and_year(request),
+                      F.struct(request["request_id"].alias("request_id"), score.alias("score")))
+
+    return _totals(rows.select(F.inline(F.array_compact(F.transform(requests, selected)))), requests)
 
 
 def run_requests(

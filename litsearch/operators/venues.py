@@ -34,19 +34,23 @@ def _pushable(test: Column, exact: Column) -> Column:
     return test & F.coalesce(exact, F.lit(False))
 
 
+def is_conference(acronym: Column, name: Column) -> Column:
+    """The acronym is ``name``, a space or an apostrophe, and at most three more characters."""
+    size = F.length(name)
+    return acronym.startswith(name) & acronym.substr(size + 1, F.lit(1)).isin(" ", "'") & (F.length(acronym) <= size + 4)
+
+
+def is_journal(venue: Column, name: Column) -> Column:
+    """The venue contains ``name`` and has more characters than it."""
+    return venue.contains(name) & (F.length(venue) > F.length(name))
+
+
 def conference_match(acronym: Column, names: Sequence[str]) -> Column:
     """The acronym starts with a listed name, the next character is a space or an
     apostrophe, and the part after the name has 1 to 4 characters."""
     if not names:
         return F.lit(False)
-    conds = []
-    for n in names:
-        k = len(n)
-        conds.append(
-            acronym.startswith(F.lit(n))
-            & acronym.substr(k + 1, 1).isin(" ", "'")
-            & (F.length(acronym) <= k + 4)
-        )
+    conds = [is_conference(acronym, F.lit(n)) for n in names]
     return _pushable(_any([acronym.startswith(F.lit(n)) for n in names]), _any(conds))
 
 
@@ -54,7 +58,7 @@ def journal_match(venue: Column, names: Sequence[str]) -> Column:
     """The venue contains a listed name and has more characters than it."""
     if not names:
         return F.lit(False)
-    conds = [venue.contains(F.lit(n)) & (F.length(venue) > len(n)) for n in names]
+    conds = [is_journal(venue, F.lit(n)) for n in names]
     return _pushable(_any([venue.contains(F.lit(n)) for n in names]), _any(conds))
 
 
