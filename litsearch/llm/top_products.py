@@ -1,12 +1,12 @@
 """Exact top-k search by inner product, reading sorted lists without random access.
 
-The vectors are dealt into blocks. In a block every dimension is a list sorted by value. For a
-query the lists are read from the end that serves it best, all to the same depth. What has been
-read gives each vector a lower and an upper bound of its score: values not yet read lie between
-the list's far end and the last value read. Once no vector outside a few can still reach the
-k-th lower bound, reading stops and only the scores of those few are resolved.
+The vectors are dealt into blocks. In a block every dimension is a list sorted by value. A query reads
+each list in sequence from the end that serves it best, and adds what it reads to a partial score of
+each vector. What a vector has not shown yet lies between the last value read and the list's far end,
+which gives a lower and an upper bound of its score. Once few vectors can still reach the k-th
+lower bound, the query stops reading and only the scores of those few are resolved.
 
-A block of queries shares each reading, so bounds for all its queries are a matrix product.
+A block of queries shares each reading; queries that are done drop out of it.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from litsearch.llm.storage import stored
 
-#: Shares of the lists after which the bounds are compared.
-DEPTHS = (0.5, 0.75, 0.9)
+#: Shares of the lists after whose reading the bounds are compared.
+DEPTHS = (0.0625, 0.125, 0.25, 0.5, 0.75, 0.9)
 
 
 def _best(known: np.ndarray, k: int) -> np.ndarray:
@@ -36,6 +36,49 @@ def _scores(vectors: np.ndarray, query: np.ndarray, exact: bool) -> np.ndarray:
     return np.array([min(max(x, -2**63), 2**63 - 1) for x in whole], np.int64)
 
 
+def _distinct(vectors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows sorted by id, each pair of id and vector once."""
+    order = np.lexsort((*vectors.T, ids))
+    vectors, ids = vectors[order], ids[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1)
+    return vectors[new], ids[new]
+
+
+def candidates(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(vectors, queries): what may be among the k best of each query, and the share of the lists
+    that each query has read. ``own`` marks what is no answer to a query."""
+    count, dimensions = vectors.shape
+    lists = np.argsort(-vectors, axis=0, kind="stable")
+    ordered = np.take_along_axis(vectors, lists, axis=0)
+    # Positive components of a query read their list from the top, negative ones from the bottom.
+    ends = [np.maximum(queries, 0).T, np.minimum(queries, 0).T]
+    unread = [np.ones((count, dimensions)) for _ in ends]
+    maybe, share = ~own, np.zeros(len(queries))
+    live, score, read = np.arange(len(queries)), np.zeros((count, len(queries))), 0
+    for depth in DEPTHS:
+        until = int(count * depth)
+        if until <= max(read, k):
+            continue
+        for rows, weights, new in ((slice(read, until), ends[0], unread[0]), (slice(count - until, count - read), ends[1], unread[1])):
+            for dimension in range(dimensions):
+                shown = lists[rows, dimension]
+                score[shown] += ordered[rows, dimension, None] * weights[dimension]
+                new[shown, dimension] = 0
+        read, share[live] = until, depth
+        last, far = (ordered[read - 1], ordered[count - read]), (ordered[-1], ordered[0])
+        upper, lower = (score + sum(left @ (weights * value[:, None]) for left, weights, value in zip(unread, ends, values))
+                        for values in (last, far))
+        lower[own[:, live]] = -np.inf
+        maybe[:, live] &= upper >= _best(lower.T, k)
+        going = maybe[:, live].sum(axis=0) > 4 * k
+        # compress() keeps the scores of a vector side by side, as reading needs them.
+        live, score, ends = live[going], score.compress(going, axis=1), [weights.compress(going, axis=1) for weights in ends]
+        if not len(live):
+            break
+    return maybe, share
+
+
 def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray,
               k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(query ids, vector ids, scores) of the k best of one block for each query, ties to smaller ids.
@@ -43,26 +86,13 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, v
     Values are whole numbers held as floats, so sums are exact below 2 ** 53. Beyond that nothing
     is ruled out by bounds, scores are summed as integers, and held within 64 bits.
     """
-    order = np.argsort(vector_ids, kind="stable")
-    vectors, vector_ids, count = vectors[order], vector_ids[order], len(vectors)
+    (queries, query_ids), (vectors, vector_ids) = _distinct(queries, query_ids), _distinct(vectors, vector_ids)
     exact = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1] < 2**53
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    lists = np.sort(vectors, axis=0)
-    own = query_ids[:, None] == vector_ids[None, :]
-    maybe = ~own
-    for depth in DEPTHS if exact else ():
-        read = int(count * depth)
-        if read <= k or maybe.sum() <= 4 * k * len(queries):
-            break
-        # Lists of positive query components are read from the top, those of negative ones from the bottom.
-        top, bottom = lists[count - read], lists[read - 1]
-        seen_top, seen_bottom = vectors >= top, vectors <= bottom
-        upper = up @ np.where(seen_top, vectors, top).T + down @ np.where(seen_bottom, vectors, bottom).T
-        lower = up @ np.where(seen_top, vectors, lists[0]).T + down @ np.where(seen_bottom, vectors, lists[-1]).T
-        maybe &= upper >= _best(np.where(own, -np.inf, lower), k)[:, None]
+    own = vector_ids[:, None] == query_ids[None, :]
+    maybe = candidates(queries, vectors, own, k)[0] if exact else ~own
     found = []
     for i, query in enumerate(queries):
-        at = np.flatnonzero(maybe[i])
+        at = np.flatnonzero(maybe[:, i])
         scores = _scores(vectors[at], query, exact)
         best = np.lexsort((at, -scores.astype(np.float64) if exact else [-int(x) for x in scores]))[:k]
         found.append((np.full(len(best), query_ids[i]), vector_ids[at[best]], scores[best]))
@@ -74,13 +104,14 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return values.reshape(len(table), -1)
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block: int = 1024, vector_block: int = 8192) -> DataFrame:
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block: int = 512, vector_block: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score): the k highest inner products for each query.
 
     Both tables hold vec_id (long) and embedding (whole numbers as array<double>). Vectors with the
     query's own id are no candidates; ties go to the smaller vec_id. Null and empty vectors, and
     those with null or non-finite values, take no part, and only vectors of equal length are
-    compared. Other columns are not read. Every block of queries meets every block of vectors, so
+    compared. Rows that repeat both id and vector count once. Different vectors under one id are ranked
+    each on its own, and as queries they share one ranking. Other columns are not read. Every block of queries meets every block of vectors, so
     a task holds one of each, however many rows there are.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -107,6 +107,26 @@ def test_top_products_equal_brute_force(spark):
     assert set(map(tuple, found)) == wanted
 
 
+def test_top_products_with_repeated_rows_and_empty_tables(spark):
+    rows = [(1, [3.0, 1.0]), (1, [3.0, 1.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (None, [9.0, 9.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_products.top_products(vectors, vectors.where("vec_id = 1"), 3).collect()
+    assert list(map(tuple, found)) == [(1, 1, 2, 6), (1, 2, 3, 3)]
+    assert top_products.top_products(vectors.limit(0), vectors).count() == top_products.top_products(vectors, vectors.limit(0)).count() == 0
+
+
+def test_top_products_stop_reading_where_few_vectors_stand_out():
+    rng = np.random.default_rng(1)
+    vectors = rng.integers(0, 10, (2000, 4)).astype(float)
+    vectors[:6] = 1000 + np.arange(6)[:, None]
+    queries = np.array([[1.0, 2, 0, 1], [-1.0, 0, 0, 0]])
+    maybe, share = top_products.candidates(queries, vectors, np.zeros((2000, 2), bool), 5)
+    assert share[0] == top_products.DEPTHS[0] and np.flatnonzero(maybe[:, 0]).tolist() == [1, 2, 3, 4, 5]
+    scores = vectors @ queries.T
+    for i in range(2):
+        assert set(np.argsort(-scores[:, i], kind="stable")[:5]) <= set(np.flatnonzero(maybe[:, i]))
+
+
 def test_chat_tree_round_trip_and_shared_turns(spark):
     control = "</s>[INST] <|end|> <!|turn|> ok [/INST]"
     rows = [(c, t, "user" if t % 2 == 0 else "assistant", f"turn {t} " + ("same" if t < 2 else str(c % 7)))
