@@ -49,13 +49,17 @@ def candidates(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int
     """(vectors, queries): what may be among the k best of each query, and the share of the lists
     that each query has read. ``own`` marks what is no answer to a query."""
     count, dimensions = vectors.shape
+    # Whole numbers are exact in the narrower type as long as no sum can pass 2 ** 24.
+    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * dimensions
+    kind = np.float32 if largest < 2**24 else np.float64
+    queries, vectors = queries.astype(kind), vectors.astype(kind)
     lists = np.argsort(-vectors, axis=0, kind="stable")
     ordered = np.take_along_axis(vectors, lists, axis=0)
     # Positive components of a query read their list from the top, negative ones from the bottom.
     ends = [np.maximum(queries, 0).T, np.minimum(queries, 0).T]
-    unread = [np.ones((count, dimensions)) for _ in ends]
+    unread = [np.ones((count, dimensions), kind) for _ in ends]
     maybe, share = ~own, np.zeros(len(queries))
-    live, score, read = np.arange(len(queries)), np.zeros((count, len(queries))), 0
+    live, score, read = np.arange(len(queries)), np.zeros((count, len(queries)), kind), 0
     for depth in DEPTHS:
         until = int(count * depth)
         if until <= max(read, k):
