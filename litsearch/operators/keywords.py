@@ -1,8 +1,8 @@
 """Keyword matching: which listed terms occur in which searched fields of an article.
 
 A term hits a field when the lower-cased term is a substring of the lower-cased field
-(full Unicode case mapping, no tokenising or normalising), so 'Conception' hits
-'misconception' and the empty term hits everything. NULL fields count as ''.
+(full Unicode case mapping, no tokenising or normalising), so 'Impression' hits
+'misimpression' and the empty term hits everything. NULL fields count as ''.
 
 The term list travels in the plan as one constant. Each field is lower-cased once and each
 (term, field) test is one JVM ``contains``; the score, the matched terms and the

@@ -30,17 +30,17 @@ PROCEEDINGS_XML = """<proceeding>
   </proceeding_rec>
   <section>
     <article_rec>
-      <article_id>101</article_id><title>Fertility Apps</title><subtitle>A Study</subtitle>
+      <article_id>101</article_id><title>Sculpture Apps</title><subtitle>A Study</subtitle>
       <url>https://example.org/101</url><doi_number>10.0/101</doi_number>
       <page_from>10</page_from><page_to>19</page_to>
       <article_type art_type="regular_article"/>
-      <abstract><par>Tracking <i>pregnancy</i> at home.</par></abstract>
-      <keywords><kw>health</kw><kw>menopause</kw></keywords>
+      <abstract><par>Tracking <i>migration</i> at home.</par></abstract>
+      <keywords><kw>museum</kw><kw>telescope</kw></keywords>
       <authors>
         <au><first_name>Ann</first_name><last_name>Lee</last_name><person_id>P1</person_id><affiliation>North College</affiliation></au>
         <au><first_name>Bo</first_name><last_name>Kim</last_name><person_id>P2</person_id><affiliation>South College</affiliation></au>
       </authors>
-      <fulltext><ft_body><![CDATA[  Front matter INTRODUCTION Birth records matter.  ]]></ft_body></fulltext>
+      <fulltext><ft_body><![CDATA[  Front matter INTRODUCTION River records matter.  ]]></ft_body></fulltext>
     </article_rec>
     <article_rec>
       <article_id>102</article_id><title>Menus</title>
@@ -57,7 +57,7 @@ PROCEEDINGS_XML = """<proceeding>
     <url>https://example.org/103</url><doi_number>10.0/103</doi_number>
     <page_from>xi</page_from><page_to>xiv</page_to>
     <abstract>Ink.</abstract><authors/>
-    <fulltext><ft_body>Pens Ink. A misconception.</ft_body></fulltext>
+    <fulltext><ft_body>Pens Ink. A misimpression.</ft_body></fulltext>
   </article_rec>
 </proceeding>
 """
@@ -78,7 +78,7 @@ PERIODICAL_XML = """<periodical>
 </periodical>
 """
 
-TERMS = ["Pregnancy", "Birth", "Conception", "Fertility", "Menopause"]
+TERMS = ["Migration", "River", "Impression", "Sculpture", "Telescope"]
 
 
 def files_of(spark, path: str, xml: str | bytes):
@@ -113,29 +113,29 @@ def test_article_positions_follow_document_order(spark):
 def test_typed_fields(spark):
     rows = by_id(ingest_one(spark, PROCEEDINGS_XML), "article_id")
     a, b, c = rows["101"], rows["102"], rows["103"]
-    assert a["title"] == "Fertility Apps: A Study"
+    assert a["title"] == "Sculpture Apps: A Study"
     assert a["article_type"] == "regular_article"
-    assert a["keywords"] == ["health", "menopause"]
-    assert a["abstract"] == "Tracking pregnancy at home."
+    assert a["keywords"] == ["museum", "telescope"]
+    assert a["abstract"] == "Tracking migration at home."
     assert (a["page_count"], a["page_start"], a["page_end"]) == ("9", "10", "19")
-    assert a["full_text"] == "INTRODUCTION Birth records matter."
+    assert a["full_text"] == "INTRODUCTION River records matter."
     assert [au["person_id"] for au in a["authors"]] == ["P1", "P2"]
     # Without carry-forward, an article lacking pages and body has none.
     assert (b["page_count"], b["page_start"], b["page_end"], b["full_text"]) == (None, None, None, None)
     assert b["article_type"] is None and b["keywords"] == [] and b["abstract"] is None
     assert b["authors"][1]["first_name"] == "" and b["authors"][1]["person_id"] is None
     assert (c["page_count"], c["page_start"], c["page_end"]) == (None, "xi", "xiv")
-    assert c["full_text"] == ". A misconception."
+    assert c["full_text"] == ". A misimpression."
     assert c["authors"] == []
 
 
 def test_flat_rendering_with_carry_forward(spark):
     flat_rows = by_id(flat.to_flat(ingest_one(spark, PROCEEDINGS_XML, carry=True)), "article_ids")
     expected = {
-        "title": ("Fertility Apps: A Study", "Menus", "Pens"),
+        "title": ("Sculpture Apps: A Study", "Menus", "Pens"),
         "article_type": ("regular_article", "N/A", "N/A"),
-        "keywords": ("health; menopause", "N/A", "N/A"),
-        "abstracts": ("Tracking pregnancy at home.", "N/A", "Ink."),
+        "keywords": ("museum; telescope", "N/A", "N/A"),
+        "abstracts": ("Tracking migration at home.", "N/A", "Ink."),
         "authors": ("Ann Lee; Bo Kim", "Ann LeeN/A; Cy Roe", ""),
         "author_instituions": ("North College; South College; ", "N/AWest College; ", ""),
         "author_ids": ("P1; P2; ", "N/AP3; ", ""),
@@ -143,9 +143,9 @@ def test_flat_rendering_with_carry_forward(spark):
         "page_starts": ("10", "10", "xi"),
         "page_ends": ("19", "19", "xiv"),
         "full_text": (
-            "INTRODUCTION Birth records matter.",
-            "INTRODUCTION Birth records matter.",
-            ". A misconception.",
+            "INTRODUCTION River records matter.",
+            "INTRODUCTION River records matter.",
+            ". A misimpression.",
         ),
     }
     for column, values in expected.items():
@@ -162,15 +162,15 @@ def test_search_annotations_on_flat_table(spark):
     out = srch.search(table, keywords=TERMS).select("article_ids", *srch.text_annotations())
     rows = by_id(out, "article_ids")
     assert rows["101"]["score"] == "5.0"
-    assert rows["101"]["included_keywords"] == "Pregnancy, Birth, Fertility, Menopause, "
+    assert rows["101"]["included_keywords"] == "Migration, River, Sculpture, Telescope, "
     assert rows["101"]["fields_with_key"] == (
-        "Pregnancy: abstract, Birth: full_text, Fertility: title, Menopause: keywords, "
+        "Migration: abstract, River: full_text, Sculpture: title, Telescope: keywords, "
     )
     assert rows["101"]["empty_fields"] == "N/A"
-    assert (rows["102"]["score"], rows["102"]["included_keywords"]) == ("1.5", "Birth, ")
-    assert rows["102"]["fields_with_key"] == "Birth: full_text, "
+    assert (rows["102"]["score"], rows["102"]["included_keywords"]) == ("1.5", "River, ")
+    assert rows["102"]["fields_with_key"] == "River: full_text, "
     assert rows["102"]["empty_fields"] == "abstract, "
-    assert (rows["103"]["score"], rows["103"]["included_keywords"]) == ("1.5", "Conception, ")
+    assert (rows["103"]["score"], rows["103"]["included_keywords"]) == ("1.5", "Impression, ")
     assert rows["103"]["empty_fields"] == "abstract, "
 
 
@@ -217,7 +217,7 @@ def test_broken_record_is_rejected_and_others_kept(spark):
     [("<kw></kw>", "N/A"), ("<kw></kw><kw></kw>", "; "), ("<kw>a</kw><kw>a</kw>", "a; a")],
 )
 def test_keyword_text(spark, kws, expected):
-    xml = PROCEEDINGS_XML.replace("<kw>health</kw><kw>menopause</kw>", kws)
+    xml = PROCEEDINGS_XML.replace("<kw>museum</kw><kw>telescope</kw>", kws)
     rows = by_id(flat.to_flat(ingest_one(spark, xml)), "article_ids")
     assert rows["101"]["keywords"] == expected
 
@@ -231,7 +231,7 @@ def test_page_count_has_no_plus_one(spark, start, end, expected):
 
 def test_short_body_is_kept_whole(spark):
     xml = PROCEEDINGS_XML.replace("<title>Pens</title>", "<title>A twenty char title!</title>").replace(
-        "<ft_body>Pens Ink. A misconception.</ft_body>", "<ft_body>short</ft_body>")
+        "<ft_body>Pens Ink. A misimpression.</ft_body>", "<ft_body>short</ft_body>")
     assert by_id(ingest_one(spark, xml), "article_id")["103"]["full_text"] == "short"
 
 
@@ -246,7 +246,7 @@ def test_broken_record_is_salvaged(spark):
     assert (menus.article_id, menus.title, menus.url) == ("102", "Menus", "https://example.org/102")
     assert [a.person_id for a in menus.authors] == ["P1", None, "P3"]
     assert menus.venue == "Proceedings of the 2019 Conference on Human Factors"
-    assert (pens.article_id, pens.page_start, pens.full_text) == ("103", "xi", ". A misconception.")
+    assert (pens.article_id, pens.page_start, pens.full_text) == ("103", "xi", ". A misimpression.")
 
 
 def test_salvage_keeps_text_of_a_broken_field(spark):

@@ -71,7 +71,7 @@ def test_journal_rule_matches_python(spark, values, listed):
     assert got == [v is not None and any(n in v and len(v) > len(n) for n in listed) for v in values]
 
 
-words = st.sampled_from(["alpha", "Beta", "gamma delta", "misconception", "", "ÉEUX", "ß", "İx"])
+words = st.sampled_from(["alpha", "Beta", "gamma delta", "misimpression", "", "ÉEUX", "ß", "İx"])
 field_text = st.one_of(st.none(), st.lists(words, max_size=4).map(" ".join))
 
 
