@@ -17,12 +17,13 @@ from litsearch.functions.text import leading_int
 from litsearch.functions.text import strip_markup as strip_markup_col
 from litsearch.functions.xml import repaired_text
 from litsearch.operators import ingest as ing
-from litsearch.operators import suggestions
-from litsearch.operators.authors import publication_counts
+from litsearch.operators import authors, suggestions, works
 from litsearch.operators.corpus import PLACE, one_row_per_article
 from litsearch.operators.history import article_versions, articles_now_and_then, new_matches
+from litsearch.operators.inherited import without_inherited_text
 from litsearch.operators.joins import materialise
 from litsearch.operators.keywords import TermHits, typed_fields
+from litsearch.operators.similarity import missed_articles
 from litsearch.plans.tables import legacy, table, table_path, term_files
 from litsearch.schema import FLAT_COLUMNS, TYPED_COLUMNS
 from litsearch.sinks.tables import read_snapshot, write_snapshot
@@ -319,7 +320,12 @@ def article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_publication_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles, venues and years per author id over both archives, to spot prolific authors."""
-    return publication_counts(articles(spark, data_dir))
+    return authors.publication_counts(articles(spark, data_dir))
+
+
+def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that each pair of authors wrote together over both archives, to map research groups."""
+    return authors.coauthor_pairs(articles(spark, data_dir))
 
 
 def article_keyword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,6 +357,19 @@ def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(one_row_per_article(candidates, "archive"), "review_corpus")
 
 
+def same_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles of the review corpus stored under different ids that may be one work, by DOI or title,
+    so that a review counts each study once."""
+    shown = ["article_ids", "title", "dois", "publication_year", "publication_venue", "authors", "origin"]
+    return works.same_work_groups(review_corpus(spark, data_dir).select(*shown))
+
+
+def remove_inherited_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older flat table without full text that articles inherited from an earlier one, stored as
+    a table of its own, so that searches over it give no false hits."""
+    return _stored(without_inherited_text(legacy(spark, data_dir, ordered=True)), "flat_without_inherited_text")
+
+
 def reconcile_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article id on either side: row counts, and the differing flat columns when
     each side holds the id exactly once.
@@ -407,6 +426,12 @@ def suggest_terms(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> Da
     return suggestions.suggest_terms(articles(spark, data_dir), term_list(term_files(spark, data_dir), terms))
 
 
+def find_missed_articles(spark: SparkSession, data_dir: str, terms: str = TOPICS) -> DataFrame:
+    """Archive articles that a topic list misses, with how much their wording resembles that of the
+    articles it finds, so that a review overlooks little."""
+    return missed_articles(articles(spark, data_dir), term_list(term_files(spark, data_dir), terms))
+
+
 # ---------------------------------------------------------------- the archive over time
 
 def article_history(spark: SparkSession, data_dir: str) -> DataFrame:
