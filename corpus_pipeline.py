@@ -36,9 +36,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
-    gone = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-duplicate-ids")
-    return join_keys(docs, gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by a stored row number, so those that repeat an id or have none are
+    compared and removed like others. In a group, rows without an id come last.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
+    later = stored(found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")), "near-duplicate-rows")
+    members = stored(later.union(later.select("_group", "_group").distinct()), "near-duplicate-groups")
+    named = join_keys(rows.select("_row", "doc_id"), members, "_row", "inner")
+    first = named.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_kept"))
+    gone = stored(members.join(first, "_group").where("_row <> _kept").select("_row"), "removed-rows")
+    return join_keys(rows, gone, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
