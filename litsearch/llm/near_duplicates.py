@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litsearch.llm import hashing
-from litsearch.llm.components import connected_components
 from litsearch.llm.storage import stored
+from litsearch.operators.components import connected_components
 from litsearch.operators.joins import join_keys
 
-SIGNATURES = "doc_id long, n_shingles long, node long, left array<long>, right array<long>"
+SIGNATURES = "doc_id long, text_hash long, n_shingles long, node long, left array<long>, right array<long>"
 
 
 def _set_digest(distinct: np.ndarray) -> int:
@@ -54,11 +54,11 @@ def _collections(values: np.ndarray, edges: np.ndarray, first: int, count: int,
 
 
 def signatures(docs: DataFrame, words: int = 5, collections: int = 12, rows: int = 3) -> DataFrame:
-    """One row per document: doc_id, n_shingles, node (digest of its shingle set, null without
+    """One row per document: doc_id, text_hash, n_shingles, node (digest of its shingle set, null without
     words) and the two sides of its signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
+        schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
                             ("left", pa.list_(pa.int64())), ("right", pa.list_(pa.int64()))])
         for batch in batches:
             for block in hashing.blocks(batch.column("text"), lower=True):
@@ -72,10 +72,10 @@ def signatures(docs: DataFrame, words: int = 5, collections: int = 12, rows: int
                         _collections(values, edges, side * collections * rows, collections, rows).ravel())
                     for side in (0, 1)
                 ]
-                ids = batch.column("doc_id").slice(block.first, len(block)).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, pa.array(count), nodes, *sides], schema=schema)
+                keys = [batch.column(name).slice(block.first, len(block)).cast(pa.int64()) for name in ("doc_id", "text_hash")]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(count), nodes, *sides], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, SIGNATURES)
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, SIGNATURES)
 
 
 def candidate_groups(nodes: DataFrame) -> DataFrame:
@@ -153,6 +153,21 @@ def _compare(left: DataFrame, members: DataFrame, texts: DataFrame, words: int,
             .applyInPandas(lambda p: _local_links(p, words, percent), "a long, b long"))
 
 
+def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(node, text): one text of each node of ``candidates`` (doc_id, text_hash, node).
+
+    One document of a node stands for all, that with the smallest id, or one without an id if none
+    has any. It is found again by its id and the hash of its text, so repeated and missing ids do
+    not mix up texts.
+    """
+    place = [F.coalesce("doc_id", F.lit(0)).cast("long").alias("place"), "text_hash"]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash"))
+    one = candidates.groupBy("node").agg(first.alias("first")).select("node", "first.*").select("node", *place)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(*place, "text")
+    found = join_keys(texts, stored(one, "candidates"), ["place", "text_hash"], "inner")
+    return found.groupBy("node").agg(F.any_value("text").alias("text"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, collections: int = 12, rows: int = 3,
                     hubs: int = 64, block: int = 256) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
@@ -160,8 +175,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, collecti
     Two documents are linked when 100 * |A and B| >= percent * |A or B| for their sets of distinct
     ``words``-word shingles, with A to Z in lower case. A shorter text is one shingle; a null or
     wordless text has an empty set, is linked with nothing and keeps its own id. component_id is
-    the smallest doc_id that links reach, and the document with that id is kept. Rows that
-    repeat a doc_id stay separate rows. Other columns of ``docs`` are not read.
+    the smallest doc_id that links reach, and the document with that id is kept. Other columns of
+    ``docs`` are not read.
+
+    Rows that repeat a doc_id stay separate rows and are kept alike. Rows without one are compared
+    like others; a group in which no row has an id has a null component_id, and all its rows are
+    kept. To choose one row even then, pass a unique row number as doc_id.
 
     A pair at the similarity of 0.8 shares a key with a probability of 0.9996 with the given
     defaults, a more similar one with a higher one; unlike pairs never pass the full comparison.
@@ -170,9 +189,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, collecti
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.first("left").alias("left"), F.first("right").alias("right"))
     groups = stored(candidate_groups(nodes), "candidate-groups")
-    one = signed.join(groups, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(join_keys(docs.select("doc_id", "text"), stored(one, "candidates"), "doc_id", "inner")
-                   .select("node", "text"), "candidate-texts")
+    texts = stored(_candidate_texts(docs, signed.select("doc_id", "text_hash", "node").join(groups, "node")), "candidate-texts")
 
     # The members of each group with the smallest hashes. A first pass over parts of the groups
     # leaves few rows, so no task sorts a whole group.

@@ -71,3 +71,23 @@ def test_no_rows_and_nulls(spark):
     rows = [(None, "a b c d e f", None, None), (None, None, None, None), (2, "a b c d e f", None, None), (2, "x", None, None)]
     got = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {(None, 2, 2, False), (None, 0, None, True), (2, 2, 2, True), (2, 1, 2, True)}
+
+
+def test_rows_without_an_id_are_compared(spark):
+    """Made-up texts that differ in one word of forty."""
+    words = [f"w{i}" for i in range(40)]
+    near = [" ".join([*words[:39], last]) for last in ("x", "y", "z")]
+    rows = [(None, near[0], None, None), (5, near[1], None, None), (None, "p q r s t u", None, None), (5, "p q r s t v", None, None),
+            (None, near[2], None, None), (None, near[2], None, None)]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in got) == [
+        (0, 2, 0, True), (0, 36, 5, False), (0, 36, 5, False), (0, 36, 5, False), (5, 2, 5, True), (5, 36, 5, True)]
+
+
+def test_large_key_sets_are_shuffled(spark):
+    rows = made_up_texts()
+    spark.conf.set("litsearch.broadcast.maxBytes", "0")
+    try:
+        assert sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect())) == by_all_pairs(rows, 5, 80)
+    finally:
+        spark.conf.unset("litsearch.broadcast.maxBytes")
