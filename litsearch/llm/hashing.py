@@ -100,11 +100,15 @@ def blocks(texts: pa.Array, lower: bool = False, hashed: bool = True) -> Iterato
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of `size` neighbouring word hashes, whatever rows they belong to."""
+    """A hash of each run of `size` neighbouring word hashes, whatever rows they belong to.
+
+    The factors by place are scrambled numbers: sums and differences of a regular series, such as
+    powers, cancel each other, and runs of the same few words in another order would look equal.
+    """
     count = max(0, len(hashes) - size + 1)
     total = np.zeros(count, np.uint64)
-    for i in range(size):
-        total += hashes[i : i + count] * np.uint64((_BASE * (2 * i + 1) ** 3 | 1) & (2**64 - 1))
+    for i, factor in enumerate(mix(np.arange(size, dtype=np.uint64), 11) | np.uint64(1)):
+        total += hashes[i : i + count] * factor
     return mix(total)
 
 

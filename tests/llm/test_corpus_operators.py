@@ -4,13 +4,14 @@ All texts, chat turns and insults here are made up for the tests.
 """
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from litsearch.llm import chat_tree, compression, curriculum, packing, token_counts, top_products
+from litsearch.llm import chat_tree, compression, curriculum, packing, token_counts, top_products, weak_labels
 from litsearch.llm.divergence import with_divergence
 from litsearch.llm.weak_labels import with_quality
 
@@ -92,6 +93,74 @@ def test_mix_meets_targets(spark):
     assert curriculum.training_positions(odd_docs(spark).limit(0)).count() == 0
 
 
+def plain_targets(sizes, weights, most):
+    """Shares by weight; whoever is above the limit stops there, and the rest is shared again."""
+    targets, left, open_ = {}, float(sum(sizes.values())), set(sizes)
+    while open_:
+        level = left / sum(weights[s] for s in open_)
+        over = {s for s in open_ if weights[s] * level > most * sizes[s]}
+        if not over:
+            return targets | {s: weights[s] * level for s in open_}
+        for source in over:
+            targets[source] = most * sizes[source]
+            left -= targets[source]
+        open_ -= over
+    return targets
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_equal_repeated_sharing(spark, seed):
+    rng = random.Random(seed)
+    sizes = {name: rng.choice([0, 1, 10, 200, 3000]) for name in "abcdefg"} | {"big": 4000}
+    weights = {name: rng.choice([5.0, 2.0, 1.0]) for name in sizes}
+    table = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, source_size long")
+    given = spark.createDataFrame([(s, w, 0.0) for s, w in weights.items()], "source string, weight double, ramp double")
+    found = {r.source: r.target for r in curriculum.word_targets(table, given).collect()}
+    assert found == pytest.approx(plain_targets(sizes, weights, 3))
+
+
+def plain_counts(text):
+    """Base counts of one text by the plain definitions."""
+    words = re.findall("[^\x20\x09-\x0d]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search("[^\x20\x09-\x0d]", line)]
+    windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+    often = {w for w, n in Counter(windows).items() if n > 1}
+    covered = {j for i, w in enumerate(windows) if w in often for j in range(i, i + 8)}
+    return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(covered)
+
+
+def test_base_counts_equal_plain_ones(spark):
+    rng = random.Random(3)
+    alphabet = ["a", "b", "é", "中", "#", "|x", "😀", "<b>", "\u00a0", "&"]
+    texts = ["".join(rng.choice(alphabet[:size]) + rng.choice([" ", " ", "\n", "\t", "\r\n", "\n\n"]) for _ in range(length))
+             for size in (1, 2, 4, 10) for length in (0, 1, 7, 8, 9, 16, 40, 300) for _ in range(3)]
+    texts += [t for t in ODD if t is None or "|" not in t] + ["x\ny\nx", "x\ny\nx\n", "x \nx", "a b c d e f g h " * 2]
+    measured = with_divergence(spark.createDataFrame([(i, t, "en", "s", 1, "x") for i, t in enumerate(texts)], DOCS))
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    found = {r.doc_id: tuple(r)[1:] for r in measured.select("doc_id", *names).collect()}
+    assert found == {i: plain_counts(text) for i, text in enumerate(texts)}
+
+
+def test_posteriors_find_the_class_behind_the_votes():
+    """Made-up votes (low, none, high) of labellers with known accuracies, for a hidden class."""
+    rng = np.random.default_rng(6)
+    high = rng.random(20000) < 0.8
+    patterns = np.zeros(len(high), np.int64)
+    for labeller in range(weak_labels.LABELLERS):
+        right = rng.random(len(high)) < (0.97 if labeller % 2 else 0.9)
+        # Labellers speak up against low texts only, as rules for junk do, and sometimes wrongly.
+        votes = np.where(high, np.where(right, 1, 0), np.where(rng.random(len(high)) < 0.6, 0, 1))
+        patterns += votes * 3 ** labeller
+    found = weak_labels.estimate_posteriors(dict(Counter(patterns.tolist())))
+    guess = np.array([found[p] for p in patterns.tolist()])
+    for code in set(patterns.tolist()):
+        members = patterns == code
+        if members.sum() > 400:
+            assert abs(found[code] - high[members].mean()) < 0.1
+    assert ((guess >= 0.5) == high).mean() > 0.9
+    assert abs(guess.mean() - high.mean()) < 0.05
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     values = rng.integers(-50, 50, (400, 6)).astype(float)
