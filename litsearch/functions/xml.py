@@ -1,43 +1,23 @@
-"""XML access for delivered archive files, kept on the JVM.
+"""XML access for delivered archive files.
 
 Records are cut out of a file's text with a regular expression, so one broken record
-cannot hide the others, and each slice is checked for well-formedness before an XPath
-reads it (``xpath_*`` throws on malformed input). The text of an element follows the
-XPath string value: all text inside it, markup removed, entities decoded, CDATA kept
-verbatim, white space untrimmed.
-
-One ``xpath_string`` call parses its input once, so the scalar fields of a record are
-read together: the XPath ``concat`` joins them with U+0001, which XML 1.0 forbids in a
-document and therefore never occurs in a parsed value, and the result is split again.
+cannot hide the others, and each slice is checked for well-formedness before its values
+are read. The text of an element is all text inside it, markup removed, entities decoded,
+CDATA kept verbatim, white space untrimmed.
+
+Whole files and records are read by ``functions.elements``, once each. The functions here
+that cut and check elements as column expressions serve the few broken records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEP = "\u0001"
-_SEP_LITERAL = '"' + SEP + '"'
-
-# Entities XML defines without a DTD, and numeric character references.
-_BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
-_CDATA_SECTION = r"(?s)<!\[CDATA\[.*?\]\]>"
-# Sections in which text can look like a tag.
-_OPAQUE = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
-# What '<' and '>' are in such sections while elements are cut; repaired text never holds these.
-_HIDDEN = "\u0002\u0003"
-# Characters XML 1.0 does not allow anywhere in a document (TAB, LF and CR are allowed).
-_FORBIDDEN_CONTROLS = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
-
-
-def element_pattern(tag: str) -> str:
-    """Regex for one ``tag`` element: an empty-element tag, or start tag to first end tag.
-    Quoted attribute values may hold '>'."""
-    attributes = r"""\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
-    return rf"(?s)<{tag}(?:{attributes}|/)?>(?:(?<=/>)|.*?</{tag}\s*>)"
-
+from litsearch.functions import elements
+from litsearch.functions.elements import HIDDEN, OPAQUE, element_pattern
 
 def _rewritten(text: Column, sections: str, outside: Callable[[Column], Column], inside: Callable[[Column], Column]) -> Column:
     """``text`` with its parts that match the regex ``sections`` changed by ``inside`` and all else by ``outside``."""
@@ -48,7 +28,7 @@ def _rewritten(text: Column, sections: str, outside: Callable[[Column], Column],
 
 def _with_opaque_hidden(text: Column) -> Column:
     """``text`` in which CDATA sections, comments and processing instructions hold no '<' or '>'."""
-    hidden = _rewritten(text, _OPAQUE, lambda t: t, lambda s: F.translate(s, "<>", _HIDDEN))
+    hidden = _rewritten(text, OPAQUE, lambda t: t, lambda s: F.translate(s, "<>", HIDDEN))
     return F.when(may_hide_markup(text), hidden).otherwise(text)
 
 
@@ -60,12 +40,12 @@ def element_slices(text: Column, tag: str) -> Column:
     in CDATA sections, comments and processing instructions is no element.
     """
     found = F.regexp_extract_all(_with_opaque_hidden(text), F.lit(element_pattern(tag)), F.lit(0))
-    return F.transform(found, lambda s: F.translate(s, _HIDDEN, "<>"))
+    return F.transform(found, lambda s: F.translate(s, HIDDEN, "<>"))
 
 
 def first_element(text: Column, tag: str) -> Column:
     """Markup of the first ``tag`` element in ``text``, or '' when there is none."""
-    return F.translate(F.regexp_extract(_with_opaque_hidden(text), element_pattern(tag), 0), _HIDDEN, "<>")
+    return F.translate(F.regexp_extract(_with_opaque_hidden(text), element_pattern(tag), 0), HIDDEN, "<>")
 
 
 def is_well_formed(xml: Column) -> Column:
@@ -87,40 +67,13 @@ def may_hide_markup(xml: Column) -> Column:
     return (F.instr(xml, "<![CDATA[") > 0) | (F.instr(xml, "<!--") > 0) | (F.instr(xml, "<?") > 0)
 
 
-def text_of(path: str) -> str:
-    """XPath for the text of the first element (in document order) matched by ``path``.
-
-    ``string()`` of a node-set is the string value of its first node, so no positional
-    group is needed; the JDK's secure processing caps groups per expression.
-    """
-    return f"string({path})"
-
-
-def count_of(path: str) -> str:
-    return f"count({path})"
-
-
-def xpath_values(xml: Column, exprs: Sequence[str]) -> Column:
-    """Evaluate several XPath string expressions with one parse; array of results."""
-    if len(exprs) == 1:
-        return F.array(F.xpath_string(xml, F.lit(exprs[0])))
-    joined = "concat(" + f", {_SEP_LITERAL}, ".join(exprs) + ")"
-    return F.split(F.xpath_string(xml, F.lit(joined)), SEP, -1)
-
-
-def present_text(values: Column, index: int) -> Column:
-    """From ``xpath_values`` output holding ``count`` at ``index`` and text at ``index+1``:
-    the text, or NULL when the element is absent."""
-    return F.when(values[index] != "0", values[index + 1])
-
-
 def escape_bare_ampersands(text: Column) -> Column:
     """Turn every '&' outside CDATA that starts no XML entity into '&amp;'.
 
     A CDATA section reaches from a start to the first ']]>' after it, whatever stands between,
     further starts included. A start without an end is ordinary text.
     """
-    return _rewritten(text, _CDATA_SECTION, lambda t: F.regexp_replace(t, _BARE_AMPERSAND, "&amp;"), lambda s: s)
+    return elements.escaped(text)
 
 
 def repaired_text(content: Column) -> Column:
@@ -130,8 +83,4 @@ def repaired_text(content: Column) -> Column:
     control characters XML 1.0 forbids are deleted, and stray ampersands are escaped.
     A valid file comes out unchanged apart from its line ends.
     """
-    s = F.make_valid_utf8(content.cast("string"))
-    s = F.regexp_replace(s, "\ufffd", "")
-    s = F.regexp_replace(s, "\r\n?", "\n")
-    s = F.regexp_replace(s, _FORBIDDEN_CONTROLS, "")
-    return escape_bare_ampersands(s)
+    return elements.repaired(F.make_valid_utf8(content.cast("string")))

@@ -5,11 +5,10 @@ journal issues) are read on the file row, so every article of the file gets them
 without a join or shuffle. The file's ``article_rec`` slices are then exploded with
 their 0-based position and parsed in a chain of projections:
 
-1. the first ``ft_body`` is located; when it is a single CDATA section its text is
-   taken directly and the section is cut from the copy the XML parser reads, so the
-   parser never sees the (large) body;
-2. that copy is checked for well-formedness; broken records become rejects;
-3. one XPath call reads every scalar field of a record, one per ``kw`` and per ``au``.
+1. each record is parsed once for all its values (``functions.elements``); a body that is
+   a single CDATA section is taken as it stands, so the parser never sees it;
+2. records that are not well-formed become rejects;
+3. the values of the others become the typed columns.
 
 Everything stays in one stage with no exchange, except the opt-in carry-forward,
 which needs a window per file.
@@ -20,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from litsearch.functions import elements
 from litsearch.functions import xml as X
 from litsearch.functions.rows import keep_rows
 from litsearch.functions.text import leading_int, strict_int, strip
@@ -35,49 +35,12 @@ PERIODICALS = "periodicals"
 
 REJECT_MESSAGE = "record is not well-formed XML after repair"
 
-# A first ft_body that is one CDATA section; group 1 keeps the CDATA start as a marker.
-_PURE_BODY = r"(?s)^<ft_body(?:\s[^>]*)?>\s*(<!\[CDATA\[.*)\]\]>\s*</ft_body\s*>$"
-_CDATA_START = "<![CDATA["
-
-# Scalar fields of an article record: (name, element path). Each yields a presence
-# count and the text of the first match.
-_ARTICLE_ELEMENTS = [
-    ("article_id", "//article_id"),
-    ("url", "//url"),
-    ("doi", "//doi_number"),
-    ("title", "//title"),
-    ("subtitle", "//subtitle"),
-    ("page_from", "//page_from"),
-    ("page_to", "//page_to"),
-    ("pages", "//pages"),
-    ("abstract", "//abstract"),
-]
-_ARTICLE_EXPRS = [e for _, path in _ARTICLE_ELEMENTS for e in (X.count_of(path), X.text_of(path))] + [
-    X.count_of("//article_type"),
-    "string(/descendant::article_type[last()]/@art_type)",
-    X.count_of("//fulltext"),
-]
-_A = {name: 2 * i for i, (name, _) in enumerate(_ARTICLE_ELEMENTS)}
-_TYPE_COUNT = 2 * len(_ARTICLE_ELEMENTS)
-_FULLTEXT_COUNT = _TYPE_COUNT + 2
-
-_AUTHOR_PARTS = ["first_name", "last_name", "person_id", "affiliation"]
-_AUTHOR_EXPRS = [e for part in _AUTHOR_PARTS for e in (X.count_of(f"//{part}"), X.text_of(f"//{part}"))]
-
-# First publisher_name inside the first publisher; first sponsor_name inside the first
-# sponsor_rec. A position on the descendant axis counts in document order.
-_PUBLISHER = "/descendant::publisher[1]/descendant::publisher_name"
-_SPONSOR = "/descendant::sponsor_rec[1]/descendant::sponsor_name"
-_PROCEEDING_EXPRS = [
-    e
-    for path in ("//proc_desc", "//proc_title", "//proc_subtitle", "//acronym", "//copyright_year", _PUBLISHER, _SPONSOR)
-    for e in (X.count_of(path), X.text_of(path))
-]
-_JOURNAL_EXPRS = [
-    e for path in ("//journal_name", "//journal_abbr", _PUBLISHER, _SPONSOR) for e in (X.count_of(path), X.text_of(path))
-]
-_YEAR_HOLDER = "/descendant::copyright_holder[1]/descendant::copyright_holder_year"
-_CCC_EXPRS = [X.count_of(_YEAR_HOLDER), X.text_of(_YEAR_HOLDER)]
+# First publisher_name inside the first publisher; first sponsor_name inside the first sponsor_rec.
+_PUBLISHER = "publisher/publisher_name"
+_SPONSOR = "sponsor_rec/sponsor_name"
+_PROCEEDING_PATHS = ["proc_desc", "proc_title", "proc_subtitle", "acronym", "copyright_year", _PUBLISHER, _SPONSOR]
+_JOURNAL_PATHS = ["journal_name", "journal_abbr", _PUBLISHER, _SPONSOR]
+_YEAR = "copyright_holder/copyright_holder_year"
 
 
 # ---------------------------------------------------------------- archives
@@ -108,14 +71,6 @@ def _last_value(headers: Column, field: str) -> Column:
     return F.try_element_at(F.array_compact(F.transform(headers, lambda h: h[field])), F.lit(-1))
 
 
-def _parsed_slices(content: Column, tag: str, exprs: list[str]) -> Column:
-    """XPath values of every well-formed ``tag`` element in ``content``."""
-    return F.filter(
-        F.transform(X.element_slices(content, tag), lambda s: F.when(X.is_well_formed(s), X.xpath_values(s, exprs))),
-        lambda v: v.isNotNull(),
-    )
-
-
 def proceedings_headers(content: Column) -> Column:
     """Every well-formed ``proceeding_rec`` of a file as a struct, in document order.
 
@@ -125,42 +80,42 @@ def proceedings_headers(content: Column) -> Column:
     the first sponsor_name in the sponsor_rec.
     """
     def one(v: Column) -> Column:
-        desc, title, sub = X.present_text(v, 0), X.present_text(v, 2), X.present_text(v, 4)
+        desc, title, sub = v[0], v[1], v[2]
         suffix = F.coalesce(
             F.when(_longer_than(title, 1), F.concat(F.lit(" on "), title)),
             F.when(_longer_than(sub, 1), F.concat(F.lit(" on "), sub)),
             F.lit(""),
         )
-        acronym = X.present_text(v, 6)
+        acronym = v[3]
         return F.struct(
             F.when(desc.isNotNull(), F.concat(desc, suffix)).alias("venue"),
             F.when(_longer_than(acronym, 1), acronym).alias("acronym"),
-            X.present_text(v, 8).alias("year_text"),
-            X.present_text(v, 10).alias("publisher"),
-            X.present_text(v, 12).alias("sponsor"),
+            v[4].alias("year_text"),
+            v[5].alias("publisher"),
+            v[6].alias("sponsor"),
         )
 
-    return F.transform(_parsed_slices(content, "proceeding_rec", _PROCEEDING_EXPRS), one)
+    return F.transform(elements.values(content, "proceeding_rec", _PROCEEDING_PATHS), one)
 
 
 def journal_headers(content: Column) -> Column:
     """Every well-formed ``journal_rec`` of a file as a struct, in document order."""
     def one(v: Column) -> Column:
-        abbr = X.present_text(v, 2)
+        abbr = v[1]
         return F.struct(
-            X.present_text(v, 0).alias("venue"),
+            v[0].alias("venue"),
             F.when(_longer_than(abbr, 1), abbr).alias("acronym"),
-            X.present_text(v, 4).alias("publisher"),
-            X.present_text(v, 6).alias("sponsor"),
+            v[2].alias("publisher"),
+            v[3].alias("sponsor"),
         )
 
-    return F.transform(_parsed_slices(content, "journal_rec", _JOURNAL_EXPRS), one)
+    return F.transform(elements.values(content, "journal_rec", _JOURNAL_PATHS), one)
 
 
 def issue_year(content: Column) -> Column:
     """Year text of a journal issue: of all ``ccc`` elements anywhere in the file, the
     last whose first copyright_holder holds a copyright_holder_year; NULL if none."""
-    years = F.transform(_parsed_slices(content, "ccc", _CCC_EXPRS), lambda v: X.present_text(v, 0))
+    years = F.transform(elements.values(content, "ccc", [_YEAR]), lambda v: v[0])
     return F.try_element_at(F.array_compact(years), F.lit(-1))
 
 
@@ -200,7 +155,7 @@ def with_header(files: DataFrame, kind: str) -> DataFrame:
 
 def header_count(content: Column, kind: str) -> Column:
     tag = "proceeding_rec" if kind == PROCEEDINGS else "journal_rec"
-    return F.size(X.element_slices(content, tag))
+    return F.size(elements.slices(content, tag))
 
 
 def file_headers(files: DataFrame, kind: str) -> DataFrame:
@@ -219,32 +174,14 @@ def records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return files.select(
         F.col("path").alias("source_file"),
         *keep,
-        F.posexplode(X.element_slices(F.col("content"), "article_rec")).alias("article_pos", "record"),
+        F.posexplode(elements.slices(F.col("content"), "article_rec")).alias("article_pos", "record"),
     ).withColumn("article_pos", F.col("article_pos").cast("int"))
 
 
 def checked_records(recs: DataFrame) -> DataFrame:
-    """Add the parser's view of each record and its well-formedness.
-
-    ``body`` is the text of the first ft_body when that is one CDATA section (taken
-    without parsing); ``meta`` is the record with such a section cut out, which parses
-    exactly like the record but far faster; ``valid`` says whether it is well-formed.
-    """
-    ft = recs.withColumn("__ft", X.first_element(F.col("record"), "ft_body"))
-    marked = ft.withColumn("__g", F.regexp_extract(F.col("__ft"), _PURE_BODY, 1))
-    pure = F.col("__g").startswith(_CDATA_START) & (F.instr(F.col("__g").substr(F.lit(10), F.length("__g")), "]]>") == 0)
-    split = marked.select(
-        *recs.columns,
-        "__ft",
-        pure.alias("__pure"),
-        F.when(pure, F.col("__g").substr(F.lit(10), F.length("__g"))).alias("__cdata"),
-    )
-    meta = F.when(
-        F.col("__pure"),
-        F.overlay(F.col("record"), F.lit("<ft_body/>"), F.instr(F.col("record"), F.col("__ft")), F.length("__ft")),
-    ).otherwise(F.col("record"))
-    with_meta = split.withColumn("meta", meta)
-    return with_meta.withColumn("valid", X.is_well_formed(F.col("meta")))
+    """Add what each record says (``__read``, see ``elements.article``) and ``valid``, whether it
+    is well-formed."""
+    return recs.withColumn("__read", elements.article(F.col("record"))).withColumn("valid", F.col("__read.valid"))
 
 
 def extract_records(files: DataFrame) -> DataFrame:
@@ -263,52 +200,24 @@ def rejects(files: DataFrame) -> DataFrame:
     )
 
 
-def _slice_texts(meta: Column, tag: str, exprs: list[str]) -> Column:
-    """XPath values of each ``tag`` slice of a well-formed record.
-
-    Slices of a record without CDATA, comments or processing instructions are
-    well-formed by construction; otherwise each slice is checked first.
-    """
-    trusted = ~X.may_hide_markup(meta)
-    return F.transform(
-        X.element_slices(meta, tag),
-        lambda s: F.when(trusted | X.is_well_formed(s), X.xpath_values(s, exprs)),
-    )
-
-
 def parsed_records(checked: DataFrame, keep_invalid: bool = False) -> DataFrame:
-    """Well-formed records with their raw XPath values (``__v``, ``__kw``, ``__au``).
+    """Well-formed records with what they say.
 
-    With ``keep_invalid`` every record stays: a malformed one is not parsed (its values
-    are NULL), keeps ``valid`` false and its markup in ``__rejected_record``, so one
-    pass yields both the articles and the records to quarantine.
+    With ``keep_invalid`` every record stays: a malformed one has no values, keeps
+    ``valid`` false and its markup in ``__rejected_record``, so one pass yields both the
+    articles and the records to quarantine.
     """
-    ok = F.col("valid")
-    rows = checked if keep_invalid else keep_rows(checked, ok)
-
-    def guard(c: Column) -> Column:
-        return F.when(ok, c) if keep_invalid else c
-
-    body_text = F.when(F.col("__pure"), F.col("__cdata")).when(
-        (F.col("__ft") != "") & X.is_well_formed(F.col("__ft")), F.xpath_string(F.col("__ft"), F.lit("string(/*)"))
-    )
-    extra = [ok.alias("valid"), F.when(~ok, F.col("record")).alias("__rejected_record")] if keep_invalid else []
-    return rows.select(
-        *[c for c in checked.columns if c not in ("record", "__ft", "__pure", "__cdata", "meta", "valid")],
-        *extra,
-        guard(X.xpath_values(F.col("meta"), _ARTICLE_EXPRS)).alias("__v"),
-        guard(_slice_texts(F.col("meta"), "kw", ["string(/*)"])).alias("__kw"),
-        guard(_slice_texts(F.col("meta"), "au", _AUTHOR_EXPRS)).alias("__au"),
-        guard(body_text).alias("__body"),
-    )
+    if not keep_invalid:
+        return checked.where("valid").drop("record", "valid")
+    return checked.withColumn("__rejected_record", F.when(~F.col("valid"), F.col("record"))).drop("record")
 
 
 def _field(name: str) -> Column:
-    return X.present_text(F.col("__v"), _A[name])
+    return F.col("__read")[name]
 
 
 def _present(name: str) -> Column:
-    return F.col("__v")[_A[name]] != "0"
+    return _field(name).isNotNull()
 
 
 def full_title(title: Column, subtitle: Column) -> Column:
@@ -342,28 +251,22 @@ def article_fields(parsed: DataFrame) -> DataFrame:
     """Typed article columns from parsed records (header columns are added later)."""
     title = full_title(_field("title"), _field("subtitle"))
     abstract_raw = _field("abstract")
-    art_type = F.col("__v")[_TYPE_COUNT + 1]
-    has_fulltext = F.col("__v")[_FULLTEXT_COUNT] != "0"
-    authors = F.transform(
-        F.col("__au"),
-        lambda v: F.struct(*[X.present_text(v, 2 * i).alias(part) for i, part in enumerate(_AUTHOR_PARTS)]),
-    )
-    keywords = F.transform(F.col("__kw"), lambda v: v[0])
-    base = [c for c in parsed.columns if c not in ("__v", "__kw", "__au", "__body")]
+    has_fulltext = _field("has_fulltext")
+    base = [c for c in parsed.columns if c != "__read"]
     return parsed.select(
         *base,
         _field("article_id").alias("article_id"),
         title.alias("title"),
         _field("doi").alias("doi"),
         _field("url").alias("url"),
-        F.when((F.col("__v")[_TYPE_COUNT] != "0") & (art_type != ""), art_type).alias("article_type"),
-        keywords.alias("keywords"),
+        _field("article_type").alias("article_type"),
+        _field("keywords").alias("keywords"),
         F.when(F.length(abstract_raw) >= 2, abstract_raw).alias("abstract"),
-        authors.alias("authors"),
+        _field("authors").alias("authors"),
         page_count(_field("pages"), _field("page_from"), _field("page_to")).alias("page_count"),
         _field("page_from").alias("page_start"),
         _field("page_to").alias("page_end"),
-        F.when(has_fulltext, trim_front_matter(F.col("__body"), title, abstract_raw)).alias("full_text"),
+        F.when(has_fulltext, trim_front_matter(_field("body"), title, abstract_raw)).alias("full_text"),
         # Presence of the elements behind the four inherited columns (carry-forward).
         F.struct(
             (_present("pages") | (_present("page_from") & _present("page_to"))).alias("page_count"),
