@@ -7,7 +7,7 @@ import pytest
 from litsearch.plans import ingest_jobs as ij
 
 
-@pytest.mark.parametrize("job", [ij.article_authors, ij.coauthor_pairs])
+@pytest.mark.parametrize("job", [ij.article_authors, ij.coauthor_pairs, ij.article_keyword_rows])
 def test_each_record_is_parsed_once(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython [read(record") == 2
