@@ -1,7 +1,9 @@
 """Deletion of repeated passages against a plain comparison of all word runs."""
 
+import os
 import random
 
+from litsearch.config import shared_dir
 from litsearch.llm.repeated_runs import without_repeated_runs
 
 LINE, LEAST = 16, 50
@@ -84,3 +86,12 @@ def test_no_rows_and_repeated_or_missing_ids(spark):
     rows = [(None, run), (None, run), (4, run), (4, run), (4, "other text"), (5, f"x {run}")]
     got = sorted((r.doc_id or 0, r.text) for r in without_repeated_runs(spark.createDataFrame(rows, schema)).collect())
     assert got == [(0, run), (0, run), (4, "other text"), (4, run), (4, run), (5, "x ")]
+
+
+def test_only_the_table_that_the_result_reads_stays_on_disk(spark):
+    folder = shared_dir(spark).removeprefix("file:")
+    tables = lambda: {(kind, run) for kind in os.listdir(folder) if os.path.isdir(f"{folder}/{kind}") for run in os.listdir(f"{folder}/{kind}")}
+    text, before = " ".join(f"w{i}" for i in range(60)), tables()
+    cleaned = without_repeated_runs(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    assert [kind for kind, _ in tables() - before] == ["repeated-lines"]
+    assert {r.doc_id: r.removed_words for r in cleaned.collect()} == {1: 0, 2: 60}
