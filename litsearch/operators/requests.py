@@ -5,20 +5,23 @@ optional keyword list, an optional year range and at most one venue list. Reques
 small; the article tables they search are not, so execution is organised around scans
 of the article tables, not around requests:
 
-- plain requests over the same source are answered together in one scan: the hits of the
-  union of their terms are found once a row, and each row gives an id and a score for every
-  request that it meets, which are summed by request;
-- id-based requests (``by_id``) over the same source are answered together too: the last
-  matching row's score is kept by article id and request, and joined back to the rows.
-
-The requests themselves are one constant of the plan, so the plan is the same for any number.
+- all requests over the same source are answered from one scan of its texts, which finds once a
+  row how it scores in each named keyword list, and whether its venue is in each named venue list;
+- each row then gives an id and a score for every plain request that it meets, and these are
+  summed by request;
+- for id-based requests (``by_id``) the last matching row's score is kept by article id and keyword
+  list, and joined back to the rows, texts left out.
+
+Lists and requests are constants of the plan, so the plan is the same for any number.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +32,8 @@ from litsearch.operators.keywords import TermHits, flat_fields
 from litsearch.operators.venues import is_conference, is_journal
 from litsearch.sources.terms import read_terms
 
+#: The source that is the stored flat table; any other is a landing folder.
+LEGACY_SOURCE = "legacy"
 LIST_COLUMNS = ["keyword_list", "conference_list", "journal_list"]
 REQUEST_FIELDS = [
     "source", "keyword_list", "year_from", "year_to", "conference_list", "journal_list", "by_id", "carry_forward",
@@ -128,109 +133,106 @@ def load_requests(status: DataFrame, term_files: DataFrame) -> list[Request]:
     return out
 
 
-def _vocabulary(reqs: Sequence[Request]) -> tuple[list[str], dict[str, int]]:
-    """The distinct terms of several requests, in first-seen order, and their index."""
-    vocabulary: list[str] = []
-    index: dict[str, int] = {}
-    for r in reqs:
-        for t in r.keywords or ():
-            if t not in index:
-                index[t] = len(vocabulary)
-                vocabulary.append(t)
-    return vocabulary, index
+def _distinct(lists: Iterable[tuple[str, ...] | None]) -> list[tuple[str, ...]]:
+    """The lists that are set, each once, in first-seen order."""
+    return [*dict.fromkeys(entries for entries in lists if entries is not None)]
+
+
+def _constant(value: object, kind: str) -> Column:
+    """``value`` as one constant of the plan, which thus stays the same for lists of any length."""
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), kind)
+
 
+_REQUEST = "array<struct<request_id:bigint,keywords:int,year_from:int,year_to:int,conferences:int,journals:int>>"
 
-_REQUEST = ("array<struct<request_id:bigint,places:array<int>,year_from:int,year_to:int,"
-            "conferences:array<string>,journals:array<string>>>")
 
+def _as_constant(reqs: Sequence[Request], group: Sequence[Request]) -> Column:
+    """``reqs`` with their lists given by place among the distinct lists of ``group`` (see ``_read_once``)."""
+    places = {field: {entries: i for i, entries in enumerate(_distinct(getattr(r, field) for r in group))}
+              for field in ("keywords", "conferences", "journals")}
+    return _constant([{
+        "request_id": r.request_id, "year_from": r.years and r.years[0], "year_to": r.years and r.years[1],
+        **{field: at.get(getattr(r, field)) for field, at in places.items()}} for r in reqs], _REQUEST)
 
-def _as_constant(reqs: Sequence[Request], index: dict[str, int]) -> Column:
-    """The requests as one constant of the plan, which thus stays the same for any number of them.
-    ``places`` are the request's terms in the common vocabulary."""
-    rows = [{"request_id": r.request_id, "places": None if r.keywords is None else sorted({index[t] for t in r.keywords}),
-             "year_from": r.years and r.years[0], "year_to": r.years and r.years[1],
-             "conferences": r.conferences, "journals": r.journals} for r in reqs]
-    return F.from_json(F.lit(json.dumps(rows, ensure_ascii=False)), _REQUEST)
 
+def _read_once(table: DataFrame, group: Sequence[Request], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` of each row and ``found``, all that the requests of ``group`` ask of it: its year,
+    its score in each distinct keyword list, and whether it is of each distinct venue list."""
+    keywords = _distinct(r.keywords for r in group)
+    vocabulary = [*dict.fromkeys(term for terms in keywords for term in terms)]
+    index = {term: i for i, term in enumerate(vocabulary)}
+    hits = TermHits(table, vocabulary, flat_fields(table))
 
-def _venue_and_year(table: DataFrame) -> DataFrame:
-    """``table`` with the values that venue and year criteria read, computed once a row."""
-    facts = F.struct(leading_int(F.col("publication_year")).alias("year"), F.col("publication_acronym").alias("acronym"),
-                     F.col("publication_venue").alias("venue"))
-    return table.select("*", F.explode(F.array(facts)).alias("__facts"))
+    def in_list(lists: Iterable[tuple[str, ...] | None], test: Callable[[Column, Column], Column], venue: str) -> Column:
+        return F.transform(_constant(_distinct(lists), "array<array<string>>"), lambda names: F.coalesce(
+            F.exists(names, lambda name: test(F.col(venue), name)), F.lit(False)))
+
+    found = F.struct(
+        leading_int(F.col("publication_year")).alias("year"),
+        F.transform(_constant([sorted({index[t] for t in terms}) for terms in keywords], "array<array<int>>"),
+                    hits.score).alias("scores"),
+        in_list((r.conferences for r in group), is_conference, "publication_acronym").alias("conferences"),
+        in_list((r.journals for r in group), is_journal, "publication_venue").alias("journals"))
+    # A generator computes its column once a row; inlined, it would be computed for each request.
+    return hits.frame.select(*keep, F.explode(F.array(found)).alias("found"))
 
 
 def _meets_venue_and_year(request: Column) -> Column:
     """The criteria of ``search.venue_year_condition`` for a request held as a value."""
-    facts = F.col("__facts")
+    found = F.col("found")
     return (
-        (request["year_from"].isNull() | (facts["year"] >= request["year_from"]))
-        & (request["year_to"].isNull() | (facts["year"] <= request["year_to"]))
-        & (request["conferences"].isNull()
-           | F.coalesce(F.exists(request["conferences"], lambda name: is_conference(facts["acronym"], name)), F.lit(False)))
-        & (request["journals"].isNull()
-           | F.coalesce(F.exists(request["journals"], lambda name: is_journal(facts["venue"], name)), F.lit(False)))
+        (request["year_from"].isNull() | (found["year"] >= request["year_from"]))
+        & (request["year_to"].isNull() | (found["year"] <= request["year_to"]))
+        & (request["conferences"].isNull() | F.get(found["conferences"], request["conferences"]))
+        & (request["journals"].isNull() | F.get(found["journals"], request["journals"]))
     )
 
 
-def _totals(met: DataFrame, requests: Column) -> DataFrame:
-    """One result row per request from rows (request_id, score), one for each row it returns."""
-    found = met.groupBy("request_id").agg(F.count("*").alias("row_count"), F.sum("score").alias("score_sum"))
-    every = met.sparkSession.range(1).select(F.inline(requests)).select("request_id")
-    return every.join(F.broadcast(found), "request_id", "left").select(
-        "request_id", F.lit(OK).alias("status"), F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"), "score_sum")
-
-
-def _plain_results(table: DataFrame, reqs: Sequence[Request]) -> DataFrame:
-    """Row count and score sum of several plain requests over one table, in one scan.
+def _met(rows: DataFrame, requests: Column, score: Callable[[Column], Column], selected: Callable[[Column, Column], Column]) -> DataFrame:
+    """(request_id, score) for each of ``requests`` that a row meets and by its score is ``selected`` for."""
+    def judged(request: Column) -> Column:
+        own = score(request)
+        return F.when(_meets_venue_and_year(request) & selected(request, own),
+                      F.struct(request["request_id"].alias("request_id"), own.alias("score")))
 
-    Each row is sent on once for each request that it meets, as an id and a score, and these are
-    summed in each task first.
-    """
-    vocabulary, index = _vocabulary(reqs)
-    requests = _as_constant(reqs, index)
-    hits = TermHits(_venue_and_year(table), vocabulary, flat_fields(table))
+    return rows.select(F.inline(F.array_compact(F.transform(requests, judged))))
 
-    def judged(request: Column) -> Column:
-        score = F.when(request["places"].isNotNull(), hits.score(request["places"]))
-        meets = _meets_venue_and_year(request) & (score.isNull() | (score > 0))
-        return F.when(meets, F.struct(request["request_id"].alias("request_id"), score.alias("score")))
 
-    return _totals(hits.frame.select(F.inline(F.array_compact(F.transform(requests, judged)))), requests)
+def _plain_matches(rows: DataFrame, requests: Column) -> DataFrame:
+    """(request_id, score) for each row that a plain request returns; without keywords it has no score."""
+    return _met(rows, requests, lambda request: F.get(F.col("found.scores"), request["keywords"]),
+                lambda request, score: request["keywords"].isNull() | (score > 0))
 
 
-def _by_id_results(table: DataFrame, reqs: Sequence[Request], order_col: str = "stored_order",
-                   id_col: str = "article_ids") -> DataFrame:
-    """Row count and score sum of several id-based requests over one table.
+def _by_id_matches(rows: DataFrame, requests: Column, order_col: str, id_col: str) -> DataFrame:
+    """(request_id, score) for each row that an id-based request returns.
 
     A request selects every row whose id some matching row bears, scores it with the
     last matching row of that id (by ``order_col``), then applies its venue and year
-    criteria. All requests share one pass: each row gives a score for each request whose terms hit
-    it, the last of which is kept by id and request (in each task first, so a heavily repeated id
-    is reduced before the shuffle). The scores of an id, at most one a request, are then joined back
-    to the rows; they are written once and broadcast when within the byte bound.
+    criteria. The last score is kept by id and keyword list (in each task first, so a heavily
+    repeated id is reduced before the shuffle). The scores of an id, at most one a list, are then
+    joined back to the rows; they are written once and broadcast when within the byte bound.
     """
-    vocabulary, index = _vocabulary(reqs)
-    requests = _as_constant(reqs, index)
-    narrow = table.select(id_col, order_col, "title", "full_text", "abstracts", "keywords")
-    hits = TermHits(narrow, vocabulary, flat_fields(narrow))
-
-    def scored(request: Column) -> Column:
-        score = hits.score(request["places"])
-        return F.when(score > 0, F.struct(request["request_id"].alias("request_id"), score.alias("score")))
+    each = rows.select(id_col, order_col, F.posexplode("found.scores").alias("list", "score")).where("score > 0")
+    last = each.groupBy(id_col, "list").agg(F.max_by("score", order_col).alias("score"))
+    per_id = materialise(last.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("list", "score"))).alias("last_scores")))
+    return _met(join_keys(rows.select(id_col, "found"), per_id, id_col, "inner"), requests,
+                lambda request: F.try_element_at("last_scores", request["keywords"]), lambda request, score: score.isNotNull())
 
-    each = hits.frame.select(id_col, order_col, F.inline(F.array_compact(F.transform(requests, scored))))
-    last = each.groupBy(id_col, "request_id").agg(F.max_by("score", order_col).alias("score"))
-    per_id = materialise(last.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("request_id", "score"))).alias("__scores")))
-    rows = join_keys(_venue_and_year(table.select(id_col, "publication_year", "publication_acronym", "publication_venue")),
-                     per_id, id_col, "inner")
 
-    def selected(request: Column) -> Column:
-        score = F.try_element_at("__scores", request["request_id"])
-        return F.when(score.isNotNull() & _meets_venue_and_year(request),
-                      F.struct(request["request_id"].alias("request_id"), score.alias("score")))
+def _matches(table: DataFrame, reqs: Sequence[Request], order_col: str = "stored_order", id_col: str = "article_ids") -> DataFrame:
+    """(request_id, score) for each row of ``table`` that one of the requests returns.
 
-    return _totals(rows.select(F.inline(F.array_compact(F.transform(requests, selected)))), requests)
+    With id-based requests, what the scan finds is written once, since several steps read it.
+    """
+    # Without keywords, selecting by id changes nothing: such requests are plain.
+    by_id = [r for r in reqs if r.by_id and r.keywords is not None]
+    plain = [r for r in reqs if r not in by_id]
+    if not by_id:
+        return _plain_matches(_read_once(table.drop(order_col), reqs), _as_constant(plain, reqs))
+    rows = materialise(_read_once(table, reqs, (id_col, order_col)))
+    found = _by_id_matches(rows, _as_constant(by_id, reqs), order_col, id_col)
+    return found.union(_plain_matches(rows, _as_constant(plain, reqs))) if plain else found
 
 
 def run_requests(
@@ -242,40 +244,22 @@ def run_requests(
 
     ``source_table(source, carry_forward, reused)`` gives the flat table a request
     searches, with a ``stored_order`` column for id-based selection; ``reused`` says
-    that several plans will read the source (with either carry-forward reading), so a
-    costly source (an ingest) should be materialised once rather than recomputed.
+    that both carry-forward readings of the source are searched, so a costly source
+    (an ingest) should be materialised once rather than recomputed. The stored flat table
+    (``LEGACY_SOURCE``) has one reading only.
     """
     status = request_status(requests, term_files)
-    runnable = load_requests(status, term_files)
-    parts: list[DataFrame] = [
-        status.where(F.col("status") != OK).select(
-            F.col("request_id").cast("bigint"), "status",
-            F.lit(None).cast("bigint").alias("row_count"), F.lit(None).cast("double").alias("score_sum"),
-        )
-    ]
     groups: dict[tuple[str, bool], list[Request]] = {}
-    for r in runnable:
-        groups.setdefault((r.source, r.carry_forward), []).append(r)
-
-    def split(reqs: list[Request]) -> tuple[list[Request], list[Request]]:
-        # Without keywords, selecting by id changes nothing: such requests are plain.
-        by_id = [r for r in reqs if r.by_id and r.keywords is not None]
-        return [r for r in reqs if r not in by_id], by_id
-
-    # How many plans read each source, over both carry-forward readings: the plain
-    # requests of a group share one scan; its id-based ones read the table twice.
-    readers: dict[str, int] = {}
-    for (source, _), reqs in groups.items():
-        plain, by_id = split(reqs)
-        readers[source] = readers.get(source, 0) + (1 if plain else 0) + (2 if by_id else 0)
-    for (source, carry), reqs in sorted(groups.items()):
-        plain, by_id = split(reqs)
-        table = source_table(source, carry, readers[source] > 1)
-        if plain:
-            parts.append(_plain_results(table.drop("stored_order"), plain))
-        if by_id:
-            parts.append(_by_id_results(table, by_id))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for r in load_requests(status, term_files):
+        groups.setdefault((r.source, r.carry_forward and r.source != LEGACY_SOURCE), []).append(r)
+    readings = Counter(source for source, _ in groups)
+
+    out = status.select(F.col("request_id").cast("bigint"), "status")
+    none = F.lit(None).cast("bigint")
+    if not groups:
+        return out.select("*", none.alias("row_count"), none.cast("double").alias("score_sum"))
+    matches = reduce(DataFrame.union, [
+        _matches(source_table(source, carry, readings[source] > 1), reqs) for (source, carry), reqs in sorted(groups.items())])
+    totals = matches.groupBy("request_id").agg(F.count("*").alias("row_count"), F.sum("score").alias("score_sum"))
+    count = F.when(F.col("status") == OK, F.coalesce("row_count", F.lit(0).cast("bigint")))
+    return out.join(totals, "request_id", "left").select("request_id", "status", count.alias("row_count"), "score_sum")

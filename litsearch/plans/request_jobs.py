@@ -13,8 +13,6 @@ from litsearch.plans.tables import legacy, table, table_path, term_files
 from litsearch.sources.splits import spread
 from litsearch.sources.deliveries import PROCEEDINGS_ROOT, flat_archive, nested_archive, read_volume_files, repair
 
-LEGACY_SOURCE = "legacy"
-
 
 def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "search_requests")
@@ -69,7 +67,7 @@ def source_tables(spark: SparkSession, data_dir: str):
     ingested: dict[str, DataFrame] = {}
 
     def table(source: str, carry: bool, reused: bool = False) -> DataFrame:
-        if source == LEGACY_SOURCE:
+        if source == rq.LEGACY_SOURCE:
             return legacy(spark, data_dir, ordered=True)
         if source not in ingested:
             both = _ingested_source(spark, data_dir, source)

@@ -53,3 +53,22 @@ def test_batched_runs_equal_single_runs_on_the_flat_table(spark, small_dir):
             assert math.isclose(got.score_sum, expected.s, abs_tol=1e-9), r.request_id
         checked += 1
     assert checked >= 5
+
+
+def test_each_source_is_read_once_for_all_its_requests(spark):
+    """Requests made up for the test; carrying values forward means nothing for the flat table."""
+    terms = spark.createDataFrame([("/lists/a.txt", "graph")], "path string, content string")
+    terms = terms.withColumn("content", F.col("content").cast("binary"))
+    requests = spark.createDataFrame(
+        [(i, "2025-01-01", "legacy", "/lists/a.txt", None, None, None, None, by_id, carry)
+         for i, (by_id, carry) in enumerate([(False, False), (True, False), (False, True), (True, True)])],
+        "request_id long, requested_at string, source string, keyword_list string, year_from int, year_to int, "
+        "conference_list string, journal_list string, by_id boolean, carry_forward boolean")
+    rows = [(1, "1", "Graphs"), (2, "1", "Trees"), (3, "2", "Trees")]
+    columns = ["full_text", "abstracts", "keywords", "publication_year", "publication_acronym", "publication_venue"]
+    flat = spark.createDataFrame(rows, "stored_order int, article_ids string, title string").select(
+        "*", *[F.lit("").alias(c) for c in columns])
+    asked = []
+    result = rq.run_requests(requests, terms, lambda *source: asked.append(source) or flat)
+    assert asked == [("legacy", False, False)]
+    assert {r.request_id: (r.row_count, r.score_sum) for r in result.collect()} == {0: (1, 2.0), 1: (2, 4.0), 2: (1, 2.0), 3: (2, 4.0)}
