@@ -3,7 +3,7 @@
 import os
 import random
 
-from litsearch.config import shared_dir
+from litsearch.config import OUTPUT_DIR_CONF
 from litsearch.llm.repeated_runs import without_repeated_runs
 
 LINE, LEAST = 16, 50
@@ -88,10 +88,12 @@ def test_no_rows_and_repeated_or_missing_ids(spark):
     assert got == [(0, run), (0, run), (4, "other text"), (4, run), (4, run), (5, "x ")]
 
 
-def test_only_the_table_that_the_result_reads_stays_on_disk(spark):
-    folder = shared_dir(spark).removeprefix("file:")
-    tables = lambda: {(kind, run) for kind in os.listdir(folder) if os.path.isdir(f"{folder}/{kind}") for run in os.listdir(f"{folder}/{kind}")}
-    text, before = " ".join(f"w{i}" for i in range(60)), tables()
-    cleaned = without_repeated_runs(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
-    assert [kind for kind, _ in tables() - before] == ["repeated-lines"]
+def test_only_the_table_that_the_result_reads_stays_on_disk(spark, scratch):
+    text, before = " ".join(f"w{i}" for i in range(60)), spark.conf.get(OUTPUT_DIR_CONF, None)
+    spark.conf.set(OUTPUT_DIR_CONF, scratch)
+    try:
+        cleaned = without_repeated_runs(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, before) if before else spark.conf.unset(OUTPUT_DIR_CONF)
+    assert [kind for kind in os.listdir(scratch) if os.listdir(f"{scratch}/{kind}")] == ["repeated-lines"]
     assert {r.doc_id: r.removed_words for r in cleaned.collect()} == {1: 0, 2: 60}
