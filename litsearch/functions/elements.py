@@ -135,7 +135,7 @@ def _article(record: str) -> dict:
             article_type = element.get("art_type") or None
     return {"valid": True, **{name: _text(first.get(tag)) for name, tag in ARTICLE_ELEMENTS.items()},
             "article_type": article_type, "keywords": keywords, "authors": authors,
-            "has_fulltext": "fulltext" in first, "body": body}
+            "has_fulltext": "fulltext" in first, "body": body and body.strip()}
 
 
 def _mapped(texts: pa.Array, read: Callable[[str], object], kind: pa.DataType) -> pa.Array:
@@ -183,7 +183,8 @@ def values(text: Column, tag: str, paths: list[str]) -> Column:
 
 
 def article(record: Column) -> Column:
-    """What an article record says: ``valid``, and unless that is false, the record's values.
+    """What an article record says: ``valid``, and unless that is false, the record's values, as
+    delivered but for ``body``, which has no white space at its ends.
 
     Declared as not deterministic, so that Spark neither repeats the parse for a filter on its values
     nor for each column that reads them.

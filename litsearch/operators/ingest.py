@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from litsearch.functions import elements
 from litsearch.functions import xml as X
 from litsearch.functions.rows import keep_rows
-from litsearch.functions.text import leading_int, strict_int, strip
+from litsearch.functions.text import leading_int, strict_int
 from litsearch.schema import TYPED_COLUMNS
 from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, flat_archive, in_flat_layout, in_nested_layout, latest_deliveries,
@@ -238,12 +238,11 @@ def trim_front_matter(body: Column, title: Column, abstract_raw: Column) -> Colu
     after as many characters as title and abstract hold together; a body no longer
     than the cut is kept whole. Results under 2 characters are NULL.
     """
-    text = strip(body)
-    found = F.instr(text, "INTRODUCTION")
+    found = F.instr(body, "INTRODUCTION")
     start = F.when(found > 0, found - 1).otherwise(
         F.coalesce(F.length(title), F.lit(0)) + F.coalesce(F.length(abstract_raw), F.lit(0))
     )
-    cut = F.when(F.length(text) > start, text.substr(start + 1, F.length(text))).otherwise(text)
+    cut = F.when(F.length(body) > start, body.substr(start + 1, F.length(body))).otherwise(body)
     return F.when(F.length(cut) >= 2, cut)
 
 

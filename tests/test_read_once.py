@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from litsearch.functions import elements
 from litsearch.plans import ingest_jobs as ij
 
 
@@ -12,3 +14,9 @@ def test_each_record_is_parsed_once(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython [read(record") == 2
     assert len(max((line for line in plan.splitlines() if "Filter " in line), key=len)) < 2000
+
+
+def test_bodies_are_read_without_white_space_at_their_ends(spark):
+    record = "<article_rec><fulltext><ft_body><![CDATA[  a b\n]]></ft_body></fulltext></article_rec>"
+    read = spark.createDataFrame([(record,)], "record string").select(elements.article(F.col("record")).alias("read"))
+    assert read.first().read.body == "a b"
