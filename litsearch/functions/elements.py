@@ -29,12 +29,16 @@ HIDDEN = "\u0002\u0003"
 # Characters XML 1.0 does not allow anywhere in a document (TAB, LF and CR are allowed).
 FORBIDDEN_CONTROLS = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
 
+# How many texts are Python objects at a time.
+TEXTS_AT_ONCE = 32
+
 AUTHOR_PARTS = ["first_name", "last_name", "person_id", "affiliation"]
 #: Values of an article record and the elements that hold them.
 ARTICLE_ELEMENTS = {
     "article_id": "article_id", "url": "url", "doi": "doi_number", "title": "title", "subtitle": "subtitle",
     "page_from": "page_from", "page_to": "page_to", "pages": "pages", "abstract": "abstract",
 }
+_VALUES = pa.list_(pa.list_(pa.string()))
 _AUTHORS = pa.list_(pa.struct([(part, pa.string()) for part in AUTHOR_PARTS]))
 _RECORD = pa.struct([
     ("valid", pa.bool_()), *[(name, pa.string()) for name in ARTICLE_ELEMENTS], ("article_type", pa.string()),
@@ -103,6 +107,10 @@ def _value(element: ET.Element, path: str) -> str | None:
     return None if box is None else _text(next(box.iter(inner), None))
 
 
+def _values(text: str, tag: str, paths: list[str]) -> list[list[str | None]]:
+    return [[_value(e, path) for path in paths] for e in map(_parsed, _slices(text, tag)) if e is not None]
+
+
 def _without_body(record: str) -> tuple[str, str | None]:
     """The record as the parser shall read it, and the text of its first ft_body.
 
@@ -139,7 +147,13 @@ def _article(record: str) -> dict:
 
 
 def _mapped(texts: pa.Array, read: Callable[[str], object], kind: pa.DataType) -> pa.Array:
-    return pa.array([None if text is None else read(text) for text in texts.to_pylist()], kind)
+    """What ``read`` makes of each text. Only a few texts at a time are Python objects, which take
+    several times the memory of Arrow's."""
+    parts = [pa.array([], kind)]
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        some = texts.slice(first, TEXTS_AT_ONCE).to_pylist()
+        parts.append(pa.array([None if text is None else read(text) for text in some], kind))
+    return pa.concat_arrays(parts)
 
 
 def escaped(text: Column) -> Column:
@@ -172,16 +186,32 @@ def slices(text: Column, tag: str) -> Column:
 def values(text: Column, tag: str, paths: list[str]) -> Column:
     """For every well-formed ``tag`` element in ``text``, an array with its value for each of ``paths``:
     an element name, or ``outer/inner`` for the first ``inner`` within the first ``outer``."""
-    def read(t: str) -> list[list[str | None]]:
-        return [[_value(e, path) for path in paths] for e in map(_parsed, _slices(t, tag)) if e is not None]
-
     @F.arrow_udf("array<array<string>>")
     def find(texts: pa.Array) -> pa.Array:
-        return _mapped(texts, read, pa.list_(pa.list_(pa.string())))
+        return _mapped(texts, lambda t: _values(t, tag, paths), _VALUES)
 
     return find(text)
 
 
+def parts(text: Column, headers: dict[str, list[str]], record: str) -> Column:
+    """What a file holds: for each name in ``headers`` a field with its ``values`` for the paths given
+    there, and in ``records`` the ``slices`` of ``record``.
+
+    The text thus goes to Python once. Declared as not deterministic, so that Spark does not repeat this
+    for each column that reads a field.
+    """
+    kind = pa.struct([*[(tag, _VALUES) for tag in headers], ("records", pa.list_(pa.string()))])
+
+    def read(t: str) -> dict:
+        return {**{tag: _values(t, tag, paths) for tag, paths in headers.items()}, "records": _slices(t, record)}
+
+    @F.arrow_udf("struct<" + "".join(f"{tag}:array<array<string>>," for tag in headers) + "records:array<string>>")
+    def take_apart(texts: pa.Array) -> pa.Array:
+        return _mapped(texts, read, kind)
+
+    return take_apart.asNondeterministic()(text)
+
+
 def article(record: Column) -> Column:
     """What an article record says: ``valid``, and unless that is false, the record's values, as
     delivered but for ``body``, which has no white space at its ends.

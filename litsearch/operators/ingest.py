@@ -28,7 +28,7 @@ from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, flat_archive, in_flat_layout, in_nested_layout, latest_deliveries,
     nested_archive, repair,
 )
-from litsearch.sources.splits import spread
+from litsearch.sources.splits import spread_files
 
 PROCEEDINGS = "proceedings"
 PERIODICALS = "periodicals"
@@ -38,9 +38,12 @@ REJECT_MESSAGE = "record is not well-formed XML after repair"
 # First publisher_name inside the first publisher; first sponsor_name inside the first sponsor_rec.
 _PUBLISHER = "publisher/publisher_name"
 _SPONSOR = "sponsor_rec/sponsor_name"
-_PROCEEDING_PATHS = ["proc_desc", "proc_title", "proc_subtitle", "acronym", "copyright_year", _PUBLISHER, _SPONSOR]
-_JOURNAL_PATHS = ["journal_name", "journal_abbr", _PUBLISHER, _SPONSOR]
 _YEAR = "copyright_holder/copyright_holder_year"
+#: The elements whose values make up a file's header, the header record first.
+_HEADER_PATHS = {
+    PROCEEDINGS: {"proceeding_rec": ["proc_desc", "proc_title", "proc_subtitle", "acronym", "copyright_year", _PUBLISHER, _SPONSOR]},
+    PERIODICALS: {"journal_rec": ["journal_name", "journal_abbr", _PUBLISHER, _SPONSOR], "ccc": [_YEAR]},
+}
 
 
 # ---------------------------------------------------------------- archives
@@ -57,7 +60,7 @@ def archive(deliveries: DataFrame, kind: str) -> DataFrame:
         files = flat_archive(deliveries)
     else:
         raise ValueError(f"unknown archive kind {kind!r}")
-    return repair(spread(files, "path"))
+    return repair(spread_files(files))
 
 
 # ---------------------------------------------------------------- headers
@@ -71,7 +74,7 @@ def _last_value(headers: Column, field: str) -> Column:
     return F.try_element_at(F.array_compact(F.transform(headers, lambda h: h[field])), F.lit(-1))
 
 
-def proceedings_headers(content: Column) -> Column:
+def proceedings_headers(values: Column) -> Column:
     """Every well-formed ``proceeding_rec`` of a file as a struct, in document order.
 
     venue is proc_desc, then ' on ' and proc_title if that has more than one
@@ -95,10 +98,10 @@ def proceedings_headers(content: Column) -> Column:
             v[6].alias("sponsor"),
         )
 
-    return F.transform(elements.values(content, "proceeding_rec", _PROCEEDING_PATHS), one)
+    return F.transform(values, one)
 
 
-def journal_headers(content: Column) -> Column:
+def journal_headers(values: Column) -> Column:
     """Every well-formed ``journal_rec`` of a file as a struct, in document order."""
     def one(v: Column) -> Column:
         abbr = v[1]
@@ -109,14 +112,17 @@ def journal_headers(content: Column) -> Column:
             v[3].alias("sponsor"),
         )
 
-    return F.transform(elements.values(content, "journal_rec", _JOURNAL_PATHS), one)
+    return F.transform(values, one)
 
 
 def issue_year(content: Column) -> Column:
     """Year text of a journal issue: of all ``ccc`` elements anywhere in the file, the
     last whose first copyright_holder holds a copyright_holder_year; NULL if none."""
-    years = F.transform(elements.values(content, "ccc", [_YEAR]), lambda v: v[0])
-    return F.try_element_at(F.array_compact(years), F.lit(-1))
+    return _last_year(elements.values(content, "ccc", [_YEAR]))
+
+
+def _last_year(values: Column) -> Column:
+    return F.try_element_at(F.array_compact(F.transform(values, lambda v: v[0])), F.lit(-1))
 
 
 def merge_headers(headers: Column, fields: list[str]) -> Column:
@@ -124,16 +130,11 @@ def merge_headers(headers: Column, fields: list[str]) -> Column:
     return F.struct(*[_last_value(headers, f).alias(f) for f in fields])
 
 
-def header_records(content: Column, kind: str) -> Column:
-    """Every well-formed header record of a file, parsed, in document order."""
-    return proceedings_headers(content) if kind == PROCEEDINGS else journal_headers(content)
-
-
-def merged_header(headers: Column, content: Column, kind: str) -> Column:
+def merged_header(headers: Column, parts: Column, kind: str) -> Column:
     """The merged header of one file: venue, acronym, year_text, publisher, sponsor.
 
-    ``headers`` is ``header_records`` of the file, bound to a column so that the
-    records are parsed once for all five fields.
+    ``headers`` are its header records, bound to a column so that they are rendered once for all
+    five fields, and ``parts`` what the file holds.
     """
     if kind == PROCEEDINGS:
         return merge_headers(headers, ["venue", "acronym", "year_text", "publisher", "sponsor"])
@@ -141,16 +142,23 @@ def merged_header(headers: Column, content: Column, kind: str) -> Column:
     return F.struct(
         merged["venue"].alias("venue"),
         merged["acronym"].alias("acronym"),
-        issue_year(content).alias("year_text"),
+        _last_year(parts["ccc"]).alias("year_text"),
         merged["publisher"].alias("publisher"),
         merged["sponsor"].alias("sponsor"),
     )
 
 
 def with_header(files: DataFrame, kind: str) -> DataFrame:
-    """Add ``__header``, the merged header, to (path, content) file rows."""
-    parsed = files.withColumn("__headers", header_records(F.col("content"), kind))
-    return parsed.withColumn("__header", merged_header(F.col("__headers"), F.col("content"), kind)).drop("__headers")
+    """Add ``__header``, the merged header, and ``__records``, the markup of every article record, to
+    (path, content) file rows."""
+    tag = next(iter(_HEADER_PATHS[kind]))
+    read = files.withColumn("__parts", elements.parts(F.col("content"), _HEADER_PATHS[kind], "article_rec"))
+    rendered = proceedings_headers if kind == PROCEEDINGS else journal_headers
+    headed = read.withColumn("__headers", rendered(F.col("__parts")[tag]))
+    return headed.withColumns({
+        "__header": merged_header(F.col("__headers"), F.col("__parts"), kind),
+        "__records": F.col("__parts.records"),
+    }).drop("__headers", "__parts")
 
 
 def header_count(content: Column, kind: str) -> Column:
@@ -170,11 +178,15 @@ def file_headers(files: DataFrame, kind: str) -> DataFrame:
 # ---------------------------------------------------------------- records
 
 def records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per ``article_rec`` slice: source_file, article_pos (0-based), record."""
+    """One row per ``article_rec`` slice: source_file, article_pos (0-based), record.
+
+    ``files`` may come from ``with_header``, which has cut the records out already.
+    """
+    found = F.col("__records") if "__records" in files.columns else elements.slices(F.col("content"), "article_rec")
     return files.select(
         F.col("path").alias("source_file"),
         *keep,
-        F.posexplode(elements.slices(F.col("content"), "article_rec")).alias("article_pos", "record"),
+        F.posexplode(found).alias("article_pos", "record"),
     ).withColumn("article_pos", F.col("article_pos").cast("int"))
 
 
@@ -414,8 +426,8 @@ def both_archives(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     flat = in_flat_layout(path, PERIODICALS_ROOT)
     latest = latest_deliveries(deliveries.where(nested | flat)).select("path", "content")
     return (
-        repair(spread(latest.where(nested), "path")),
-        repair(spread(latest.where(flat), "path")),
+        repair(spread_files(latest.where(nested))),
+        repair(spread_files(latest.where(flat))),
     )
 
 
@@ -425,8 +437,8 @@ def ingest_each(deliveries: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     path, columns = F.col("path"), ["path", "content", *keep]
     nested = deliveries.where(in_nested_layout(path, PROCEEDINGS_ROOT)).select(*columns)
     flat = deliveries.where(in_flat_layout(path, PERIODICALS_ROOT)).select(*columns)
-    return ingest(repair(spread(nested, "path")), PROCEEDINGS, keep=keep).unionByName(
-        ingest(repair(spread(flat, "path")), PERIODICALS, keep=keep))
+    return ingest(repair(spread_files(nested)), PROCEEDINGS, keep=keep).unionByName(
+        ingest(repair(spread_files(flat)), PERIODICALS, keep=keep))
 
 
 def ingest_deliveries(deliveries: DataFrame, carry: bool = False) -> DataFrame:

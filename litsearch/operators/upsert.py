@@ -25,7 +25,7 @@ from litsearch.sinks.tables import WRITE, complete_writes, write_snapshot
 from litsearch.sources.deliveries import (
     PERIODICALS_ROOT, PROCEEDINGS_ROOT, in_flat_layout, in_nested_layout, latest_deliveries, repair,
 )
-from litsearch.sources.splits import spread
+from litsearch.sources.splits import spread_files
 
 PART, ROWS, DELIVERIES = "part", "rows", "deliveries"
 DELIVERY = ["received_at", "delivery_id"]
@@ -79,8 +79,8 @@ def quarantined_rows(deliveries: DataFrame, carry: bool = False) -> DataFrame:
     path = F.col("path")
     proceedings = deliveries.where(in_nested_layout(path, PROCEEDINGS_ROOT)).select("path", "content")
     periodicals = deliveries.where(in_flat_layout(path, PERIODICALS_ROOT)).select("path", "content")
-    return ing.ingest_quarantined(repair(spread(proceedings, "path")), ing.PROCEEDINGS, carry).unionByName(
-        ing.ingest_quarantined(repair(spread(periodicals, "path")), ing.PERIODICALS, carry)
+    return ing.ingest_quarantined(repair(spread_files(proceedings)), ing.PROCEEDINGS, carry).unionByName(
+        ing.ingest_quarantined(repair(spread_files(periodicals)), ing.PERIODICALS, carry)
     )
 
 

@@ -28,7 +28,7 @@ from litsearch.plans.tables import legacy, table, table_path, term_files
 from litsearch.schema import FLAT_COLUMNS, TYPED_COLUMNS
 from litsearch.sinks.tables import read_snapshot, write_snapshot
 from litsearch.sources import deliveries as dl
-from litsearch.sources.splits import spread
+from litsearch.sources.splits import spread_files
 from litsearch.sources.terms import term_list
 
 TOPICS = "/lists/topics/list_01.txt"
@@ -246,7 +246,7 @@ def ingest_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_limit_files(spark: SparkSession, data_dir: str, max_files: int = 0) -> DataFrame:
     """Proceedings articles of the first ``max_files`` files by path; 0 reads all."""
     files = dl.limit_files(dl.nested_archive(volume_files(spark, data_dir)), max_files)
-    return ing.ingest(dl.repair(spread(files, "path")), ing.PROCEEDINGS)
+    return ing.ingest(dl.repair(spread_files(files)), ing.PROCEEDINGS)
 
 
 def write_articles(spark: SparkSession, data_dir: str) -> DataFrame:

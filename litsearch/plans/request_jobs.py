@@ -10,7 +10,7 @@ from litsearch.operators import ingest as ing
 from litsearch.operators import requests as rq
 from litsearch.operators.joins import materialise
 from litsearch.plans.tables import legacy, table, table_path, term_files
-from litsearch.sources.splits import spread
+from litsearch.sources.splits import spread_files
 from litsearch.sources.deliveries import PROCEEDINGS_ROOT, flat_archive, nested_archive, read_volume_files, repair
 
 
@@ -53,7 +53,7 @@ def _ingested_source(spark: SparkSession, data_dir: str, source: str) -> DataFra
         kind, files = ing.PROCEEDINGS, nested_archive(deliveries, source)
     else:
         kind, files = ing.PERIODICALS, flat_archive(deliveries, source)
-    return ing.ingest(repair(spread(files, "path")), kind, both=True)
+    return ing.ingest(repair(spread_files(files)), kind, both=True)
 
 
 def source_tables(spark: SparkSession, data_dir: str):
