@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from litsearch.functions import elements
+from litsearch.operators import upsert
+from litsearch.operators.joins import materialise
 from litsearch.plans import ingest_jobs as ij
 
 
@@ -26,6 +28,23 @@ def test_bodies_are_read_without_white_space_at_their_ends(spark):
     assert read.first().read.body == "a b"
 
 
+@pytest.mark.parametrize("job, module", [
+    (ij.ingest_resume, upsert),
+])
+def test_files_are_dealt_out_to_all_cores_before_they_are_parsed(spark, small_dir, monkeypatch, job, module):
+    plans = []
+
+    def noted(df):
+        plans.append(plan_text(df))
+        return materialise(df)
+
+    if module:
+        monkeypatch.setattr(module, "materialise", noted)
+    plans.append(plan_text(job(spark, small_dir)))
+    parsing = [plan for plan in plans if "ArrowEvalPython [read(record" in plan]
+    assert parsing and all(plan.count("REPARTITION_BY_COL") == 2 for plan in parsing)
+
+
 def test_each_file_goes_to_python_once_for_its_header_and_records(spark, small_dir):
     plan = plan_text(ij.coauthor_pairs(spark, small_dir))
     assert plan.count("ArrowEvalPython [take_apart(repair(") == 2
