@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from litsearch.functions import elements
-from litsearch.operators import upsert
+from litsearch.operators import similarity, upsert
 from litsearch.operators.joins import materialise
 from litsearch.plans import ingest_jobs as ij
 
@@ -29,7 +29,7 @@ def test_bodies_are_read_without_white_space_at_their_ends(spark):
 
 
 @pytest.mark.parametrize("job, module", [
-    (ij.ingest_resume, upsert),
+    (ij.ingest_resume, upsert), (ij.find_missed_articles, similarity),
 ])
 def test_files_are_dealt_out_to_all_cores_before_they_are_parsed(spark, small_dir, monkeypatch, job, module):
     plans = []
