@@ -29,7 +29,7 @@ def test_bodies_are_read_without_white_space_at_their_ends(spark):
 
 
 @pytest.mark.parametrize("job, module", [
-    (ij.ingest_resume, upsert), (ij.find_missed_articles, similarity), (ij.reconcile_with_legacy, None),
+    (ij.ingest_resume, upsert), (ij.find_missed_articles, similarity), (ij.reconcile_with_legacy, None), (ij.review_corpus, ij),
 ])
 def test_files_are_dealt_out_to_all_cores_before_they_are_parsed(spark, small_dir, monkeypatch, job, module):
     plans = []
