@@ -1,9 +1,12 @@
-"""Text rules: white-space stripping, leading-integer years, markup stripping, repair."""
+"""Text rules: white-space stripping, leading-integer years, markup stripping, word counts."""
 
 from __future__ import annotations
 
 import sys
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +51,16 @@ def strip_markup(col: Column) -> Column:
     are left encoded. ``'<p>a "b"</p>\\nc'`` gives ``'a bc'``.
     """
     return F.translate(F.regexp_replace(col, r"<[^>\n]*>", ""), '\n"', "")
+
+
+def counted(words: Column) -> Column:
+    """Each distinct text in the array ``words``, none of them NULL, with how often it occurs there."""
+    @F.arrow_udf("array<struct<word:string,count:bigint>>")
+    def count(lists: pa.Array) -> pa.Array:
+        table = pa.table({"row": pc.list_parent_indices(lists), "word": pc.list_flatten(lists)})
+        found = table.group_by(["row", "word"], use_threads=False).aggregate([([], "count_all")]).sort_by("row")
+        ends = np.cumsum(np.bincount(found["row"].to_numpy(), minlength=len(lists)))
+        word, n = (pa.concat_arrays(found[name].chunks or [pa.array([], kind)]) for name, kind in (("word", pa.string()), ("count_all", pa.int64())))
+        return pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.StructArray.from_arrays([word, n], ["word", "count"]))
+
+    return count(words)

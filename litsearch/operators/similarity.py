@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litsearch.functions.text import counted
 from litsearch.operators.joins import join_keys, materialise
 from litsearch.operators.keywords import TermHits, typed_fields
 
@@ -22,27 +23,30 @@ def missed_articles(articles: DataFrame, terms: Sequence[str]) -> DataFrame:
     topic's profile is the sum of those of the matching articles. Without words that tell articles
     apart, or without matches, similarity is 0. Empty and repeated terms are ignored.
 
-    Each text is read once. After that only word counts move, joined to one row per word.
+    Each text is read once, and its words are counted where it lies. The counts stay with their
+    article and are joined to one row per word; sums per article are formed before a shuffle.
     """
     terms = sorted({term for term in terms if term})
     hits = TermHits(articles.select(*KEY, "article_id", "title", "full_text", "abstract", "keywords"), terms, typed_fields(articles))
     text = F.concat_ws("\n", *typed_fields(articles).values())
     words = F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
-    read = materialise(hits.frame.select(*KEY, "article_id", "title", hits.any_hit().alias("matches"), words.alias("words")))
-
-    counts = materialise(read.select(*KEY, "matches", F.explode("words").alias("word")).groupBy(*KEY, "matches", "word").count())
-    rarity = counts.groupBy("word").agg(F.log(F.lit(float(read.count())) / F.count("*")).alias("rarity"))
-    weights = materialise(join_keys(counts, materialise(rarity), "word", "inner").select(
-        *KEY, "matches", "word", (F.col("count") * F.col("rarity")).alias("weight")))
+    read = materialise(hits.frame.select(
+        F.monotonically_increasing_id().alias("record"), *KEY, "article_id", "title", hits.any_hit().alias("matches"),
+        counted(words).alias("words")))
 
+    counts = read.select("record", "matches", F.inline("words").alias("word", "count"))
+    rarity = materialise(counts.groupBy("word").agg(F.log(F.lit(float(read.count())) / F.count("*")).alias("rarity")))
+    weight = (F.col("count") * F.col("rarity")).alias("weight")
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
-    found = weights.where("matches")
-    lengths = materialise(found.groupBy(*KEY).agg(length).where("length > 0"))
-    topic = materialise(join_keys(found, lengths, KEY, "inner").groupBy("word").agg(F.sum(F.col("weight") / F.col("length")).alias("topic")))
+
+    found = materialise(join_keys(counts.where("matches"), rarity, "word", "inner").select("record", "word", weight))
+    lengths = materialise(found.groupBy("record").agg(length).where("length > 0"))
+    topic = materialise(join_keys(found, lengths, "record", "inner").groupBy("word").agg(F.sum(F.col("weight") / F.col("length")).alias("topic")))
     topic_length = topic.select(F.sqrt(F.sum(F.col("topic") * F.col("topic")))).first()[0] or 0.0
 
-    products = join_keys(weights.where("not matches"), topic, "word", "left").groupBy(*KEY).agg(
-        F.sum(F.col("weight") * F.col("topic")).alias("product"), length)
+    known = materialise(rarity.join(topic, "word", "left"))
+    others = join_keys(counts.where("not matches"), known, "word", "inner").select("record", weight, "topic")
+    products = others.groupBy("record").agg(F.sum(F.col("weight") * F.col("topic")).alias("product"), length)
     both = F.col("length") * F.lit(topic_length)
     cosine = F.coalesce(F.when(both > 0, F.col("product") / both), F.lit(0.0))
-    return read.where("not matches").join(products, KEY, "left").select(*KEY, "article_id", "title", cosine.alias("similarity"))
+    return read.where("not matches").join(products, "record", "left").select(*KEY, "article_id", "title", cosine.alias("similarity"))
