@@ -50,13 +50,18 @@ _RECORD_TYPE = ("struct<valid:boolean," + "".join(f"{name}:string," for name in
 _CONTROLS = re.compile(FORBIDDEN_CONTROLS)
 # The sections once more, without a step for each character.
 _CDATA = r"(?s)<!\[CDATA\[[^\]]*+(?:\](?!\]>)[^\]]*+)*+\]\]>"
-_CDATA_OR_AMPERSAND = re.compile(f"{_CDATA}|{BARE_AMPERSAND}")
+_BARE_AMPERSAND = re.compile(BARE_AMPERSAND)
 _OPAQUE = re.compile(_CDATA + r"|<!--.*?-->|<\?.*?\?>")
 _PURE_BODY = re.compile(r"(?s)<ft_body(?:\s[^>]*)?>\s*<!\[CDATA\[(.*)\]\]>\s*</ft_body\s*>", re.ASCII)
 
 
 def _escaped(text: str) -> str:
-    return _CDATA_OR_AMPERSAND.sub(lambda m: "&amp;" if m[0] == "&" else m[0], text) if "&" in text else text
+    """Stray ampersands escaped. Sections are found by plain search, which is faster than a regex over all text."""
+    parts, done = [], 0
+    while (start := text.find("<![CDATA[", done)) >= 0 and (end := text.find("]]>", start)) >= 0:
+        parts += [_BARE_AMPERSAND.sub("&amp;", text[done:start]), text[start:end + 3]]
+        done = end + 3
+    return "".join([*parts, _BARE_AMPERSAND.sub("&amp;", text[done:])])
 
 
 def _repaired(text: str) -> str:

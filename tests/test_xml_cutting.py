@@ -38,3 +38,14 @@ def test_what_counts_as_well_formed_can_be_read(spark, text):
 def test_one_bad_character_costs_one_record(spark):
     rows = articles(spark, "<article_rec><title>a\ufffe</title></article_rec>", "<article_rec><title>b</title></article_rec>")
     assert [(r.article_pos, r.title) for r in rows] == [(1, "b")]
+
+
+def test_ampersands_are_escaped_up_to_and_after_each_section(spark):
+    cases = {
+        "a & b &amp; &#38; &x;": "a &amp; b &amp; &#38; &amp;x;",
+        "&<![CDATA[ & <![CDATA[ & ]]>&]]>&": "&amp;<![CDATA[ & <![CDATA[ & ]]>&amp;]]>&amp;",
+        "<![CDATA[&]]]]><![CDATA[>&]]> & <![CDATA[ & no end": "<![CDATA[&]]]]><![CDATA[>&]]> &amp; <![CDATA[ &amp; no end",
+        "<![CDATA[&]>]]>&": "<![CDATA[&]>]]>&amp;",
+    }
+    df = spark.createDataFrame([(text,) for text in cases], "x string")
+    assert {r.x: r.y for r in df.select("x", X.escape_bare_ampersands(F.col("x")).alias("y")).collect()} == cases
